@@ -33,8 +33,8 @@ def latest_by_key(
     shuffle than any other. The winning row's date is kept as ``date_alias`` so
     later batches can tell whether they are newer.
     """
-    others = [c for c in columns if c != key]
-    w = Window.partitionBy(key).orderBy(*latest_order(date_col, others))
+    others = [c for c in columns if c not in (key, date_col)]
+    w = Window.partitionBy(key).orderBy(*latest_order(date_alias, others))
     return (
         df.where(F.col(key).isNotNull())
         .select(key, *others, F.col(date_col).alias(date_alias))

@@ -170,3 +170,33 @@ def public_dimension(dim: DataFrame, table: str) -> DataFrame:
 def public_fact(fact: DataFrame) -> DataFrame:
     """The fact frame reduced to its published columns."""
     return fact.select(*FACT_COLUMNS)
+
+
+def keyless_dimension(raw: DataFrame, spec: DimSpec) -> DataFrame:
+    """A dimension whose surrogate-key column holds the business key itself."""
+    return members(raw, spec).withColumn(spec.sk, F.col(spec.key)).select(*spec.columns, "attr_date")
+
+
+def keyless_star(raw: DataFrame) -> Star:
+    """The star of ``raw`` with business keys standing in for surrogate keys.
+
+    Marts only need the fact's keys to match the members' keys, and a sale's
+    business keys match exactly one member each. Using the keys themselves
+    skips numbering the members and the six lookup joins that put surrogate
+    keys on the fact, so a mart computed straight from raw rows costs one
+    aggregation plus the member selection it reads.
+    """
+    dims = {spec.table: keyless_dimension(raw, spec) for spec in MEMBER_DIMS}
+    dims["dim_date"] = (
+        sale_dates(raw).withColumn("date_sk", F.col("sale_date"))
+        .withColumns(calendar_columns("sale_date")).select(*DATE_COLUMNS)
+    )
+    fact = sales_rows(raw).select(
+        F.col("sale_date").alias("date_sk"),
+        *[F.col(spec.source_key).cast(spec.key_type).alias(spec.sk) for spec in MEMBER_DIMS],
+        F.col("sale_quantity").cast("int").alias("sale_quantity"),
+        F.col("sale_total_price").cast("decimal(12,2)").alias("sale_total_price"),
+        F.col("product_price").cast("decimal(10,2)").alias("transaction_unit_price"),
+        "sale_date",
+    )
+    return Star(dims=dims, fact=fact, rejects=fact_rejects(raw))
