@@ -151,3 +151,107 @@ mart_sales_by_supplier_country = _mart_query("mart_sales_by_supplier_country")
 mart_rating_extremes = _mart_query("mart_rating_extremes")
 mart_rating_volume_corr = _mart_query("mart_rating_volume_corr")
 mart_most_reviewed = _mart_query("mart_most_reviewed")
+
+
+# -- stored star, incremental loads --------------------------------------------
+
+def _built(spark: SparkSession, folder: str, label: str):
+    from starloom.plans.jobs import build_star_schema as build
+    from starloom.sinks.files import new_run_folder
+    root = new_run_folder(spark, label)
+    counts = build(spark, raw(spark, folder), root)
+    return root, counts
+
+
+def build_star_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the star of the raw sales to a fresh folder; rows written per table."""
+    return _built(spark, folder, "star")[1]
+
+
+def build_marts(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the star, then all twenty marts over it; rows written per mart."""
+    from starloom.plans.jobs import build_marts as marts_job
+    root, _ = _built(spark, folder, "marts")
+    return marts_job(spark, root)
+
+
+def fact_partitioned_write(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per stored year-month partition of the written fact."""
+    from starloom.plans.incremental import partition_counts
+    root, _ = _built(spark, folder, "fact")
+    return partition_counts(spark, root)
+
+
+def fk_orphans(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales of the later batch whose keys have no member in the existing star."""
+    from starloom.plans.incremental import fk_orphans as orphans_of
+    base = raw(spark, folder)
+    dims = {spec.table: S.members(base, spec) for spec in MEMBER_DIMS}
+    dims["dim_date"] = S.sale_dates(base)
+    return orphans_of(dims, raw(spark, folder, DELTA))
+
+
+def merge_new_members(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers first seen in the later batch, numbered after the existing keys."""
+    from starloom.plans.incremental import new_members
+    spec = DIMS_BY_NAME["customer"]
+    existing = S.dimension(raw(spark, folder), spec)
+    fresh = new_members(existing, raw(spark, folder, DELTA), spec)
+    return fresh.select(spec.key, spec.sk, *[a for a, _ in spec.attributes])
+
+
+def members_to_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Existing members whose attributes the later batch overwrites."""
+    from starloom.plans.incremental import members_to_refresh as refresh
+    return refresh(raw(spark, folder), raw(spark, folder, DELTA))
+
+
+def incremental_star_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the star, then apply the later batch to it; rows after and added per table."""
+    from starloom.plans.incremental import apply_batch
+    root, _ = _built(spark, folder, "incremental")
+    return apply_batch(spark, root, raw(spark, folder, DELTA), DELTA)
+
+
+def fact_late_partitions(spark: SparkSession, folder: str) -> DataFrame:
+    """Months the later batch touches, with fact rows before and after applying it."""
+    from starloom.plans.incremental import late_partitions
+    root, _ = _built(spark, folder, "late")
+    return late_partitions(spark, root, raw(spark, folder, DELTA), DELTA)
+
+
+def refresh_marts_after_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply the later batch to the written star, then rewrite all marts; rows per mart."""
+    from starloom.plans.incremental import apply_batch
+    from starloom.plans.jobs import build_marts as marts_job
+    root, _ = _built(spark, folder, "refresh")
+    apply_batch(spark, root, raw(spark, folder, DELTA), DELTA)
+    return marts_job(spark, root)
+
+
+def table_comments(spark: SparkSession, folder: str) -> DataFrame:
+    """Comments of the star tables, read back from the catalog after writing them."""
+    import uuid
+
+    from starloom.plans.jobs import register_star, star_comments
+    root, _ = _built(spark, folder, "comments")
+    database = f"star_{uuid.uuid4().hex[:10]}"
+    register_star(spark, root, database)
+    return star_comments(spark, database)
+
+
+def audit_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Load-time stamps of the written star: per table, rows, stamped rows and the stamp range."""
+    from starloom.plans.jobs import AUDIT_COLUMN, StoredStar
+    root, _ = _built(spark, folder, "audit")
+    stored = StoredStar(spark, root)
+    parts = []
+    for table in [spec.table for spec in MEMBER_DIMS] + ["dim_date", "fact_sales", "fact_rejects"]:
+        parts.append(stored.read(table).agg(
+            F.count(F.lit(1)).alias("rows"), F.count(AUDIT_COLUMN).alias("stamped_rows"),
+            F.min(AUDIT_COLUMN).alias("first_stamp"), F.max(AUDIT_COLUMN).alias("last_stamp"),
+        ).select(F.lit(table).alias("table_name"), "*"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
