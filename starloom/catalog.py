@@ -255,3 +255,68 @@ def audit_columns(spark: SparkSession, folder: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# -- CSV deliveries ------------------------------------------------------------
+
+MOCK_CSV = "mock_csv"
+
+
+def deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.parquet(table_path(folder, MOCK_CSV))
+
+
+def load_csv_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed raw rows of the valid delivered CSV files, bad records left out."""
+    from starloom.sources.csv_files import load_rows
+    return load_rows(deliveries(spark, folder))
+
+
+def csv_header_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Header check of every delivered CSV file."""
+    from starloom.sources.csv_files import header_check
+    return header_check(deliveries(spark, folder))
+
+
+def csv_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Every unreadable cell of the valid delivered CSV files."""
+    from starloom.sources.csv_files import bad_cells
+    return bad_cells(deliveries(spark, folder))
+
+
+def load_file_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Records loaded and quarantined per delivered CSV file."""
+    from starloom.sources.csv_files import file_summary
+    return file_summary(deliveries(spark, folder))
+
+
+# -- export shapes -------------------------------------------------------------
+
+def export_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every mart row as one JSON document."""
+    from starloom.plans.exports import documents
+    return documents(S.keyless_star(raw(spark, folder)))
+
+
+def export_key_value(spark: SparkSession, folder: str) -> DataFrame:
+    """Every mart row as a key and JSON value record."""
+    from starloom.plans.exports import key_values
+    return key_values(S.keyless_star(raw(spark, folder)))
+
+
+def export_wide_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Every mart row as a wide-column row keyed by mart and row key."""
+    from starloom.plans.exports import wide_rows
+    return wide_rows(S.keyless_star(raw(spark, folder)))
+
+
+def export_graph_nodes(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers, products, stores and suppliers as property-graph nodes."""
+    from starloom.plans.exports import graph_nodes
+    return graph_nodes(S.keyless_star(raw(spark, folder)))
+
+
+def export_graph_edges(spark: SparkSession, folder: str) -> DataFrame:
+    """Sale relations between members as weighted property-graph edges."""
+    from starloom.plans.exports import graph_edges
+    return graph_edges(S.keyless_star(raw(spark, folder)))
