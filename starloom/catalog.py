@@ -320,3 +320,41 @@ def export_graph_edges(spark: SparkSession, folder: str) -> DataFrame:
     """Sale relations between members as weighted property-graph edges."""
     from starloom.plans.exports import graph_edges
     return graph_edges(S.keyless_star(raw(spark, folder)))
+
+
+# -- relational and columnar stores, whole chain ---------------------------------
+
+SLICE_COLUMN = "sale_customer_id"
+SLICES = 8
+
+
+def jdbc_parallel_read(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw table read in parallel slices over a numeric column, NULLs included."""
+    from starloom.sources.jdbc import read_sliced
+    return read_sliced(raw(spark, folder), SLICE_COLUMN, SLICES)
+
+
+def write_olap_marts(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace the six columnar marts, laid out by their sort keys; rows per mart."""
+    from starloom.sinks.files import new_run_folder
+    from starloom.sinks.olap import write_olap_files
+    root = new_run_folder(spark, "olap")
+    return write_olap_files(spark, S.keyless_star(raw(spark, folder)), root)
+
+
+def csv_to_marts(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the delivered CSV files, build and write the star and all marts; rows per table."""
+    import os
+
+    from starloom.plans.jobs import build_marts as marts_job
+    from starloom.plans.jobs import build_star_schema as star_job
+    from starloom.sinks.files import new_run_folder
+    from starloom.sources.csv_files import append_new_files
+    from starloom.sources.tables import conform_raw
+    root = new_run_folder(spark, "csv")
+    raw_path = os.path.join(root, RAW)
+    loaded = append_new_files(spark, deliveries(spark, folder), raw_path)
+    star_counts = star_job(spark, conform_raw(spark.read.parquet(raw_path)), root)
+    mart_counts = marts_job(spark, root).withColumnRenamed("mart_name", "table_name")
+    head = spark.createDataFrame([(RAW, loaded)], "table_name string, rows bigint")
+    return head.unionByName(star_counts).unionByName(mart_counts)
