@@ -144,6 +144,9 @@ def apply_batch(spark: SparkSession, root: str, batch_raw: DataFrame, batch_id:
     write_counted(months, fact_path, mode="overwrite", partition_by=FACT_PARTITIONS, dynamic=True)
     fact_after = spark.read.parquet(fact_path).count()
     counts.append(("fact_sales", fact_after, fact_after - fact_before))
+    write_counted(with_audit(S.fact_rejects(batch_raw)).withColumn(BATCH_COLUMN, F.lit(batch_id)),
+                  table_folder(root, "fact_rejects"), mode="overwrite",
+                  partition_by=[BATCH_COLUMN], dynamic=True)
     return spark.createDataFrame(counts, "table_name string, rows_after bigint, new_rows bigint")
 
 

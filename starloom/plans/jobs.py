@@ -113,7 +113,8 @@ def build_star_schema(spark: SparkSession, raw: DataFrame, root: str,
         table_folder(root, "fact_sales"),
         partition_by=FACT_PARTITIONS)))
     counts.append(("fact_rejects", write_counted(
-        with_audit(S.fact_rejects(raw)), table_folder(root, "fact_rejects"))))
+        with_audit(S.fact_rejects(raw)).withColumn("batch_id", F.lit(batch_id)),
+        table_folder(root, "fact_rejects"), partition_by=["batch_id"])))
     return counts_frame(spark, counts)
 
 
