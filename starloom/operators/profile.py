@@ -25,14 +25,30 @@ def _as_text(c, dtype: T.DataType):
     return c.cast("string")
 
 
+def exact_distinct(df: DataFrame) -> DataFrame:
+    """Exact distinct non-NULL values per column, with one shuffle for all columns.
+
+    Each row is turned into (column, value as text) pairs - text is a
+    faithful key for every type here - which are de-duplicated map-side
+    before the shuffle and counted per column after it. A value that fills
+    a third of a column costs one row per map task.
+    """
+    pairs = df.select(F.inline(F.array(*[
+        F.struct(F.lit(f.name).alias("column_name"), _as_text(F.col(f.name), f.dataType).alias("v"))
+        for f in df.schema.fields
+    ])))
+    return (pairs.where(F.col("v").isNotNull()).distinct()
+            .groupBy("column_name").agg(F.count(F.lit(1)).cast("bigint").alias("distinct_values")))
+
+
 def profile(df: DataFrame, approx: bool = False) -> DataFrame:
     """One row per column of ``df``: type, rows, NULLs, distinct values, min and max as text.
 
     With ``approx`` the distinct count comes from one HLL sketch per column,
     merged partial-then-final like any other aggregate, so the whole profile
-    is one pass with one small shuffle. Otherwise it is exact, which Spark
-    computes by expanding each row once per distinct-counted column and
-    de-duplicating the values map-side.
+    is one pass with one small shuffle. Otherwise the distinct counts come
+    from :func:`exact_distinct`, a second pass whose per-column counts are
+    joined to the 50-row profile. Columns that are NULL throughout get 0.
     """
     fields = df.schema.fields
     aggs = [F.count(F.lit(1)).alias("_rows")]
@@ -48,7 +64,7 @@ def profile(df: DataFrame, approx: bool = False) -> DataFrame:
                 else _as_text(c, f.dataType)
             aggs.append(F.hll_sketch_estimate(F.hll_sketch_agg(sketched, SKETCH_LG_K)).alias(f"d{i}"))
         else:
-            aggs.append(F.count_distinct(c).alias(f"d{i}"))
+            aggs.append(F.lit(None).cast("bigint").alias(f"d{i}"))
     wide = df.agg(*aggs)
     rows = []
     for i, f in enumerate(fields):
@@ -62,6 +78,11 @@ def profile(df: DataFrame, approx: bool = False) -> DataFrame:
             _as_text(F.col(f"hi{i}"), f.dataType).alias("max_value"),
         ))
     out = wide.select(F.inline(F.array(*rows)))
+    if not approx:
+        exact = exact_distinct(df).withColumnRenamed("distinct_values", "_exact")
+        # One row per column of the schema: a broadcast bounded by the table's width.
+        out = out.join(F.broadcast(exact), "column_name", "left").withColumn(
+            "distinct", F.coalesce(F.col("_exact"), F.lit(0)).cast("bigint")).drop("_exact")
     name = "approx_distinct" if approx else "distinct_values"
     return out.select("column_name", "data_type", "rows", "nulls",
                       F.col("distinct").alias(name), "min_value", "max_value")
