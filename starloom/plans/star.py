@@ -70,6 +70,18 @@ def dimension(raw: DataFrame, spec: DimSpec) -> DataFrame:
     return keyed.select(*spec.columns, "attr_date")
 
 
+def member_keys(raw: DataFrame, spec: DimSpec) -> DataFrame:
+    """(business key, surrogate key) of every member, without picking attributes.
+
+    Numbers depend only on the set of keys, so they equal those of
+    :func:`dimension`; the fact's lookups use this narrow frame and skip the
+    window over the members' attribute columns.
+    """
+    keys = raw.where(F.col(spec.source_key).isNotNull()).select(
+        F.col(spec.source_key).cast(spec.key_type).alias(spec.key)).distinct()
+    return with_surrogate_key(keys, spec.key, spec.sk)
+
+
 def sale_dates(raw: DataFrame) -> DataFrame:
     """Distinct non-NULL sale dates."""
     return raw.where(F.col("sale_date").isNotNull()).select("sale_date").distinct()
@@ -156,7 +168,9 @@ def build_star(raw: DataFrame, small_tables: frozenset[str] = frozenset()) -> St
     """Lazily build all star tables from raw rows."""
     dims = {spec.table: dimension(raw, spec) for spec in MEMBER_DIMS}
     dims["dim_date"] = dim_date(raw)
-    return Star(dims=dims, fact=fact_sales(raw, dims, small_tables), rejects=fact_rejects(raw))
+    lookups = {spec.table: member_keys(raw, spec) for spec in MEMBER_DIMS}
+    lookups["dim_date"] = dims["dim_date"]
+    return Star(dims=dims, fact=fact_sales(raw, lookups, small_tables), rejects=fact_rejects(raw))
 
 
 def public_dimension(dim: DataFrame, table: str) -> DataFrame:
