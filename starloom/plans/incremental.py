@@ -17,8 +17,8 @@ from starloom.operators.checks import orphan_summary
 from starloom.operators.keys import with_surrogate_key
 from starloom.plans import star as S
 from starloom.plans.jobs import (
-    FACT_PARTITIONS, StoredStar, assert_unique, fact_for_storage, table_folder, with_audit,
-    with_comments,
+    FACT_PARTITIONS, StoredStar, assert_unique, fact_for_storage, last_row_id, table_folder,
+    with_audit, with_comments, write_ledger,
 )
 from starloom.schemas import DATE_COLUMNS, FACT_COLUMNS, MEMBER_DIMS, DimSpec
 from starloom.sinks.files import counts_frame, write_counted
@@ -133,8 +133,9 @@ def apply_batch(spark: SparkSession, root: str, batch_raw: DataFrame, batch_id:
     others = fact.where(F.col(BATCH_COLUMN) != batch_id)
     keys = {spec.table: merged[spec.table].select(spec.key, spec.sk) for spec in MEMBER_DIMS}
     keys["dim_date"] = merged["dim_date"].select("sale_date", "date_sk")
+    offset = last_row_id(spark, root, batch_id)
     batch_fact = fact_for_storage(S.fact_from_sales(
-        S.sales_rows(batch_raw), keys, keys["dim_date"], sk_offset=max_of(others, "sale_sk")))
+        S.sales_rows(batch_raw), keys, keys["dim_date"], sk_offset=offset))
     batch_fact = with_audit(batch_fact).withColumn(BATCH_COLUMN, F.lit(batch_id))
     touched = batch_fact.select(*FACT_PARTITIONS).distinct()
     kept = others.join(touched, FACT_PARTITIONS, "left_semi")
@@ -144,6 +145,7 @@ def apply_batch(spark: SparkSession, root: str, batch_raw: DataFrame, batch_id:
     write_counted(months, fact_path, mode="overwrite", partition_by=FACT_PARTITIONS, dynamic=True)
     fact_after = spark.read.parquet(fact_path).count()
     counts.append(("fact_sales", fact_after, fact_after - fact_before))
+    write_ledger(spark, root, batch_id, offset, S.sales_rows(batch_raw).count())
     write_counted(with_audit(S.fact_rejects(batch_raw)).withColumn(BATCH_COLUMN, F.lit(batch_id)),
                   table_folder(root, "fact_rejects"), mode="overwrite",
                   partition_by=[BATCH_COLUMN], dynamic=True)

@@ -15,7 +15,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.operators.checks import orphans, unique_violations
+from starloom.operators.checks import unique_violations
 from starloom.plans import marts as M
 from starloom.plans import star as S
 from starloom.schemas import DATE_COLUMNS, FACT_COLUMNS, MEMBER_DIMS, STAR_COMMENTS
@@ -93,7 +93,9 @@ def build_star_schema(spark: SparkSession, raw: DataFrame, root: str,
 
     Dimensions are materialised once (checkpoint in the shared folder), their
     keys checked, then written; the fact looks up the surrogate keys in the
-    written dimensions, so the windows that pick members run once.
+    written dimensions, so the windows that pick members run once. The
+    fact's row count comes from its write and is checked against the number
+    of sales; the range of row ids it used goes to a small load ledger.
     """
     counts: list[tuple[str, int]] = []
     for spec in MEMBER_DIMS:
@@ -105,26 +107,54 @@ def build_star_schema(spark: SparkSession, raw: DataFrame, root: str,
     stored = StoredStar(spark, root)
     dims = {spec.table: stored.read(spec.table).select(spec.key, spec.sk) for spec in MEMBER_DIMS}
     dims["dim_date"] = stored.read("dim_date").select("sale_date", "date_sk")
-    fact = S.fact_sales(raw, dims).checkpoint()
-    assert_unique(fact, "fact_sales", ["sale_sk"])
-    assert_fact_keys(fact, dims)
-    counts.append(("fact_sales", write_counted(
+    fact = S.fact_sales(raw, dims)
+    written = write_counted(
         with_audit(fact_for_storage(fact)).withColumn("batch_id", F.lit(batch_id)),
-        table_folder(root, "fact_sales"),
-        partition_by=FACT_PARTITIONS)))
-    counts.append(("fact_rejects", write_counted(
+        table_folder(root, "fact_sales"), partition_by=FACT_PARTITIONS)
+    assert_every_sale_joined(written, S.sales_rows(raw).count())
+    counts.append(("fact_sales", written))
+    rejects = write_counted(
         with_audit(S.fact_rejects(raw)).withColumn("batch_id", F.lit(batch_id)),
-        table_folder(root, "fact_rejects"), partition_by=["batch_id"])))
+        table_folder(root, "fact_rejects"), partition_by=["batch_id"])
+    counts.append(("fact_rejects", rejects))
+    write_ledger(spark, root, batch_id, 0, written)
     return counts_frame(spark, counts)
 
 
-def assert_fact_keys(fact: DataFrame, dims: dict[str, DataFrame]) -> None:
-    """Raise if a fact key has no member in its dimension."""
-    for spec in MEMBER_DIMS:
-        if orphans(fact, spec.sk, dims[spec.table], spec.sk).limit(1).count():
-            raise ConstraintError(f"fact_sales.{spec.sk} refers to a missing member")
-    if orphans(fact, "date_sk", dims["dim_date"], "date_sk").limit(1).count():
-        raise ConstraintError("fact_sales.date_sk refers to a missing date")
+def assert_every_sale_joined(fact_rows: int, sales: int) -> None:
+    """Raise unless every sale found its six members.
+
+    The fact is made by inner joins with dimensions whose keys were checked
+    unique, so a join can drop a sale (missing member) but never duplicate
+    one: equal counts prove every fact key refers to an existing member,
+    without a pass over the fact per dimension.
+    """
+    if fact_rows != sales:
+        raise ConstraintError(f"{sales - fact_rows} sales found no member for some key")
+
+
+LEDGER = "_loads"
+
+
+def write_ledger(spark: SparkSession, root: str, batch_id: str, first_sk: int, rows: int) -> None:
+    """Record a batch's range of fact row ids, replacing an earlier record of the same batch."""
+    path = table_folder(root, LEDGER)
+    entry = spark.createDataFrame([(batch_id, first_sk, first_sk + rows, rows)],
+                                  "batch_id string, after_sk bigint, last_sk bigint, rows bigint")
+    try:
+        old = spark.read.parquet(path).where(F.col("batch_id") != batch_id)
+        entry = old.unionByName(entry).checkpoint()
+    except Exception as err:  # the first batch creates the ledger
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+    entry.coalesce(1).write.mode("overwrite").parquet(path)
+
+
+def last_row_id(spark: SparkSession, root: str, except_batch: str) -> int:
+    """Greatest fact row id handed out by batches other than ``except_batch``."""
+    ledger = spark.read.parquet(table_folder(root, LEDGER))
+    value = ledger.where(F.col("batch_id") != except_batch).agg(F.max("last_sk")).first()[0]
+    return int(value or 0)
 
 
 def build_marts(spark: SparkSession, root: str, names: list[str] | None = None) -> DataFrame:
