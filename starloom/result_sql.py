@@ -11,7 +11,7 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql() -> dict[str, str]:
+def result_sql() -> dict[str, str]:
     """Query name -> SQL text, for every bundled ``.sql`` file."""
     out = {}
     for package in ("starloom.plans",):
