@@ -15,7 +15,6 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.operators.checks import unique_violations
 from starloom.plans import marts as M
 from starloom.plans import star as S
 from starloom.schemas import DATE_COLUMNS, FACT_COLUMNS, MEMBER_DIMS, STAR_COMMENTS
@@ -53,11 +52,19 @@ class ConstraintError(RuntimeError):
 
 
 def assert_unique(df: DataFrame, table: str, columns: list[str]) -> None:
-    """Raise unless every column in ``columns`` holds distinct non-NULL values."""
-    for column in columns:
-        bad = unique_violations(df, table, column).first()["violations"]
-        if bad:
-            raise ConstraintError(f"{table}.{column}: {bad} duplicate or NULL keys")
+    """Raise unless every column in ``columns`` holds distinct non-NULL values.
+
+    One aggregation checks all columns: a column is clean when its non-NULL
+    count and its distinct count both equal the row count.
+    """
+    aggs = [F.count(F.lit(1)).alias("_rows")]
+    for i, c in enumerate(columns):
+        aggs += [F.count(c).alias(f"_n{i}"), F.count_distinct(c).alias(f"_d{i}")]
+    r = df.agg(*aggs).first()
+    for i, c in enumerate(columns):
+        if not r[f"_n{i}"] == r[f"_d{i}"] == r["_rows"]:
+            raise ConstraintError(f"{table}.{c}: duplicate or NULL keys "
+                                  f"({r['_rows']} rows, {r[f'_n{i}']} set, {r[f'_d{i}']} distinct)")
 
 
 @dataclass

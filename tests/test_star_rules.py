@@ -163,3 +163,12 @@ def test_marts_agree_on_keyed_and_keyless_star(spark, sf0001):
         a = sorted(map(tuple, build(keyed).collect()), key=repr)
         b = sorted(map(tuple, build(keyless).collect()), key=repr)
         assert a == b, name
+
+
+def test_publishing_refuses_duplicate_keys(spark):
+    from starloom.plans.jobs import ConstraintError, assert_unique
+    ok = spark.createDataFrame([(1, 1), (2, 2)], "k int, sk int")
+    assert_unique(ok, "t", ["k", "sk"])
+    for bad in ([(1, 1), (1, 2)], [(1, 1), (None, 2)]):
+        with pytest.raises(ConstraintError):
+            assert_unique(spark.createDataFrame(bad, "k int, sk int"), "t", ["k", "sk"])
