@@ -17,8 +17,8 @@ from starloom.operators.checks import orphan_summary
 from starloom.operators.keys import with_surrogate_key
 from starloom.plans import star as S
 from starloom.plans.jobs import (
-    FACT_PARTITIONS, StoredStar, assert_unique, fact_for_storage, last_row_id, table_folder,
-    with_audit, with_comments, write_ledger,
+    FACT_PARTITIONS, StoredStar, assert_unique, fact_for_storage, last_row_id, small_lookups,
+    table_folder, with_audit, with_comments, write_ledger,
 )
 from starloom.schemas import DATE_COLUMNS, FACT_COLUMNS, MEMBER_DIMS, DimSpec
 from starloom.sinks.files import counts_frame, write_counted
@@ -134,8 +134,10 @@ def apply_batch(spark: SparkSession, root: str, batch_raw: DataFrame, batch_id:
     keys = {spec.table: merged[spec.table].select(spec.key, spec.sk) for spec in MEMBER_DIMS}
     keys["dim_date"] = merged["dim_date"].select("sale_date", "date_sk")
     offset = last_row_id(spark, root, batch_id)
+    sizes = {table: after for table, after, _ in counts}
     batch_fact = fact_for_storage(S.fact_from_sales(
-        S.sales_rows(batch_raw), keys, keys["dim_date"], sk_offset=offset))
+        S.sales_rows(batch_raw), keys, keys["dim_date"], small_tables=small_lookups(sizes),
+        sk_offset=offset))
     batch_fact = with_audit(batch_fact).withColumn(BATCH_COLUMN, F.lit(batch_id))
     touched = batch_fact.select(*FACT_PARTITIONS).distinct()
     kept = others.join(touched, FACT_PARTITIONS, "left_semi")

@@ -21,6 +21,17 @@ from starloom.schemas import DATE_COLUMNS, FACT_COLUMNS, MEMBER_DIMS, STAR_COMME
 from starloom.sinks.files import counts_frame, write_counted
 
 FACT_PARTITIONS = ["year", "month"]
+
+# Lookups of at most this many members are broadcast to the fact's tasks; the
+# row counts come from the dimension writes. A (key, surrogate key) pair is a
+# few dozen bytes, so the cap keeps a broadcast table in the low hundreds of MB.
+BROADCAST_MEMBER_LIMIT = 2_000_000
+
+
+def small_lookups(member_counts: dict[str, int],
+                  limit: int = BROADCAST_MEMBER_LIMIT) -> frozenset[str]:
+    """Names of the dimensions whose written row count allows a broadcast lookup."""
+    return frozenset(t for t, n in member_counts.items() if n <= limit)
 AUDIT_COLUMN = "created_at"
 
 
@@ -114,7 +125,7 @@ def build_star_schema(spark: SparkSession, raw: DataFrame, root: str,
     stored = StoredStar(spark, root)
     dims = {spec.table: stored.read(spec.table).select(spec.key, spec.sk) for spec in MEMBER_DIMS}
     dims["dim_date"] = stored.read("dim_date").select("sale_date", "date_sk")
-    fact = S.fact_sales(raw, dims)
+    fact = S.fact_sales(raw, dims, small_lookups(dict(counts)))
     written = write_counted(
         with_audit(fact_for_storage(fact)).withColumn("batch_id", F.lit(batch_id)),
         table_folder(root, "fact_sales"), partition_by=FACT_PARTITIONS)
