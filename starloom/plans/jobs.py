@@ -11,7 +11,6 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -178,21 +177,22 @@ def last_row_id(spark: SparkSession, root: str, except_batch: str) -> int:
 def build_marts(spark: SparkSession, root: str, names: list[str] | None = None) -> DataFrame:
     """Compute the marts over the star stored under ``root`` and write each one.
 
-    The fact columns the marts use are read once and kept (memory, spilling
-    to disk) for all marts; the cache is released at the end.
+    The fact is read once: one grouping-sets aggregation gives the totals of
+    every product, customer, store, supplier and date, which are materialised
+    in the shared checkpoint folder (one row per member) and shared by all
+    marts; no mart scans the fact again.
     """
     star = StoredStar(spark, root).star()
-    star.fact = star.fact.select(
-        "date_sk", "customer_sk", "product_sk", "store_sk", "supplier_sk",
-        "sale_quantity", "sale_total_price", "transaction_unit_price",
-    ).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        counts = []
-        for name in names or list(M.MARTS):
-            df = M.MARTS[name](star)
-            counts.append((name, write_counted(df, table_folder(root, os.path.join("marts", name)))))
-    finally:
-        star.fact.unpersist()
+    totals = M.all_member_totals(
+        star.fact.select(*M.MEMBER_KEYS, "sale_quantity", "sale_total_price",
+                         "transaction_unit_price"),
+        materialize=lambda df: df.checkpoint())
+    for key, frame in totals.items():
+        star.extra[f"totals:{key}"] = frame
+    counts = []
+    for name in names or list(M.MARTS):
+        df = M.MARTS[name](star)
+        counts.append((name, write_counted(df, table_folder(root, os.path.join("marts", name)))))
     return counts_frame(spark, counts, "mart_name")
 
 

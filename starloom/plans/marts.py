@@ -30,6 +30,9 @@ RATING_EXTREMES = 10
 MOST_REVIEWED = 10
 
 
+MEMBER_KEYS = ["product_sk", "customer_sk", "store_sk", "supplier_sk", "date_sk"]
+
+
 def _sum_int(c: str) -> Column:
     return F.sum(F.col(c)).cast("bigint")
 
@@ -38,8 +41,50 @@ def _sum_money(c: str) -> Column:
     return F.sum(F.col(c)).cast("decimal(22,2)")
 
 
-def _per_member(star: Star, sk: str, *aggs: Column) -> DataFrame:
-    return star.fact.groupBy(sk).agg(*aggs)
+def _total_columns() -> list[Column]:
+    return [
+        F.sum("sale_total_price").alias("_rev"),
+        F.sum("sale_quantity").alias("_qty"),
+        F.count(F.lit(1)).alias("_orders"),
+        F.sum("transaction_unit_price").alias("_price"),
+        F.count("transaction_unit_price").alias("_priced"),
+    ]
+
+
+def member_totals(fact: DataFrame, sk: str) -> DataFrame:
+    """Per member of one dimension: revenue, units, sales, and the sum and count of prices."""
+    return fact.groupBy(sk).agg(*_total_columns())
+
+
+def all_member_totals(fact: DataFrame,
+                      materialize: Callable[[DataFrame], DataFrame] | None = None
+                      ) -> dict[str, DataFrame]:
+    """The totals of :func:`member_totals` for every dimension key, from one pass over the fact.
+
+    One grouping-sets aggregation feeds all five groupings; each map task
+    combines its rows per grouping before the shuffle. The result has one row
+    per member of each dimension, so it is small next to the fact.
+    ``materialize`` (for instance ``DataFrame.checkpoint``) is applied to the
+    combined aggregate before it is split, so it is computed once.
+    """
+    both = fact.groupingSets([[k] for k in MEMBER_KEYS], *MEMBER_KEYS).agg(
+        *_total_columns(), *[F.grouping(k).alias(f"_by_{k}") for k in MEMBER_KEYS])
+    if materialize is not None:
+        both = materialize(both)
+    return {k: both.where(F.col(f"_by_{k}") == 0).select(k, "_rev", "_qty", "_orders", "_price",
+                                                          "_priced")
+            for k in MEMBER_KEYS}
+
+
+def _totals(star: Star, sk: str) -> DataFrame:
+    """Member totals for ``sk``: precomputed ones when the star carries them, else from the fact."""
+    cached = star.extra.get(f"totals:{sk}")
+    return cached if cached is not None else member_totals(star.fact, sk)
+
+
+def _grand_revenue(star: Star) -> Column:
+    """Revenue of all sales as a scalar subquery over the daily totals."""
+    return _totals(star, "date_sk").select(F.sum("_rev")).scalar()
 
 
 def _monthly(star: Star, *aggs: Column) -> DataFrame:
@@ -48,11 +93,7 @@ def _monthly(star: Star, *aggs: Column) -> DataFrame:
 
 
 def _per_day_then(star: Star, keys: list[str], *aggs: Column) -> DataFrame:
-    daily = star.fact.groupBy("date_sk").agg(
-        F.sum("sale_total_price").alias("_rev"),
-        F.sum("sale_quantity").alias("_qty"),
-        F.count(F.lit(1)).alias("_orders"),
-    )
+    daily = _totals(star, "date_sk")
     dates = star.dims["dim_date"].select("date_sk", "year", "month", "month_name")
     return daily.join(dates, "date_sk").groupBy(*keys).agg(*aggs)
 
@@ -61,8 +102,9 @@ def _per_day_then(star: Star, keys: list[str], *aggs: Column) -> DataFrame:
 
 def mart_top_products(star: Star, k: int = TOP_PRODUCTS) -> DataFrame:
     """The k products with the most units sold (ties: smaller product_id), with revenue."""
-    sold = _per_member(star, "product_sk", _sum_int("sale_quantity").alias("qty"),
-                       _sum_money("sale_total_price").alias("revenue"))
+    sold = _totals(star, "product_sk").select(
+        "product_sk", F.col("_qty").cast("bigint").alias("qty"),
+        F.col("_rev").cast("decimal(22,2)").alias("revenue"))
     product = star.dims["dim_product"].select("product_sk", "product_id", "name", "category")
     return (
         sold.join(product, "product_sk")
@@ -74,7 +116,7 @@ def mart_top_products(star: Star, k: int = TOP_PRODUCTS) -> DataFrame:
 
 def mart_category_revenue(star: Star) -> DataFrame:
     """Revenue per product category (a NULL category is one group)."""
-    sold = _per_member(star, "product_sk", F.sum("sale_total_price").alias("_rev"))
+    sold = _totals(star, "product_sk")
     product = star.dims["dim_product"].select("product_sk", "category")
     return (
         sold.join(product, "product_sk").groupBy("category")
@@ -94,7 +136,8 @@ def mart_product_feedback(star: Star) -> DataFrame:
 
 def mart_top_customers(star: Star, k: int = TOP_CUSTOMERS) -> DataFrame:
     """The k customers with the greatest total spent (ties: smaller customer_id)."""
-    spent = _per_member(star, "customer_sk", _sum_money("sale_total_price").alias("total_spent"))
+    spent = _totals(star, "customer_sk").select(
+        "customer_sk", F.col("_rev").cast("decimal(22,2)").alias("total_spent"))
     customer = star.dims["dim_customer"].select(
         "customer_sk", "customer_id", "first_name", "last_name", "country")
     return (
@@ -118,8 +161,7 @@ def mart_customers_by_country(star: Star) -> DataFrame:
 
 def mart_avg_order(star: Star) -> DataFrame:
     """Average order value per customer: sum of amounts / number of sales."""
-    per = _per_member(star, "customer_sk", F.sum("sale_total_price").alias("_rev"),
-                      F.count(F.lit(1)).alias("_orders"))
+    per = _totals(star, "customer_sk")
     customer = star.dims["dim_customer"].select("customer_sk", "customer_id", "first_name",
                                                 "last_name")
     return per.join(customer, "customer_sk").select(
@@ -191,7 +233,8 @@ def mart_monthly_avg_order(star: Star) -> DataFrame:
 
 def mart_top_stores(star: Star, k: int = TOP_STORES) -> DataFrame:
     """The k stores with the greatest revenue (ties: smaller name)."""
-    rev = _per_member(star, "store_sk", _sum_money("sale_total_price").alias("revenue"))
+    rev = _totals(star, "store_sk").select(
+        "store_sk", F.col("_rev").cast("decimal(22,2)").alias("revenue"))
     store = star.dims["dim_store"].select("store_sk", "name", "city", "country")
     return (
         rev.join(store, "store_sk")
@@ -203,9 +246,8 @@ def mart_top_stores(star: Star, k: int = TOP_STORES) -> DataFrame:
 
 def _distribution(star: Star, sk: str, dim: str, keys: list[str]) -> DataFrame:
     """Revenue, units and revenue share per attribute values of a member."""
-    per = _per_member(star, sk, F.sum("sale_total_price").alias("_rev"),
-                      F.sum("sale_quantity").alias("_qty"))
-    total = star.fact.select(F.sum("sale_total_price")).scalar()
+    per = _totals(star, sk)
+    total = _grand_revenue(star)
     members = star.dims[dim].select(sk, *keys)
     return (
         per.join(members, sk).groupBy(*keys)
@@ -220,8 +262,7 @@ def mart_sales_by_location(star: Star) -> DataFrame:
 
 
 def _avg_order_by(star: Star, sk: str, dim: str) -> DataFrame:
-    per = _per_member(star, sk, F.sum("sale_total_price").alias("_rev"),
-                      F.count(F.lit(1)).alias("_orders"))
+    per = _totals(star, sk)
     members = star.dims[dim].select(sk, "name")
     return per.join(members, sk).select(
         "name", ratio(F.col("_rev"), F.col("_orders")).alias("avg_order_value"))
@@ -236,7 +277,8 @@ def mart_store_avg_order(star: Star) -> DataFrame:
 
 def mart_top_suppliers(star: Star, k: int = TOP_SUPPLIERS) -> DataFrame:
     """The k suppliers with the greatest revenue (ties: smaller name)."""
-    rev = _per_member(star, "supplier_sk", _sum_money("sale_total_price").alias("revenue"))
+    rev = _totals(star, "supplier_sk").select(
+        "supplier_sk", F.col("_rev").cast("decimal(22,2)").alias("revenue"))
     supplier = star.dims["dim_supplier"].select("supplier_sk", "name", "country")
     return (
         rev.join(supplier, "supplier_sk")
@@ -248,8 +290,7 @@ def mart_top_suppliers(star: Star, k: int = TOP_SUPPLIERS) -> DataFrame:
 
 def mart_supplier_avg_price(star: Star) -> DataFrame:
     """Mean price on the sales of each supplier (each sale weighs once)."""
-    per = _per_member(star, "supplier_sk", F.sum("transaction_unit_price").alias("_price"),
-                      F.count("transaction_unit_price").alias("_priced"))
+    per = _totals(star, "supplier_sk")
     supplier = star.dims["dim_supplier"].select("supplier_sk", "name")
     return per.join(supplier, "supplier_sk").select(
         "name", ratio(F.col("_price"), F.col("_priced")).alias("avg_price"))
@@ -283,7 +324,7 @@ def mart_rating_extremes(star: Star, k: int = RATING_EXTREMES) -> DataFrame:
 
 def mart_rating_volume_corr(star: Star) -> DataFrame:
     """Pearson correlation of product rating and units sold, over sold products."""
-    qty = _per_member(star, "product_sk", F.sum("sale_quantity").alias("qty"))
+    qty = _totals(star, "product_sk").select("product_sk", F.col("_qty").alias("qty"))
     product = star.dims["dim_product"].select("product_sk", "rating")
     pairs = qty.join(product, "product_sk").where(
         F.col("qty").isNotNull() & F.col("rating").isNotNull())

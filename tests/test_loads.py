@@ -111,3 +111,18 @@ def test_stream_restart_changes_nothing(spark, sf0001, scratch):
     deliveries.coalesce(1).write.mode("append").parquet(landing)
     again = csv_stream.ingest(spark, landing, target, ckpt).count()
     assert first == again > 0
+
+
+def test_written_marts_equal_marts_from_raw_rows(spark, sf0001, scratch):
+    base = raw(spark, sf0001)
+    root = os.path.join(scratch, "star")
+    J.build_star_schema(spark, base, root)
+    counts = {r.mart_name: r.rows for r in J.build_marts(spark, root).collect()}
+    keyless = S.keyless_star(base)
+    assert set(counts) == set(M.MARTS)
+    for name, build in M.MARTS.items():
+        want = sorted(map(tuple, build(keyless).collect()), key=repr)
+        got = sorted(map(tuple, spark.read.parquet(os.path.join(root, "marts", name)).collect()),
+                     key=repr)
+        assert counts[name] == len(want)
+        assert got == want, name
