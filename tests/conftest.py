@@ -46,3 +46,9 @@ def sf0001() -> str:
 @pytest.fixture()
 def scratch(tmp_path) -> str:
     return str(tmp_path)
+
+
+@pytest.fixture(scope="session")
+def odd() -> str:
+    """Small tables with NULL keys, repeated rows and repeated keys."""
+    return data_dir("odd")
