@@ -36,12 +36,36 @@ def unique_violations(df: DataFrame, table: str, column: str) -> DataFrame:
 
 
 def check_unique(tables: Sequence[tuple[str, str, DataFrame]]) -> DataFrame:
-    """Uniqueness summary for (table, column, frame) rules, one row each."""
-    parts = [unique_violations(df, t, c) for t, c, df in tables]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Uniqueness summary for (table, column, frame) rules, one row each.
+
+    Every frame is scanned once for all of its checked columns: each row
+    yields one (rule, value) pair per column, and one aggregation counts
+    every pair for all rules together, combining partial counts before the
+    shuffle. Values are compared as text, which keeps equality for the key
+    types of the star (integers, strings, dates). A rule over an empty frame
+    reports zero.
+    """
+    spark = tables[0][2].sparkSession
+    frames: dict[int, tuple[DataFrame, list[tuple[int, str]]]] = {}
+    for i, (_, column, df) in enumerate(tables):
+        frames.setdefault(id(df), (df, []))[1].append((i, column))
+    pairs = None
+    for df, columns in frames.values():
+        part = df.select(F.inline(F.array(*[
+            F.struct(F.lit(i).alias("_rule"), F.col(c).cast("string").alias("_value"))
+            for i, c in columns])))
+        pairs = part if pairs is None else pairs.unionByName(part)
+    per_value = pairs.groupBy("_rule", "_value").agg(F.count(F.lit(1)).alias("_n"))
+    per_rule = per_value.groupBy("_rule").agg(
+        (F.count_if((F.col("_n") > 1) & F.col("_value").isNotNull())
+         + F.max(F.col("_value").isNull().cast("int")).cast("bigint")).alias("_v"))
+    rules = spark.createDataFrame(
+        [(i, t, c) for i, (t, c, _) in enumerate(tables)],
+        "_rule int, table_name string, column_name string")
+    return rules.join(per_rule, "_rule", "left").select(
+        "table_name", "column_name",
+        F.coalesce(F.col("_v"), F.lit(0)).cast("bigint").alias("violations"),
+    )
 
 
 def null_counts(df: DataFrame, columns: Sequence[str], name_col: str = "column_name",

@@ -122,6 +122,16 @@ def test_check_unique_counts_duplicates_and_null(spark):
     assert row.violations == 3
 
 
+def test_check_unique_several_columns_of_one_frame_and_empty_frame(spark):
+    df = spark.createDataFrame([(1, "a"), (1, "b"), (None, "b"), (2, None), (3, None)],
+                               "k int, s string")
+    empty = spark.createDataFrame([], "k int")
+    got = {(r.table_name, r.column_name): r.violations for r in check_unique(
+        [("t", "k", df), ("t", "s", df), ("e", "k", empty)]).collect()}
+    # k: 1 repeats, plus a NULL; s: "b" repeats, plus NULLs; the empty table is clean.
+    assert got == {("t", "k"): 2, ("t", "s"): 2, ("e", "k"): 0}
+
+
 def test_orphans_summary(spark):
     rows = spark.createDataFrame([(1,), (2,), (2,), (9,), (None,)], "k int")
     members = spark.createDataFrame([(1,)], "k int")
