@@ -113,6 +113,33 @@ def test_stream_restart_changes_nothing(spark, sf0001, scratch):
     assert first == again > 0
 
 
+def test_stream_star_same_for_any_batch_size(spark, sf0001, scratch):
+    landing = os.path.join(scratch, "landing")
+    deliveries = spark.read.parquet(f"{sf0001}/mock_csv.parquet").select(
+        "delivery_id", "file_name", F.col("received_at").cast("timestamp_ntz"), "content")
+    # Three landed files in arrival order, so one file per batch gives three upserts.
+    stamp = F.unix_micros(F.col("received_at").cast("timestamp"))
+    cut_a, cut_b = deliveries.select(stamp.alias("t")).approxQuantile("t", [0.33, 0.66], 0.0)
+    for part in (deliveries.where(stamp <= cut_a),
+                 deliveries.where((stamp > cut_a) & (stamp <= cut_b)),
+                 deliveries.where(stamp > cut_b)):
+        part.coalesce(1).write.mode("append").parquet(landing)
+
+    def counts(files_per_trigger: int, name: str) -> dict:
+        out = csv_stream.star_load(spark, landing, os.path.join(scratch, name),
+                                   os.path.join(scratch, name + "-ckpt"), files_per_trigger)
+        return {r.table_name: r.rows for r in out.collect()}
+
+    one_by_one, all_at_once = counts(1, "small"), counts(1000, "large")
+    rows = csv_stream.ingest(spark, landing, os.path.join(scratch, "raw"),
+                             os.path.join(scratch, "raw-ckpt"))
+    batch = {r.table_name: r.rows for r in J.build_star_schema(
+        spark, rows.select(*[c for c in rows.columns if c != "file_name"]),
+        os.path.join(scratch, "batch")).collect()}
+    assert one_by_one == all_at_once == batch
+    assert batch["fact_sales"] > 0
+
+
 def test_written_marts_equal_marts_from_raw_rows(spark, sf0001, scratch):
     base = raw(spark, sf0001)
     root = os.path.join(scratch, "star")
