@@ -12,6 +12,8 @@ from starloom.llm.exact_duplicates import exact_groups
 from starloom.llm.packing import pack_documents
 from starloom.llm.personal_data import KINDS, find_personal_data
 from starloom.llm.token_counts import frequent_pieces, token_counter
+from starloom.llm.web_archives import read_archives, write_archives
+from starloom.sinks.files import new_run_folder
 from starloom.sources.tables import table_path
 
 CONTEXT_TOKENS = 2048
@@ -67,3 +69,19 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Per document the one that stands for its text; of equal texts the latest document stays."""
     return exact_groups(_read(spark, folder, "documents"), largest=True).select(
         "doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page written to compressed web archives and read back: its record and payload digest.
+
+    A record that does not read back as written stops the query.
+    """
+    stored = new_run_folder(spark, "archives")
+    write_archives(_read(spark, folder, "pages")).write.option("compression", "none").parquet(stored)
+    records = read_archives(spark.read.parquet(stored), payloads=False)
+    page = lambda name: F.regexp_extract(name, "^<urn:page:(.*)>$", 1)
+    number = lambda name: F.when(page(name) != "", page(name)).cast("bigint")
+    checked = F.when(F.col("problem").isNotNull(), F.raise_error(F.concat_ws(": ", "path", "problem")))
+    return records.select(
+        F.coalesce(checked.cast("bigint"), number("record_id")).alias("page_id"),
+        "payload_bytes", "payload_digest", "record_type", number("refers_to").alias("refers_to"))
