@@ -11,12 +11,16 @@ from starloom.llm.byte_pairs import BytePairCodec
 from starloom.llm.exact_duplicates import exact_groups
 from starloom.llm.packing import pack_documents
 from starloom.llm.personal_data import KINDS, find_personal_data
+from starloom.llm.quality import quality_score, train_quality
 from starloom.llm.token_counts import frequent_pieces, token_counter
+from starloom.llm.toxicity import score_toxicity, train_toxicity
 from starloom.llm.web_archives import read_archives, write_archives
 from starloom.sinks.files import new_run_folder
 from starloom.sources.tables import table_path
 
 CONTEXT_TOKENS = 2048
+#: Scores from which a text counts as one of the class.
+DECIDED = 0.7
 
 
 def tokenizer_file(name: str) -> str:
@@ -85,3 +89,29 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     return records.select(
         F.coalesce(checked.cast("bigint"), number("record_id")).alias("page_id"),
         "payload_bytes", "payload_digest", "record_type", number("refers_to").alias("refers_to"))
+
+
+def _held_out(parts: int, part: int) -> Column:
+    """Documents kept from training, by a checksum of their id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % parts == part, F.lit(False))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every text's quality, from a model that never saw the labels of held-out documents."""
+    docs = _read(spark, folder, "documents").select("doc_id", "text")
+    held_out = _held_out(4, 2)
+    model = train_quality(docs.filter(~held_out), _read(spark, folder, "labels").filter(~held_out))
+    return quality_score(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= DECIDED).cast("int").alias("predicted"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every text's toxicity, from a model that never saw the labels of held-out documents."""
+    docs = _read(spark, folder, "documents").select("doc_id", "text")
+    held_out = _held_out(3, 1)
+    model = train_toxicity(docs.filter(~held_out), _read(spark, folder, "labels").filter(~held_out))
+    scored = score_toxicity(docs, model)
+    return scored.select(
+        "doc_id", held_out.alias("held_out"), F.col("toxicity.score").alias("score"),
+        (F.col("toxicity.score") >= DECIDED).cast("int").alias("predicted"),
+        F.size("toxicity.spans").alias("n_spans"))
