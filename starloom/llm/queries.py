@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm.byte_pairs import BytePairCodec
 from starloom.llm.exact_duplicates import exact_groups
+from starloom.llm.near_duplicates import near_groups
 from starloom.llm.packing import pack_documents
 from starloom.llm.personal_data import KINDS, find_personal_data
 from starloom.llm.quality import quality_score, train_quality
@@ -115,3 +116,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", held_out.alias("held_out"), F.col("toxicity.score").alias("score"),
         (F.col("toxicity.score") >= DECIDED).cast("int").alias("predicted"),
         F.size("toxicity.spans").alias("n_spans"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document its group of texts that share 80 % of their four-word shingles."""
+    return near_groups(_read(spark, folder, "documents"), words=4)
