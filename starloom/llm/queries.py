@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from starloom.llm.byte_pairs import BytePairCodec
 from starloom.llm.exact_duplicates import exact_groups
 from starloom.llm.near_duplicates import near_groups
+from starloom.llm.neighbours import nearest_neighbours
 from starloom.llm.packing import pack_documents
 from starloom.llm.personal_data import KINDS, find_personal_data
 from starloom.llm.quality import quality_score, train_quality
@@ -121,3 +122,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Per document its group of texts that share 80 % of their four-word shingles."""
     return near_groups(_read(spark, folder, "documents"), words=4)
+
+
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest vectors by cosine for every fiftieth vector, searched among all."""
+    return nearest_neighbours(_read(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
