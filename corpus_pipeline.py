@@ -8,6 +8,8 @@ costs at most one stage. All stages but the last return the columns of
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,20 +31,25 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
         F.col("_toxicity.score") < DECIDED).select(*docs.columns)
 
 
-def _kept(docs: DataFrame, groups: DataFrame) -> DataFrame:
-    """``docs`` without those that ``groups`` (doc_id, kept) drops; a NULL id is never dropped."""
-    dropped = groups.filter("NOT kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+def _first_of(docs: DataFrame, grouped: Callable[..., DataFrame]) -> DataFrame:
+    """The first row of each group that ``grouped`` finds.
+
+    Rows are told apart by their place in the stored table, not by ``doc_id``, which
+    may be NULL or repeated.
+    """
+    placed = docs.withColumn("_place", F.monotonically_increasing_id())
+    dropped = grouped(placed, key="_place").filter("NOT kept").select("_place")
+    return placed.join(dropped, "_place", "left_anti").select(*docs.columns)
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group with the same text, the one with the smallest id."""
-    return _kept(docs, exact_groups(docs))
+    """One document of each group with the same text."""
+    return _first_of(docs, exact_groups)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group that shares 80 % of its five-word shingles, likewise."""
-    return _kept(docs, near_groups(docs))
+    """One document of each group whose texts share 80 % of their five-word shingles."""
+    return _first_of(docs, near_groups)
 
 
 def mask_private(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -132,18 +132,22 @@ def find_personal_data(docs: DataFrame, text: str = "text", to: str = "spans") -
         F.array().cast(f"array<{_SPAN}>"))).drop("_found")
 
 
+def _masked(text: Column, rule: Rule) -> Column:
+    """``text`` put together again from its gaps and matches, with a mask for each valid one."""
+    gaps, found = F.split(text, rule.pattern, -1), F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(0))
+    shown = lambda value: F.when(rule.valid(value), f"[{rule.kind.upper()}]").otherwise(value)
+    joined = F.array_join(F.zip_with(gaps, found, lambda gap, value: F.concat(
+        gap, F.when(value.isNull(), "").otherwise(shown(value)))), "")
+    return F.when(text.rlike(rule.trigger), joined).otherwise(text)
+
+
 def mask_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with each confirmed span of the text replaced by its kind, as in ``[EMAIL]``.
 
     The rules for single numbers go first, so that two numbers in a row are both
-    replaced. Rules that need context to be sure replace only with it. NULL stays NULL.
+    replaced. Rules that need context to be sure are left out. NULL stays NULL.
     """
-    value = F.col(text)
     for rule in sorted(RULES, key=lambda rule: (rule.kind != "email", rule.base)):
-        if rule.score < ACCEPTED:
-            continue
-        docs = docs.withColumn(text, F.when(value.rlike(rule.trigger), F.array_join(F.zip_with(
-            F.split(value, rule.pattern, -1), F.regexp_extract_all(value, F.lit(rule.pattern), F.lit(0)),
-            lambda gap, found, rule=rule: F.concat(gap, F.when(found.isNull(), "").when(
-                rule.valid(found), f"[{rule.kind.upper()}]").otherwise(found))), "")).otherwise(value))
+        if rule.score >= ACCEPTED:
+            docs = docs.withColumn(text, _masked(F.col(text), rule))
     return docs
