@@ -14,8 +14,8 @@ from __future__ import annotations
 
 import base64
 from array import array
-from functools import lru_cache
 from itertools import chain, pairwise
+from uuid import uuid4
 
 import ahocorasick
 import numpy as np
@@ -24,7 +24,7 @@ import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm.pieces import Memo, pieces
+from starloom.llm.pieces import Memo, kept_in_worker, pieces
 
 #: How rank files of this kind split a text before any merge.
 SPLIT_PATTERN = (
@@ -126,9 +126,8 @@ class BytePairs:
         return out
 
 
-@lru_cache(maxsize=2)
-def _worker_memo(content: bytes, pattern: str) -> Memo:
-    """Ids by piece; one memo per Python worker, kept from task to task."""
+def _memo(content: bytes, pattern: str) -> Memo:
+    """Ids by piece."""
     codec, split = BytePairs(read_ranks(content)), regex.compile(pattern).findall
 
     def encode(piece: str) -> list[int]:
@@ -140,8 +139,7 @@ def _worker_memo(content: bytes, pattern: str) -> Memo:
     return Memo(encode)
 
 
-@lru_cache(maxsize=2)
-def _worker_tokens(content: bytes) -> dict[int, bytes]:
+def _tokens(content: bytes) -> dict[int, bytes]:
     return {rank: token for token, rank in read_ranks(content).items()}
 
 
@@ -156,14 +154,14 @@ class BytePairCodec:
     def __init__(self, spark: SparkSession, ranks_path: str, pattern: str = SPLIT_PATTERN):
         with open(ranks_path, "rb") as file:
             self.content = spark.sparkContext.broadcast(file.read())
-        self.pattern = pattern
+        self.pattern, self.name = pattern, uuid4().hex
 
     def encode(self, text: str | Column) -> Column:
         """The ids of each text, as array<int>."""
-        content, pattern = self.content, self.pattern
+        content, pattern, name = self.content, self.pattern, self.name
 
         def ids(texts: pa.Array) -> pa.Array:
-            memo = _worker_memo(content.value, pattern)
+            memo = kept_in_worker((name, "encode"), lambda: _memo(content.value, pattern))
             flat, ends = array("i"), array("i", [0])
             for text in texts:
                 flat.extend(chain.from_iterable(map(memo.__getitem__, pieces(text.as_py() or ""))))
@@ -176,10 +174,10 @@ class BytePairCodec:
 
     def decode(self, ids: str | Column) -> Column:
         """The bytes that each array of ids stands for."""
-        content = self.content
+        content, name = self.content, self.name
 
         def decoded(batch: pa.Array) -> pa.Array:
-            token = _worker_tokens(content.value).__getitem__
+            token = kept_in_worker((name, "decode"), lambda: _tokens(content.value)).__getitem__
             values, ends = batch.values.to_numpy(), batch.offsets.to_numpy()
             return pa.array([b"".join(map(token, values[a:b].tolist()))
                              for a, b in pairwise(ends)], pa.binary())

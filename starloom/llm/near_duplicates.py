@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.components import Forest, components
-from starloom.llm.pieces import Memo
+from starloom.llm.pieces import Memo, kept_in_worker
 from starloom.sinks.files import new_run_folder
 
 WORDS, PERCENT = 5, 80
@@ -37,7 +37,6 @@ ALIKE = 0.6
 PART, SHARED = 150, 16
 
 _MIX = np.random.default_rng(7).integers(1, 2**63, (3, TREES * DEPTH), np.uint64) * np.uint64(2) + np.uint64(1)
-_words: Memo | None = None
 
 
 def shingles(text: str | None, words: int = WORDS) -> np.ndarray:
@@ -46,13 +45,11 @@ def shingles(text: str | None, words: int = WORDS) -> np.ndarray:
     Words are divided by ASCII white space. A text with fewer words is one
     shingle, one without words has none.
     """
-    global _words
-    if _words is None:
-        _words = Memo(lambda word: xxhash.xxh3_64_digest(word))
+    digest = kept_in_worker("words", lambda: Memo(lambda word: xxhash.xxh3_64_digest(word))).__getitem__
     parts = (text or "").encode("utf-8", "replace").lower().split()
     if not parts:
         return np.empty(0, np.uint64)
-    one = np.frombuffer(b"".join(map(_words.__getitem__, parts)), np.uint64)
+    one = np.frombuffer(b"".join(map(digest, parts)), np.uint64)
     runs = max(len(one) - words + 1, 1)
     mixed = np.full(runs, min(len(one), words), np.uint64)
     for n in range(min(words, len(one))):

@@ -12,7 +12,7 @@ from __future__ import annotations
 import json
 from collections import Counter
 from collections.abc import Callable, Iterator
-from functools import lru_cache
+from uuid import uuid4
 from zlib import crc32
 
 import numpy as np
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from starloom.llm.byte_pairs import SPLIT_PATTERN
-from starloom.llm.pieces import Memo, pieces
+from starloom.llm.pieces import Memo, kept_in_worker, pieces
 from starloom.sinks.files import new_run_folder
 
 CAPACITY = 1024
@@ -144,9 +144,8 @@ def _places(fillings: list[tuple[list[int], int]]) -> list[tuple[int, int, int,
 
 # --- tokenizing and cutting -----------------------------------------------------------------
 
-@lru_cache(maxsize=2)
-def _worker_memo(content: bytes) -> Memo:
-    """Little-endian 32-bit ids by piece of text; one memo per Python worker.
+def _memo(content: bytes) -> Memo:
+    """Little-endian 32-bit ids by piece of text.
 
     The vocabulary of a byte-level tokenizer file is its table of ranks, which
     a faster library reads as well. Texts with special strings, which only the
@@ -185,10 +184,10 @@ def cut_documents(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY
     """
     with open(tokenizer_path, "rb") as file:
         content = docs.sparkSession.sparkContext.broadcast(file.read())
-    last = np.array([end], "<u4").tobytes()
+    last, name = np.array([end], "<u4").tobytes(), uuid4().hex
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memo = _worker_memo(content.value)
+        memo = kept_in_worker(name, lambda: _memo(content.value))
         for batch in batches:
             rows, cuts = [], []
             for row, value in enumerate(batch.column(1)):

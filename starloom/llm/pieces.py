@@ -16,7 +16,7 @@ _PIECE = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|\s+")
 
 pieces = _PIECE.findall
 
-MEMO_ENTRIES = 400_000
+MEMO_ENTRIES = 200_000
 MEMO_PIECE_CHARS = 64
 
 
@@ -39,3 +39,19 @@ class Memo(dict):
                 self.update(self.known)
             self[piece] = value
         return value
+
+
+_held: tuple[object, object] | None = None
+
+
+def kept_in_worker(name: object, make: Callable):
+    """What ``make`` returned for ``name``, kept by this Python worker from task to task.
+
+    A worker serves many operators in its life but one at a time, so it keeps
+    only the latest.
+    """
+    global _held
+    if _held is None or _held[0] != name:
+        _held = None
+        _held = name, make()
+    return _held[1]

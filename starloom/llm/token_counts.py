@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from functools import lru_cache
 from uuid import uuid4
 
 import pyarrow as pa
@@ -19,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from starloom.llm.pieces import MEMO_PIECE_CHARS, Memo, pieces
+from starloom.llm.pieces import MEMO_PIECE_CHARS, Memo, kept_in_worker, pieces
 
 #: Entries of the broadcast table (a few hundred kB).
 FREQUENT_PIECES = 20_000
@@ -52,7 +51,6 @@ def frequent_pieces(docs: DataFrame, text: str = "text", top: int = FREQUENT_PIE
     return [row.piece for row in best.limit(top).collect()]
 
 
-@lru_cache(maxsize=2)
 def _tokenizer(content: bytes) -> Tokenizer:
     tokenizer = Tokenizer.from_buffer(content)
     tokenizer.no_truncation()
@@ -64,16 +62,9 @@ def _length(tokenizer: Tokenizer, piece: str) -> int:
     return len(tokenizer.encode(piece, add_special_tokens=False))
 
 
-_MEMOS: dict[str, Memo] = {}
-
-
-def _worker_memo(name: str, content: bytes, known: dict[str, int]) -> Memo:
-    """The worker's memo for one table, kept from task to task."""
-    if name not in _MEMOS:
-        tokenizer = _tokenizer(content)
-        _MEMOS.clear()
-        _MEMOS[name] = Memo(lambda piece: _length(tokenizer, piece), known)
-    return _MEMOS[name]
+def _memo(content: bytes, known: dict[str, int]) -> Memo:
+    tokenizer = _tokenizer(content)
+    return Memo(lambda piece: _length(tokenizer, piece), known)
 
 
 def token_counter(spark: SparkSession, tokenizer_path: str, frequent: list[str]):
@@ -87,11 +78,12 @@ def token_counter(spark: SparkSession, tokenizer_path: str, frequent: list[str])
     with open(tokenizer_path, "rb") as file:
         content = file.read()
     tokenizer = _tokenizer(content)
+    name = uuid4().hex
     table = spark.sparkContext.broadcast(
-        (uuid4().hex, content, {piece: _length(tokenizer, piece) for piece in frequent}))
+        (content, {piece: _length(tokenizer, piece) for piece in frequent}))
 
     def count(texts: pa.Array) -> pa.Array:
-        length = _worker_memo(*table.value).__getitem__
+        length = kept_in_worker(name, lambda: _memo(*table.value)).__getitem__
         return pa.array([sum(map(length, pieces(text.as_py() or ""))) for text in texts], pa.int64())
 
     def column(text: str | Column) -> Column:

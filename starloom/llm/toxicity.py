@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -20,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.pieces import Memo
+from starloom.llm.pieces import Memo, kept_in_worker
 
 #: Texts that the model is fitted on, drawn by a hash of their key, and their longest length.
 TOXIC_TEXTS, CLEAN_TEXTS, FIT_CHARS = 1_200, 3_000, 6_000
@@ -31,6 +30,8 @@ CHAIN = 32
 STEPS, RATE, DECAY = 60, 0.3, 1e-3
 #: Words less likely than this to be toxic don't add to a text's score; likely ones are spans.
 FAINT, SPAN = 0.05, 0.5
+#: Texts whose chains are laid out together, which bounds memory.
+TEXTS_AT_ONCE = 256
 _WORD = re.compile(r"\S+")
 _SCHEMA = "struct<score:double,spans:array<struct<start:int,end:int,score:double>>>"
 
@@ -174,20 +175,9 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text
     return fit_model([(row[0].split(), int(row[1] == 1)) for row in sorted(rows) if row[0].strip()])
 
 
-_MEMOS: dict[int, Memo] = {}
-
-
-def _worker_memo(model: ToxicityModel) -> Callable[[str], float]:
-    """Log weights by word for this model; one memo per Python worker."""
-    if id(model) not in _MEMOS:
-        _MEMOS.clear()
-        _MEMOS[id(model)] = Memo(model.word_weight)
-    return _MEMOS[id(model)].__getitem__
-
-
 def score_texts(texts: list[str], model: ToxicityModel) -> list[dict]:
     """Each text's score and its toxic words with their places in characters."""
-    weight = _worker_memo(model)
+    weight = kept_in_worker(id(model), lambda: Memo(model.word_weight)).__getitem__
     weights, sizes = [], []
     for text in texts:
         found = np.fromiter(map(weight, text.split()), np.float64)
@@ -228,9 +218,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel | None, text: str = "te
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(texts: pa.Array) -> pa.Array:
-        values = [text or "" for text in texts.to_pylist()]
-        model = sent.value
-        found = score_texts(values, model) if model else [{"score": 0.0, "spans": []} for _ in values]
+        model, found = sent.value, []
+        for start in range(0, len(texts), TEXTS_AT_ONCE):
+            values = [text or "" for text in texts[start:start + TEXTS_AT_ONCE].to_pylist()]
+            found += score_texts(values, model) if model else [{"score": 0.0, "spans": []} for _ in values]
         kind = pa.struct([("score", pa.float64()), ("spans", pa.list_(pa.struct(
             [("start", pa.int32()), ("end", pa.int32()), ("score", pa.float64())])))])
         return pa.array(found, kind)
