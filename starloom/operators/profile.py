@@ -62,7 +62,10 @@ def profile(df: DataFrame, approx: bool = False) -> DataFrame:
         if approx:
             sketched = c if isinstance(f.dataType, (T.IntegerType, T.LongType, T.StringType)) \
                 else _as_text(c, f.dataType)
-            aggs.append(F.hll_sketch_estimate(F.hll_sketch_agg(sketched, SKETCH_LG_K)).alias(f"d{i}"))
+            estimate = F.hll_sketch_estimate(F.hll_sketch_agg(sketched, SKETCH_LG_K))
+            if isinstance(f.dataType, T.StringType):  # sketches leave out the empty string
+                estimate += F.coalesce(F.max((c == "").cast("int")), F.lit(0))
+            aggs.append(estimate.alias(f"d{i}"))
         else:
             aggs.append(F.lit(None).cast("bigint").alias(f"d{i}"))
     wide = df.agg(*aggs)

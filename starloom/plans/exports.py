@@ -39,15 +39,11 @@ MART_KEYS: dict[str, list[str]] = {
     "mart_most_reviewed": ["product_id"],
 }
 
-NULL_KEY_TEXT = "~"
-
-
 def _key_text(keys: list[str]) -> Column:
-    """The row key as text: key values joined by ``:``; NULL parts written as ``~``."""
+    """The row key as text: a JSON array of the key values, so that no two keys read alike."""
     if not keys:
         return F.lit("all")
-    return F.concat_ws(":", *[F.coalesce(F.col(k).cast("string"), F.lit(NULL_KEY_TEXT))
-                              for k in keys])
+    return F.to_json(F.array(*[F.col(k).cast("string") for k in keys]))
 
 
 def _all_marts(star: Star, shape) -> DataFrame:

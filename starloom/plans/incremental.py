@@ -17,7 +17,7 @@ from starloom.operators.checks import orphan_summary
 from starloom.operators.keys import with_surrogate_key
 from starloom.plans import star as S
 from starloom.plans.jobs import (
-    FACT_PARTITIONS, StoredStar, assert_unique, fact_for_storage, last_row_id, small_lookups,
+    AUDIT_COLUMN, FACT_PARTITIONS, StoredStar, assert_unique, fact_for_storage, last_row_id,
     table_folder, with_audit, with_comments, write_ledger,
 )
 from starloom.schemas import DATE_COLUMNS, FACT_COLUMNS, MEMBER_DIMS, DimSpec
@@ -47,6 +47,13 @@ def newer(incoming_date: Column, current_date: Column) -> Column:
     return (incoming_date.isNotNull() & (current_date.isNull() | (incoming_date >= current_date)))
 
 
+def with_first_audit(members: DataFrame, existing: DataFrame, sk: str) -> DataFrame:
+    """``members`` with the load time that each already has, and the present one for new ones."""
+    known = existing.select(sk, F.col(AUDIT_COLUMN).alias("_known"))
+    return members.join(known, sk, "left").withColumn(
+        AUDIT_COLUMN, F.coalesce("_known", F.current_timestamp())).drop("_known")
+
+
 def merged_dimension(existing: DataFrame, batch_raw: DataFrame, spec: DimSpec) -> DataFrame:
     """The dimension after the batch: refreshed attributes, same keys, new members appended."""
     incoming = S.members(batch_raw, spec)
@@ -112,9 +119,9 @@ def apply_batch(spark: SparkSession, root: str, batch_raw: DataFrame, batch_id:
     for spec in MEMBER_DIMS:
         existing = stored.read(spec.table)
         before = existing.count()
-        dim = merged_dimension(existing, batch_raw, spec).checkpoint()
+        dim = with_first_audit(merged_dimension(existing, batch_raw, spec), existing, spec.sk).checkpoint()
         assert_unique(dim, spec.table, [spec.key, spec.sk])
-        after = write_counted(with_comments(with_audit(dim), spec.table),
+        after = write_counted(with_comments(dim, spec.table),
                               table_folder(root, spec.table))
         merged[spec.table] = stored.read(spec.table)
         counts.append((spec.table, after, after - before))
@@ -123,8 +130,9 @@ def apply_batch(spark: SparkSession, root: str, batch_raw: DataFrame, batch_id:
     before = dates.count()
     fresh = S.sale_dates(batch_raw).join(dates.select("sale_date"), "sale_date", "left_anti")
     added = S.date_dimension(fresh, offset=max_of(dates, "date_sk"))
-    all_dates = dates.select(*DATE_COLUMNS).unionByName(added).checkpoint()
-    after = write_counted(with_audit(all_dates), table_folder(root, "dim_date"))
+    all_dates = with_first_audit(
+        dates.select(*DATE_COLUMNS).unionByName(added), dates, "date_sk").checkpoint()
+    after = write_counted(all_dates, table_folder(root, "dim_date"))
     merged["dim_date"] = stored.read("dim_date")
     counts.append(("dim_date", after, after - before))
 
@@ -134,9 +142,8 @@ def apply_batch(spark: SparkSession, root: str, batch_raw: DataFrame, batch_id:
     keys = {spec.table: merged[spec.table].select(spec.key, spec.sk) for spec in MEMBER_DIMS}
     keys["dim_date"] = merged["dim_date"].select("sale_date", "date_sk")
     offset = last_row_id(spark, root, batch_id)
-    sizes = {table: after for table, after, _ in counts}
     batch_fact = fact_for_storage(S.fact_from_sales(
-        S.sales_rows(batch_raw), keys, keys["dim_date"], small_tables=small_lookups(sizes),
+        S.sales_rows(batch_raw), keys, keys["dim_date"],
         sk_offset=offset))
     batch_fact = with_audit(batch_fact).withColumn(BATCH_COLUMN, F.lit(batch_id))
     touched = batch_fact.select(*FACT_PARTITIONS).distinct()

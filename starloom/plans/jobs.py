@@ -13,24 +13,15 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starloom.plans import marts as M
 from starloom.plans import star as S
-from starloom.schemas import DATE_COLUMNS, FACT_COLUMNS, MEMBER_DIMS, STAR_COMMENTS
+from starloom.schemas import DATE_COLUMNS, FACT_COLUMNS, MEMBER_DIMS, RAW_COLUMNS, STAR_COMMENTS
 from starloom.sinks.files import counts_frame, write_counted
 
 FACT_PARTITIONS = ["year", "month"]
 
-# Lookups of at most this many members are broadcast to the fact's tasks; the
-# row counts come from the dimension writes. A (key, surrogate key) pair is a
-# few dozen bytes, so the cap keeps a broadcast table in the low hundreds of MB.
-BROADCAST_MEMBER_LIMIT = 2_000_000
-
-
-def small_lookups(member_counts: dict[str, int],
-                  limit: int = BROADCAST_MEMBER_LIMIT) -> frozenset[str]:
-    """Names of the dimensions whose written row count allows a broadcast lookup."""
-    return frozenset(t for t, n in member_counts.items() if n <= limit)
 AUDIT_COLUMN = "created_at"
 
 
@@ -77,6 +68,11 @@ def assert_unique(df: DataFrame, table: str, columns: list[str]) -> None:
                                   f"({r['_rows']} rows, {r[f'_n{i}']} set, {r[f'_d{i}']} distinct)")
 
 
+def _rejects_schema(spark: SparkSession) -> StructType:
+    raw = spark.createDataFrame([], ", ".join(f"{name} {kind}" for name, kind in RAW_COLUMNS))
+    return with_audit(S.fact_rejects(raw)).withColumn("batch_id", F.lit("")).schema
+
+
 @dataclass
 class StoredStar:
     """Where a star lives and how to read its tables back."""
@@ -85,7 +81,10 @@ class StoredStar:
     root: str
 
     def read(self, table: str) -> DataFrame:
-        return self.spark.read.parquet(table_folder(self.root, table))
+        reader = self.spark.read
+        if table == "fact_rejects":  # without rejects its folder holds no file to take a schema from
+            reader = reader.schema(_rejects_schema(self.spark))
+        return reader.parquet(table_folder(self.root, table))
 
     def star(self) -> S.Star:
         dims = {spec.table: self.read(spec.table) for spec in MEMBER_DIMS}
@@ -124,7 +123,7 @@ def build_star_schema(spark: SparkSession, raw: DataFrame, root: str,
     stored = StoredStar(spark, root)
     dims = {spec.table: stored.read(spec.table).select(spec.key, spec.sk) for spec in MEMBER_DIMS}
     dims["dim_date"] = stored.read("dim_date").select("sale_date", "date_sk")
-    fact = S.fact_sales(raw, dims, small_lookups(dict(counts)))
+    fact = S.fact_sales(raw, dims)
     written = write_counted(
         with_audit(fact_for_storage(fact)).withColumn("batch_id", F.lit(batch_id)),
         table_folder(root, "fact_sales"), partition_by=FACT_PARTITIONS)

@@ -328,9 +328,11 @@ def mart_rating_volume_corr(star: Star) -> DataFrame:
     product = star.dims["dim_product"].select("product_sk", "rating")
     pairs = qty.join(product, "product_sk").where(
         F.col("qty").isNotNull() & F.col("rating").isNotNull())
-    c = F.corr(F.col("rating").cast("double"), F.col("qty").cast("double"))
+    rating, units = F.col("rating").cast("double"), F.col("qty").cast("double")
+    # corr() divides by zero when all products have one rating or one quantity; this gives NULL.
+    c = F.try_divide(F.covar_pop(rating, units), F.stddev_pop(rating) * F.stddev_pop(units))
     return pairs.agg(
-        F.round(F.when(~F.isnan(c), c), 6).alias("corr_rating_qty"),
+        F.round(c, 6).alias("corr_rating_qty"),
         F.count(F.lit(1)).alias("products"),
     )
 
