@@ -2,10 +2,9 @@
 
 Type-1 rules: a member's attributes follow its latest sale over everything
 loaded so far; existing members keep their surrogate keys and new members
-are numbered after the current maximum. Fact rows carry the id of the batch
-that brought them, so applying a batch again replaces that batch's rows
-instead of adding them twice, and only the year-month partitions the batch
-touches are rewritten.
+are numbered after the current maximum. The batch's sales are added to the
+year-month partitions they belong to; files already there are neither read nor
+rewritten. The star remembers its batches, so applying one again changes nothing.
 """
 
 from __future__ import annotations
@@ -17,13 +16,10 @@ from starloom.operators.checks import orphan_summary
 from starloom.operators.keys import with_surrogate_key
 from starloom.plans import star as S
 from starloom.plans.jobs import (
-    AUDIT_COLUMN, FACT_PARTITIONS, StoredStar, assert_unique, fact_for_storage, last_row_id,
-    table_folder, with_audit, with_comments, write_ledger,
+    AUDIT_COLUMN, BATCH, FACT_PARTITIONS, StoredStar, publish_dimension, write_sales,
 )
-from starloom.schemas import DATE_COLUMNS, FACT_COLUMNS, MEMBER_DIMS, DimSpec
-from starloom.sinks.files import counts_frame, write_counted
-
-BATCH_COLUMN = "batch_id"
+from starloom.schemas import DATE_COLUMNS, MEMBER_DIMS, STAR_TABLES, DimSpec
+from starloom.sinks.loads import load_folder, new_load
 
 
 def max_of(df: DataFrame, col: str) -> Column:
@@ -41,8 +37,7 @@ def new_members(existing: DataFrame, batch_raw: DataFrame, spec: DimSpec) -> Dat
 def newer(incoming_date: Column, current_date: Column) -> Column:
     """True when the incoming latest row replaces the current one under type-1 rules.
 
-    A dated row beats an undated one; on equal dates the incoming row wins,
-    which keeps a second application of the same batch a no-op.
+    A dated row beats an undated one; on equal dates the incoming row wins.
     """
     return (incoming_date.isNotNull() & (current_date.isNull() | (incoming_date >= current_date)))
 
@@ -107,84 +102,57 @@ def fk_orphans(dims: dict[str, DataFrame], batch_raw: DataFrame) -> DataFrame:
 def apply_batch(spark: SparkSession, root: str, batch_raw: DataFrame, batch_id: str) -> DataFrame:
     """Apply ``batch_raw`` to the star stored under ``root``; rows after and rows added per table.
 
-    Dimensions are merged and rewritten whole (after a checkpoint, so the
-    write does not read the folder it replaces). The batch's sales get
-    surrogate keys from the merged dimensions and row ids after the largest
-    id of the other batches, and only their year-month partitions are
-    rewritten, with the rows of other batches in those months kept.
+    The merged dimensions and the batch's sales go to new folders and become
+    part of the star together. A ``batch_id`` that the star already holds is left
+    alone, whatever its rows: nothing is written and no row counts as new.
     """
     stored = StoredStar(spark, root)
-    counts = []
-    merged: dict[str, DataFrame] = {}
+    counts_type = "table_name string, rows_after bigint, new_rows bigint"
+    if stored.holds(batch_id):
+        return spark.createDataFrame(
+            [(table, stored.read(table).count(), 0) for table in STAR_TABLES], counts_type)
+
+    load, counts = new_load(), []
     for spec in MEMBER_DIMS:
         existing = stored.read(spec.table)
-        before = existing.count()
-        dim = with_first_audit(merged_dimension(existing, batch_raw, spec), existing, spec.sk).checkpoint()
-        assert_unique(dim, spec.table, [spec.key, spec.sk])
-        after = write_counted(with_comments(dim, spec.table),
-                              table_folder(root, spec.table))
-        merged[spec.table] = stored.read(spec.table)
-        counts.append((spec.table, after, after - before))
+        after = publish_dimension(
+            with_first_audit(merged_dimension(existing, batch_raw, spec), existing, spec.sk),
+            load_folder(root, spec.table, load), spec.table, spec.key, spec.sk)
+        counts.append((spec.table, after, after - existing.count()))
 
     dates = stored.read("dim_date")
-    before = dates.count()
     fresh = S.sale_dates(batch_raw).join(dates.select("sale_date"), "sale_date", "left_anti")
     added = S.date_dimension(fresh, offset=max_of(dates, "date_sk"))
-    all_dates = with_first_audit(
-        dates.select(*DATE_COLUMNS).unionByName(added), dates, "date_sk").checkpoint()
-    after = write_counted(all_dates, table_folder(root, "dim_date"))
-    merged["dim_date"] = stored.read("dim_date")
-    counts.append(("dim_date", after, after - before))
-
-    fact_path = table_folder(root, "fact_sales")
-    fact = spark.read.parquet(fact_path)
-    others = fact.where(F.col(BATCH_COLUMN) != batch_id)
-    keys = {spec.table: merged[spec.table].select(spec.key, spec.sk) for spec in MEMBER_DIMS}
-    keys["dim_date"] = merged["dim_date"].select("sale_date", "date_sk")
-    offset = last_row_id(spark, root, batch_id)
-    batch_fact = fact_for_storage(S.fact_from_sales(
-        S.sales_rows(batch_raw), keys, keys["dim_date"],
-        sk_offset=offset))
-    batch_fact = with_audit(batch_fact).withColumn(BATCH_COLUMN, F.lit(batch_id))
-    touched = batch_fact.select(*FACT_PARTITIONS).distinct()
-    kept = others.join(touched, FACT_PARTITIONS, "left_semi")
-    columns = FACT_COLUMNS + ["created_at", BATCH_COLUMN] + FACT_PARTITIONS
-    months = kept.select(*columns).unionByName(batch_fact.select(*columns)).checkpoint()
-    fact_before = fact.count()
-    write_counted(months, fact_path, mode="overwrite", partition_by=FACT_PARTITIONS, dynamic=True)
-    fact_after = spark.read.parquet(fact_path).count()
-    counts.append(("fact_sales", fact_after, fact_after - fact_before))
-    write_ledger(spark, root, batch_id, offset, S.sales_rows(batch_raw).count())
-    write_counted(with_audit(S.fact_rejects(batch_raw)).withColumn(BATCH_COLUMN, F.lit(batch_id)),
-                  table_folder(root, "fact_rejects"), mode="overwrite",
-                  partition_by=[BATCH_COLUMN], dynamic=True)
-    return spark.createDataFrame(counts, "table_name string, rows_after bigint, new_rows bigint")
+    after = publish_dimension(
+        with_first_audit(dates.select(*DATE_COLUMNS).unionByName(added), dates, "date_sk"),
+        load_folder(root, "dim_date", load), "dim_date", "sale_date", "date_sk")
+    counts.append(("dim_date", after, after - dates.count()))
+
+    sales, _ = write_sales(batch_raw, root, load, batch_id, after_sk=stored.last_sale_sk)
+    counts.append(("fact_sales", sum(row.rows for row in stored.batches) + sales, sales))
+    stored.finish(BATCH, batch_id, load, stored.last_sale_sk, sales)
+    return spark.createDataFrame(counts, counts_type)
 
 
 def late_partitions(spark: SparkSession, root: str, batch_raw: DataFrame, batch_id: str) -> DataFrame:
     """Apply the batch's sales to the stored fact, reporting each touched month before and after."""
-    fact_path = table_folder(root, "fact_sales")
-    month_counts = spark.read.parquet(fact_path).groupBy(*FACT_PARTITIONS).agg(
-        F.count(F.lit(1)).alias("rows_before")).checkpoint()
+    before = partition_counts(spark, root).withColumnRenamed("rows", "rows_before")
     apply_batch(spark, root, batch_raw, batch_id)
-    after = spark.read.parquet(fact_path).groupBy(*FACT_PARTITIONS).agg(
-        F.count(F.lit(1)).alias("rows_after"))
+    after = partition_counts(spark, root).withColumnRenamed("rows", "rows_after")
     touched = S.sales_rows(batch_raw).select(
         F.year("sale_date").alias("year"), F.month("sale_date").alias("month")).distinct()
     return (
-        touched.join(month_counts, FACT_PARTITIONS, "left").join(after, FACT_PARTITIONS)
-        .select(F.col("year").cast("int"), F.col("month").cast("int"),
-                F.coalesce("rows_before", F.lit(0)).cast("bigint").alias("rows_before"),
-                F.col("rows_after").cast("bigint"))
+        touched.join(before, FACT_PARTITIONS, "left").join(after, FACT_PARTITIONS)
+        .select("year", "month", F.coalesce("rows_before", F.lit(0)).cast("bigint").alias("rows_before"),
+                "rows_after")
     )
 
 
 def partition_counts(spark: SparkSession, root: str) -> DataFrame:
     """Rows per stored (year, month) partition of the fact."""
-    return spark.read.parquet(table_folder(root, "fact_sales")).groupBy(*FACT_PARTITIONS).agg(
-        F.count(F.lit(1)).alias("rows")).select(
-        F.col("year").cast("int"), F.col("month").cast("int"), F.col("rows").cast("bigint"))
+    return StoredStar(spark, root).read("fact_sales").groupBy(*FACT_PARTITIONS).agg(
+        F.count(F.lit(1)).alias("rows"))
 
 
-__all__ = ["apply_batch", "counts_frame", "fk_orphans", "late_partitions", "members_to_refresh",
+__all__ = ["apply_batch", "fk_orphans", "late_partitions", "members_to_refresh",
            "merged_dimension", "new_members", "partition_counts"]

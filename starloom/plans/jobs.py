@@ -1,32 +1,39 @@
 """Batch jobs: raw rows to a stored star, and a stored star to stored marts.
 
 These are the only functions that run actions. Every table is written as
-Parquet under one root folder (``<root>/<table>``); the fact is partitioned
-by year and month of its sale date so one month can be replaced alone.
-Reruns overwrite, so they never duplicate rows.
+Parquet under one root folder, in a new sub-folder per load; the fact is
+partitioned by year and month of its sale date. A load counts only once all
+its tables are written and checked (see :mod:`starloom.sinks.loads`), so a
+stopped job leaves the former star as it was, and reruns never duplicate rows.
 """
 
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from starloom.plans import marts as M
 from starloom.plans import star as S
 from starloom.schemas import DATE_COLUMNS, FACT_COLUMNS, MEMBER_DIMS, RAW_COLUMNS, STAR_COMMENTS
 from starloom.sinks.files import counts_frame, write_counted
+from starloom.sinks.loads import append_to_log, load_folder, new_load, read_loads, read_log
 
 FACT_PARTITIONS = ["year", "month"]
 
 AUDIT_COLUMN = "created_at"
 
+FACT_SCHEMA = (
+    "sale_sk bigint, date_sk bigint, customer_sk bigint, seller_sk bigint, product_sk bigint, "
+    "store_sk bigint, supplier_sk bigint, sale_quantity int, sale_total_price decimal(12,2), "
+    "transaction_unit_price decimal(10,2), created_at timestamp, batch_id string, year int, month int"
+)
 
-def table_folder(root: str, table: str) -> str:
-    return os.path.join(root, table)
+# One row per finished load: what it was, its batch, and the fact row ids it used.
+LOG = "loads"
+LOG_SCHEMA = "number bigint, kind string, batch_id string, load string, after_sk bigint, rows bigint"
+BUILD, BATCH, MARTS = "build", "batch", "marts"
 
 
 def with_audit(df: DataFrame) -> DataFrame:
@@ -68,36 +75,86 @@ def assert_unique(df: DataFrame, table: str, columns: list[str]) -> None:
                                   f"({r['_rows']} rows, {r[f'_n{i}']} set, {r[f'_d{i}']} distinct)")
 
 
-def _rejects_schema(spark: SparkSession) -> StructType:
-    raw = spark.createDataFrame([], ", ".join(f"{name} {kind}" for name, kind in RAW_COLUMNS))
-    return with_audit(S.fact_rejects(raw)).withColumn("batch_id", F.lit("")).schema
+class StoredStar:
+    """A star under ``root`` as its last finished load left it.
+
+    Later loads do not change what an instance reads. ``batches`` holds the log
+    rows since the star was last built: the fact and the rejects consist of the
+    rows of all these loads, the dimensions are those of the last one.
+    """
 
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self.spark, self.root = spark, root
+        self._log = read_log(spark, os.path.join(root, LOG), LOG_SCHEMA).orderBy("number").collect()
+        self.batches = [row for row in self._log if row.kind != MARTS]
+        builds = [i for i, row in enumerate(self.batches) if row.kind == BUILD]
+        self.batches = self.batches[builds[-1]:] if builds else []
 
-@dataclass
-class StoredStar:
-    """Where a star lives and how to read its tables back."""
+    @property
+    def last_sale_sk(self) -> int:
+        """Greatest fact row id in use."""
+        return max((row.after_sk + row.rows for row in self.batches), default=0)
 
-    spark: SparkSession
-    root: str
+    def holds(self, batch_id: str) -> bool:
+        """Whether the batch is part of the star."""
+        return any(row.batch_id == batch_id for row in self.batches)
+
+    def folder(self, table: str) -> str:
+        """Folder of a dimension's present rows."""
+        return load_folder(self.root, table, self.batches[-1].load)
 
     def read(self, table: str) -> DataFrame:
-        reader = self.spark.read
-        if table == "fact_rejects":  # without rejects its folder holds no file to take a schema from
-            reader = reader.schema(_rejects_schema(self.spark))
-        return reader.parquet(table_folder(self.root, table))
+        loads = [row.load for row in self.batches]
+        if table == "fact_sales":  # without sales its folders hold no file to take a schema from
+            return read_loads(self.spark, self.root, table, loads, FACT_SCHEMA)
+        if table == "fact_rejects":
+            return read_loads(self.spark, self.root, table, loads)
+        return self.spark.read.parquet(self.folder(table))
+
+    def mart(self, name: str) -> DataFrame:
+        """A mart as the last finished :func:`build_marts` wrote it."""
+        load = [row.load for row in self._log if row.kind == MARTS][-1]
+        return self.spark.read.parquet(load_folder(self.root, os.path.join("marts", name), load))
 
     def star(self) -> S.Star:
         dims = {spec.table: self.read(spec.table) for spec in MEMBER_DIMS}
         dims["dim_date"] = self.read("dim_date")
-        fact = self.read("fact_sales")
-        return S.Star(dims=dims, fact=fact, rejects=self.read("fact_rejects"))
+        return S.Star(dims=dims, fact=self.read("fact_sales"), rejects=self.read("fact_rejects"))
+
+    def finish(self, kind: str, batch_id: str, load: str, after_sk: int = 0, rows: int = 0) -> None:
+        """Make a completely written load part of the star."""
+        number = self._log[-1].number + 1 if self._log else 1
+        append_to_log(self.spark.createDataFrame(
+            [(number, kind, batch_id, load, after_sk, rows)], LOG_SCHEMA), os.path.join(self.root, LOG))
 
 
-def publish_dimension(dim: DataFrame, root: str, table: str, key: str, sk: str) -> int:
-    """Check a dimension's keys, then write it with audit stamp and comments."""
+def publish_dimension(dim: DataFrame, path: str, table: str, key: str, sk: str) -> int:
+    """Check the keys of a dimension that has its load times, then write it with comments."""
     dim = dim.checkpoint()
     assert_unique(dim, table, [key, sk])
-    return write_counted(with_comments(with_audit(dim), table), table_folder(root, table))
+    return write_counted(with_comments(dim, table), path)
+
+
+def write_sales(raw: DataFrame, root: str, load: str, batch_id: str, after_sk: int) -> tuple[int, int]:
+    """Write the fact rows and rejects of ``raw``; rows of each.
+
+    Surrogate keys come from the dimensions that ``load`` has written. Row ids
+    follow ``after_sk``. The fact's row count comes from its write and is
+    checked against the number of sales.
+    """
+    def keys(table: str, *columns: str) -> DataFrame:
+        return raw.sparkSession.read.parquet(load_folder(root, table, load)).select(*columns)
+
+    dims = {spec.table: keys(spec.table, spec.key, spec.sk) for spec in MEMBER_DIMS}
+    fact = S.fact_from_sales(S.sales_rows(raw), dims, keys("dim_date", "sale_date", "date_sk"),
+                             sk_offset=after_sk)
+    written = write_counted(
+        with_audit(fact_for_storage(fact)).withColumn("batch_id", F.lit(batch_id)),
+        load_folder(root, "fact_sales", load), partition_by=FACT_PARTITIONS)
+    assert_every_sale_joined(written, S.sales_rows(raw).count())
+    rejects = write_counted(with_audit(S.fact_rejects(raw)).withColumn("batch_id", F.lit(batch_id)),
+                            load_folder(root, "fact_rejects", load))
+    return written, rejects
 
 
 INITIAL_BATCH = "initial"
@@ -109,31 +166,21 @@ def build_star_schema(spark: SparkSession, raw: DataFrame, root: str,
 
     Dimensions are materialised once (checkpoint in the shared folder), their
     keys checked, then written; the fact looks up the surrogate keys in the
-    written dimensions, so the windows that pick members run once. The
-    fact's row count comes from its write and is checked against the number
-    of sales; the range of row ids it used goes to a small load ledger.
+    written dimensions, so the windows that pick members run once. A star
+    already under ``root`` is replaced when all of this is done.
     """
+    load = new_load()
     counts: list[tuple[str, int]] = []
     for spec in MEMBER_DIMS:
-        dim = S.dimension(raw, spec)
-        counts.append((spec.table, publish_dimension(dim, root, spec.table, spec.key, spec.sk)))
+        counts.append((spec.table, publish_dimension(
+            with_audit(S.dimension(raw, spec)), load_folder(root, spec.table, load),
+            spec.table, spec.key, spec.sk)))
     counts.append(("dim_date", publish_dimension(
-        S.dim_date(raw), root, "dim_date", "sale_date", "date_sk")))
-
-    stored = StoredStar(spark, root)
-    dims = {spec.table: stored.read(spec.table).select(spec.key, spec.sk) for spec in MEMBER_DIMS}
-    dims["dim_date"] = stored.read("dim_date").select("sale_date", "date_sk")
-    fact = S.fact_sales(raw, dims)
-    written = write_counted(
-        with_audit(fact_for_storage(fact)).withColumn("batch_id", F.lit(batch_id)),
-        table_folder(root, "fact_sales"), partition_by=FACT_PARTITIONS)
-    assert_every_sale_joined(written, S.sales_rows(raw).count())
-    counts.append(("fact_sales", written))
-    rejects = write_counted(
-        with_audit(S.fact_rejects(raw)).withColumn("batch_id", F.lit(batch_id)),
-        table_folder(root, "fact_rejects"), partition_by=["batch_id"])
-    counts.append(("fact_rejects", rejects))
-    write_ledger(spark, root, batch_id, 0, written)
+        with_audit(S.dim_date(raw)), load_folder(root, "dim_date", load),
+        "dim_date", "sale_date", "date_sk")))
+    written, rejects = write_sales(raw, root, load, batch_id, after_sk=0)
+    counts += [("fact_sales", written), ("fact_rejects", rejects)]
+    StoredStar(spark, root).finish(BUILD, batch_id, load, 0, written)
     return counts_frame(spark, counts)
 
 
@@ -149,39 +196,17 @@ def assert_every_sale_joined(fact_rows: int, sales: int) -> None:
         raise ConstraintError(f"{sales - fact_rows} sales found no member for some key")
 
 
-LEDGER = "_loads"
-
-
-def write_ledger(spark: SparkSession, root: str, batch_id: str, first_sk: int, rows: int) -> None:
-    """Record a batch's range of fact row ids, replacing an earlier record of the same batch."""
-    path = table_folder(root, LEDGER)
-    entry = spark.createDataFrame([(batch_id, first_sk, first_sk + rows, rows)],
-                                  "batch_id string, after_sk bigint, last_sk bigint, rows bigint")
-    try:
-        old = spark.read.parquet(path).where(F.col("batch_id") != batch_id)
-        entry = old.unionByName(entry).checkpoint()
-    except Exception as err:  # the first batch creates the ledger
-        if "PATH_NOT_FOUND" not in str(err):
-            raise
-    entry.coalesce(1).write.mode("overwrite").parquet(path)
-
-
-def last_row_id(spark: SparkSession, root: str, except_batch: str) -> int:
-    """Greatest fact row id handed out by batches other than ``except_batch``."""
-    ledger = spark.read.parquet(table_folder(root, LEDGER))
-    value = ledger.where(F.col("batch_id") != except_batch).agg(F.max("last_sk")).first()[0]
-    return int(value or 0)
-
-
-def build_marts(spark: SparkSession, root: str, names: list[str] | None = None) -> DataFrame:
+def build_marts(spark: SparkSession, root: str) -> DataFrame:
     """Compute the marts over the star stored under ``root`` and write each one.
 
     The fact is read once: one grouping-sets aggregation gives the totals of
     every product, customer, store, supplier and date, which are materialised
     in the shared checkpoint folder (one row per member) and shared by all
-    marts; no mart scans the fact again.
+    marts; no mart scans the fact again. The new marts replace the former ones
+    together, once all are written.
     """
-    star = StoredStar(spark, root).star()
+    stored, load = StoredStar(spark, root), new_load()
+    star = stored.star()
     totals = M.all_member_totals(
         star.fact.select(*M.MEMBER_KEYS, "sale_quantity", "sale_total_price",
                          "transaction_unit_price"),
@@ -189,9 +214,10 @@ def build_marts(spark: SparkSession, root: str, names: list[str] | None = None)
     for key, frame in totals.items():
         star.extra[f"totals:{key}"] = frame
     counts = []
-    for name in names or list(M.MARTS):
-        df = M.MARTS[name](star)
-        counts.append((name, write_counted(df, table_folder(root, os.path.join("marts", name)))))
+    for name, mart in M.MARTS.items():
+        counts.append((name, write_counted(
+            mart(star), load_folder(root, os.path.join("marts", name), load))))
+    stored.finish(MARTS, stored.batches[-1].batch_id, load)
     return counts_frame(spark, counts, "mart_name")
 
 
@@ -199,11 +225,9 @@ def register_star(spark: SparkSession, root: str, database: str) -> None:
     """Register the stored star tables in the catalog with the star's table comments."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{os.path.join(root, '_catalog')}'")
     table_comments = {t: text for t, c, text in STAR_COMMENTS if c is None}
-    for spec in MEMBER_DIMS:
-        _register(spark, database, spec.table, table_folder(root, spec.table),
-                  table_comments.get(spec.table))
-    _register(spark, database, "dim_date", table_folder(root, "dim_date"),
-              table_comments.get("dim_date"))
+    stored = StoredStar(spark, root)
+    for table in [spec.table for spec in MEMBER_DIMS] + ["dim_date"]:
+        _register(spark, database, table, stored.folder(table), table_comments.get(table))
 
 
 def _register(spark: SparkSession, database: str, table: str, path: str,

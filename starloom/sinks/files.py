@@ -39,19 +39,12 @@ def new_run_folder(spark: SparkSession, label: str) -> str:
     return os.path.join(shared_folder(spark), f"{label}-{uuid.uuid4().hex[:12]}")
 
 
-def write_counted(df: DataFrame, path: str, mode: str = "overwrite",
-                  partition_by: list[str] | None = None, dynamic: bool = False) -> int:
-    """Write ``df`` as Parquet at ``path`` and return the number of rows written.
-
-    With ``dynamic`` an overwrite replaces only the partitions present in
-    ``df`` and leaves every other partition folder untouched.
-    """
+def write_counted(df: DataFrame, path: str, partition_by: list[str] | None = None) -> int:
+    """Write ``df`` as Parquet to the new folder ``path`` and return the number of rows written."""
     obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
-    writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode(mode)
+    writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    if dynamic:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)
     return int(obs.get.get("rows", 0))
 

@@ -43,12 +43,12 @@ def sorted_layout(df: DataFrame, sort_key: list[str], files: int | None = None)
 
 
 def write_olap_files(spark: SparkSession, star: Star, root: str) -> DataFrame:
-    """Replace the six columnar marts under ``root``; (mart, sort key, rows written)."""
+    """Write the six columnar marts to the new folder ``root``; (mart, sort key, rows written)."""
     rows = []
     for name in OLAP_MARTS:
         key = M.OLAP_SORT_KEYS[name]
         written = write_counted(sorted_layout(M.MARTS[name](star), key),
-                                os.path.join(root, name), mode="overwrite")
+                                os.path.join(root, name))
         rows.append((name, ", ".join(key), written))
     return spark.createDataFrame(rows, "mart_name string, sort_key string, rows bigint")
 

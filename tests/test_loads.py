@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from starloom.plans import incremental as I
 from starloom.plans import jobs as J
 from starloom.plans import marts as M
 from starloom.plans import star as S
+from starloom.schemas import STAR_TABLES
 from starloom.sources.jdbc import read_sliced, slice_predicates
 from starloom.sources.tables import conform_raw
 from starloom.streaming import csv_stream
@@ -25,7 +27,6 @@ def test_batch_twice_is_idempotent_and_equals_combined_build(spark, sf0001, scra
     J.build_star_schema(spark, base, root)
     first = {r.table_name: (r.rows_after, r.new_rows)
              for r in I.apply_batch(spark, root, delta, "d1").collect()}
-    files_before = {p for p in os.listdir(os.path.join(root, "fact_sales")) if p.startswith("year=")}
     second = {r.table_name: (r.rows_after, r.new_rows)
               for r in I.apply_batch(spark, root, delta, "d1").collect()}
     assert {t: v[0] for t, v in second.items()} == {t: v[0] for t, v in first.items()}
@@ -40,7 +41,6 @@ def test_batch_twice_is_idempotent_and_equals_combined_build(spark, sf0001, scra
         assert got.select(spec.sk).distinct().count() == got.count()
         assert got.agg(F.max(spec.sk)).first()[0] == got.count()
     assert stored.read("fact_sales").count() == combined.fact.count()
-    assert files_before <= {p for p in os.listdir(os.path.join(root, "fact_sales"))}
 
     star = stored.star()
     for name in ("mart_monthly_trends", "mart_top_stores", "mart_sales_by_supplier_country"):
@@ -62,32 +62,72 @@ def test_existing_members_keep_keys(spark, sf0001, scratch):
     assert min(v for k, v in after.items() if k not in before) == max(before.values()) + 1
 
 
-def test_untouched_partitions_keep_their_files(spark, sf0001, scratch):
+def test_batches_leave_stored_partitions_as_they_are(spark, sf0001, scratch):
     base, delta = raw(spark, sf0001), raw(spark, sf0001, "sales_raw_delta")
     root = os.path.join(scratch, "star")
     J.build_star_schema(spark, base, root)
-    fact = os.path.join(root, "fact_sales")
-    touched = {(r.year, r.month) for r in S.sales_rows(delta).select(
-        F.year("sale_date").alias("year"), F.month("sale_date").alias("month")).distinct().collect()}
-
-    def snapshot():
-        out = {}
-        for y in os.listdir(fact):
-            if not y.startswith("year="):
-                continue
-            for m in os.listdir(os.path.join(fact, y)):
-                key = (int(y[5:]), int(m[6:]))
-                folder = os.path.join(fact, y, m)
-                out[key] = sorted((f, os.path.getmtime(os.path.join(folder, f)))
-                                  for f in os.listdir(folder))
-        return out
-
-    before = snapshot()
-    I.late_partitions(spark, root, delta, "d1").collect()
-    after = snapshot()
-    for key, files in before.items():
-        if key not in touched:
-            assert after[key] == files, key
+
+    def files() -> dict:
+        return {path: os.path.getmtime(path) for folder, _, names in os.walk(os.path.join(root, "fact_sales"))
+                for path in (os.path.join(folder, name) for name in names)}
+
+    before = files()
+    rows = I.late_partitions(spark, root, delta, "d1").collect()
+    after = files()
+    assert before.items() <= after.items()
+    touched = {f"year={row.year}/month={row.month}/" for row in rows}
+    added = [path for path in after.keys() - before.keys() if path.endswith(".parquet")]
+    assert added and all(any(month in path for month in touched) for path in added)
+
+
+def tables(spark, root: str) -> dict[str, list]:
+    """Every row of every table of the stored star."""
+    stored = J.StoredStar(spark, root)
+    return {t: sorted(map(repr, stored.read(t).collect())) for t in [*STAR_TABLES, "fact_rejects"]}
+
+
+def test_replayed_batches_change_no_value(spark, sf0001, scratch):
+    root = os.path.join(scratch, "star")
+    delta = raw(spark, sf0001, "sales_raw_delta")
+    first, second = delta.where("id % 2 = 0"), delta.where("id % 2 = 1 OR id IS NULL")
+    J.build_star_schema(spark, raw(spark, sf0001), root)
+    I.apply_batch(spark, root, first, "d1")
+    I.apply_batch(spark, root, second, "d2")
+    before = tables(spark, root)
+    I.apply_batch(spark, root, first, "d1")
+    assert tables(spark, root) == before
+    ids = [r.sale_sk for r in J.StoredStar(spark, root).read("fact_sales").collect()]
+    assert sorted(ids) == list(range(1, len(ids) + 1))
+
+
+@pytest.mark.parametrize("stop_at", [1, 7, 8])
+def test_stopped_loads_change_nothing_and_can_run_again(spark, sf0001, scratch, monkeypatch, stop_at):
+    root = os.path.join(scratch, "star")
+    base, delta = (raw(spark, sf0001, t).limit(200) for t in ("sales_raw", "sales_raw_delta"))
+    write, calls = J.write_counted, []
+
+    def stopping(*args, **kwargs):
+        calls.append(args)
+        written = write(*args, **kwargs)
+        if len(calls) == stop_at:
+            raise OSError("stopped for the test")
+        return written
+
+    def stopped(job, *args) -> None:
+        calls.clear()
+        with monkeypatch.context() as patch, pytest.raises(OSError):
+            patch.setattr(J, "write_counted", stopping)
+            job(*args)
+
+    stopped(J.build_star_schema, spark, base, root)
+    assert not J.StoredStar(spark, root).batches
+    J.build_star_schema(spark, base, root)
+    before = tables(spark, root)
+    stopped(I.apply_batch, spark, root, delta, "d1")
+    stopped(J.build_star_schema, spark, delta, root)
+    assert tables(spark, root) == before
+    added = {r.table_name: r.new_rows for r in I.apply_batch(spark, root, delta, "d1").collect()}
+    assert added["fact_sales"] == S.sales_rows(delta).count() > 0
 
 
 def test_slices_cover_each_row_once(spark, sf0001):
@@ -149,7 +189,6 @@ def test_written_marts_equal_marts_from_raw_rows(spark, sf0001, scratch):
     assert set(counts) == set(M.MARTS)
     for name, build in M.MARTS.items():
         want = sorted(map(tuple, build(keyless).collect()), key=repr)
-        got = sorted(map(tuple, spark.read.parquet(os.path.join(root, "marts", name)).collect()),
-                     key=repr)
+        got = sorted(map(tuple, J.StoredStar(spark, root).mart(name).collect()), key=repr)
         assert counts[name] == len(want)
         assert got == want, name
