@@ -344,17 +344,14 @@ def write_olap_marts(spark: SparkSession, folder: str) -> DataFrame:
 
 def csv_to_marts(spark: SparkSession, folder: str) -> DataFrame:
     """Load the delivered CSV files, build and write the star and all marts; rows per table."""
-    import os
-
     from starloom.plans.jobs import build_marts as marts_job
     from starloom.plans.jobs import build_star_schema as star_job
     from starloom.sinks.files import new_run_folder
-    from starloom.sources.csv_files import append_new_files
+    from starloom.sources.csv_files import load_new_files, loaded_rows, stored_records
     from starloom.sources.tables import conform_raw
     root = new_run_folder(spark, "csv")
-    raw_path = os.path.join(root, RAW)
-    loaded = append_new_files(spark, deliveries(spark, folder), raw_path)
-    star_counts = star_job(spark, conform_raw(spark.read.parquet(raw_path)), root)
+    loaded = load_new_files(spark, deliveries(spark, folder), root)
+    star_counts = star_job(spark, conform_raw(loaded_rows(stored_records(spark, root))), root)
     mart_counts = marts_job(spark, root).withColumnRenamed("mart_name", "table_name")
     head = spark.createDataFrame([(RAW, loaded)], "table_name string, rows bigint")
     return head.unionByName(star_counts).unionByName(mart_counts)
