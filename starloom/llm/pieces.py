@@ -16,6 +16,7 @@ _PIECE = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|\s+")
 
 pieces = _PIECE.findall
 
+#: Entries of each of a memo's two halves.
 MEMO_ENTRIES = 200_000
 MEMO_PIECE_CHARS = 64
 
@@ -23,18 +24,24 @@ MEMO_PIECE_CHARS = 64
 class Memo(dict):
     """What ``encode`` returned, by piece.
 
-    Long pieces are not kept, and a full memo starts afresh, so a worker's
-    memory stays bounded however many different words it meets.
+    Long pieces are not kept. A full memo becomes the older half and a new one
+    starts; pieces met again move over, the others go with the next change. So a
+    worker's memory stays bounded however many different words it meets, and
+    words in use are not encoded again.
     """
 
     def __init__(self, encode: Callable, known: dict | None = None, entries: int = MEMO_ENTRIES):
         super().__init__(known or {})
         self.encode, self.known, self.entries = encode, known or {}, entries
+        self.older: dict = {}
 
     def __missing__(self, piece):
-        value = self.encode(piece)
+        value = self.older.get(piece)
+        if value is None:
+            value = self.encode(piece)
         if len(piece) <= MEMO_PIECE_CHARS:
             if len(self) >= self.entries:
+                self.older = dict(self)
                 self.clear()
                 self.update(self.known)
             self[piece] = value

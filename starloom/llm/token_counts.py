@@ -25,6 +25,8 @@ FREQUENT_PIECES = 20_000
 #: Distinct pieces that a task counts at once, and those it sends on.
 TASK_PIECES = 200_000
 TASK_TOP = 10_000
+#: Entries of each half of a worker's memo.
+MEMO_COUNTS = 400_000
 
 
 def frequent_pieces(docs: DataFrame, text: str = "text", top: int = FREQUENT_PIECES) -> list[str]:
@@ -64,7 +66,7 @@ def _length(tokenizer: Tokenizer, piece: str) -> int:
 
 def _memo(content: bytes, known: dict[str, int]) -> Memo:
     tokenizer = _tokenizer(content)
-    return Memo(lambda piece: _length(tokenizer, piece), known)
+    return Memo(lambda piece: _length(tokenizer, piece), known, MEMO_COUNTS)
 
 
 def token_counter(spark: SparkSession, tokenizer_path: str, frequent: list[str]):

@@ -100,7 +100,7 @@ def toxic_signs(texts: list[tuple[list[str], int]]) -> set[str]:
     clean: Counter[str] = Counter()
     holding: Counter[str] = Counter()
     before: dict[str, set[str]] = {}
-    features = Memo(word_features)
+    features = Memo(word_features, entries=100_000)
     for words, toxic in texts:
         if not toxic:
             clean.update({f for word in set(words) for f in features[word]})
