@@ -31,6 +31,8 @@ SPLIT_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
 PAIR_ENTRIES = 1_000_000
+#: Entries of each half of a worker's memo.
+MEMO_SPLITS = 400_000
 
 
 def read_ranks(content: bytes) -> dict[bytes, int]:
@@ -136,7 +138,7 @@ def _memo(content: bytes, pattern: str) -> Memo:
             out += codec.encode_split(part.encode("utf-8").decode("latin-1"))
         return out
 
-    return Memo(encode)
+    return Memo(encode, entries=MEMO_SPLITS)
 
 
 def _tokens(content: bytes) -> dict[int, bytes]:
