@@ -16,6 +16,7 @@ from starloom.operators.checks import check_unique as _check_unique
 from starloom.operators.checks import null_counts
 from starloom.operators.keys import with_surrogate_key
 from starloom.operators.profile import profile
+from starloom.plans import insights
 from starloom.plans import marts as M
 from starloom.plans import star as S
 from starloom.schemas import DIMS_BY_NAME, MEMBER_DIMS, REQUIRED_SOURCE_COLUMNS
@@ -153,6 +154,38 @@ mart_rating_volume_corr = _mart_query("mart_rating_volume_corr")
 mart_most_reviewed = _mart_query("mart_most_reviewed")
 
 
+# -- analyses beside the marts ---------------------------------------------------
+
+def mart_customer_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers scored by how recently, how often and for how much they bought."""
+    return insights.customer_segments(raw(spark, folder))
+
+
+def mart_seasonality(spark: SparkSession, folder: str) -> DataFrame:
+    """Months of the year and weekdays that sell above or below average."""
+    return insights.seasonality(raw(spark, folder))
+
+
+def dimension_stability(spark: SparkSession, folder: str) -> DataFrame:
+    """Per dimension attribute, members with changing or undecided values."""
+    return insights.attribute_stability(raw(spark, folder))
+
+
+def repeated_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw rows that landed more than once, with their number of copies."""
+    return insights.repeated_rows(raw(spark, folder))
+
+
+def customer_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the customers' attribute history, merge the later batch and read all versions."""
+    from starloom.plans import history
+    from starloom.sinks.files import new_run_folder
+    root = new_run_folder(spark, "history")
+    for table in (RAW, DELTA):
+        history.add_sales(spark, raw(spark, folder, table), root)
+    return history.customer_history(spark, root)
+
+
 # -- stored star, incremental loads --------------------------------------------
 
 def _built(spark: SparkSession, folder: str, label: str):
@@ -290,6 +323,16 @@ def load_file_summary(spark: SparkSession, folder: str) -> DataFrame:
     return file_summary(deliveries(spark, folder))
 
 
+def csv_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the delivered CSV files, twice as after a restart, and read back what was set aside."""
+    from starloom.sinks.files import new_run_folder
+    from starloom.sources.csv_files import load_new_files, quarantine_report, stored_records
+    root = new_run_folder(spark, "quarantine")
+    for _ in range(2):
+        load_new_files(spark, deliveries(spark, folder), root)
+    return quarantine_report(stored_records(spark, root))
+
+
 # -- export shapes -------------------------------------------------------------
 
 def export_documents(spark: SparkSession, folder: str) -> DataFrame:
