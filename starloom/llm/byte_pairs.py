@@ -63,6 +63,7 @@ class BytePairs:
             if rank in self.shorter:
                 prefixes = (self.ranks.get(text[:n]) for n in range(len(text) - 1, 0, -1))
                 self.shorter[rank] = next((p for p in prefixes if p in self.shorter), None)
+        self.longest = max(map(len, self.ranks))
         self.pairs: dict[tuple[int, int], bool] = {}
 
     def _find_halves(self, text: str, rank: int) -> bool:
@@ -106,13 +107,16 @@ class BytePairs:
         """Ids of one split of a text, given as Latin-1 characters."""
         if (whole := self.ranks.get(split)) is not None:
             return [whole]
-        longest: list[int | None] = [None] * (len(split) + 1)
-        for end, (rank, size) in self.automaton.iter(split):
-            longest[end - size + 1] = rank  # later ends are longer matches
+        matches, out, at = self.automaton.iter_long, [], 0
+        for last, (token, size) in matches(split):
+            if out and not self.fits(out[-1], token):
+                break
+            out.append(token)
+            at = last + 1
+        else:  # most splits are their longest matches in a row
+            return out
         open_at = bytearray(b"\1") * (len(split) + 1)
-        out: list[int] = []
-        at, token = 0, longest[0]
-        while at < len(split):
+        while True:
             while token is not None:
                 end = at + len(self.bytes_of[token])
                 if open_at[end] and (not out or self.fits(out[-1], token)):
@@ -124,8 +128,9 @@ class BytePairs:
                 at -= len(self.bytes_of[token])
             else:
                 out.append(token)
-                at, token = end, longest[end]
-        return out
+                if end == len(split):
+                    return out
+                at, token = end, next(matches(split[end:end + self.longest]))[1][0]
 
 
 def _memo(content: bytes, pattern: str) -> Memo:
