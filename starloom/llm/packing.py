@@ -10,6 +10,7 @@ where each number goes.
 from __future__ import annotations
 
 import json
+import struct
 from collections import Counter
 from collections.abc import Callable, Iterator
 from uuid import uuid4
@@ -30,6 +31,8 @@ CAPACITY = 1024
 END_OF_DOCUMENT = 2
 #: Fillings that the search tries before it keeps the best packing found so far.
 SEARCH_STEPS = 5_000
+#: Entries of each half of a worker's memo.
+MEMO_PIECES = 400_000
 
 
 # --- choosing the fillings ------------------------------------------------------------------
@@ -167,9 +170,9 @@ def _memo(content: bytes) -> Memo:
             ids = tokenizer.encode(piece, add_special_tokens=False).ids
         else:
             ids = fast.encode_ordinary(piece)
-        return np.array(ids, "<u4").tobytes()
+        return struct.pack(f"<{len(ids)}I", *ids)
 
-    return Memo(encode)
+    return Memo(encode, entries=MEMO_PIECES)
 
 
 def cut_documents(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY,
