@@ -19,6 +19,7 @@ def with_surrogate_key(
     sk: str,
     offset: Column | int = 0,
     digits: int = DEFAULT_BUCKET_DIGITS,
+    keys: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``sk`` = offset + 1..N to a frame holding one row per distinct ``key``.
 
@@ -28,9 +29,13 @@ def with_surrogate_key(
     bucket sizes. Only the bucket-size table (at most ``16**digits`` rows) is
     broadcast, no partition ever holds more than its bucket, and rerunning on
     the same keys gives the same numbers.
+
+    The bucket sizes need a pass of their own. ``keys``, a frame with the same keys
+    that costs less than ``df``, spares computing ``df`` twice.
     """
     bucketed = df.withColumn("_sk_bucket", key_bucket(key, digits))
-    sizes = bucketed.groupBy("_sk_bucket").agg(F.count(F.lit(1)).alias("_sk_size"))
+    counted = df if keys is None else keys
+    sizes = counted.select(key_bucket(key, digits).alias("_sk_bucket")).groupBy("_sk_bucket").agg(F.count(F.lit(1)).alias("_sk_size"))
     # A window without partition is fine here: it runs over the bucket-size
     # table, whose row count is bounded by 16**digits.
     running = Window.orderBy("_sk_bucket").rowsBetween(Window.unboundedPreceding, -1)

@@ -64,9 +64,15 @@ def members(raw: DataFrame, spec: DimSpec) -> DataFrame:
     )
 
 
+def distinct_keys(raw: DataFrame, spec: DimSpec) -> DataFrame:
+    """The non-NULL business keys of ``spec``, each once."""
+    return raw.where(F.col(spec.source_key).isNotNull()).select(
+        F.col(spec.source_key).cast(spec.key_type).alias(spec.key)).distinct()
+
+
 def dimension(raw: DataFrame, spec: DimSpec) -> DataFrame:
     """The type-1 dimension of ``spec`` with surrogate keys 1..N (plus ``attr_date``)."""
-    keyed = with_surrogate_key(members(raw, spec), spec.key, spec.sk)
+    keyed = with_surrogate_key(members(raw, spec), spec.key, spec.sk, keys=distinct_keys(raw, spec))
     return keyed.select(*spec.columns, "attr_date")
 
 
@@ -77,9 +83,7 @@ def member_keys(raw: DataFrame, spec: DimSpec) -> DataFrame:
     :func:`dimension`; the fact's lookups use this narrow frame and skip the
     window over the members' attribute columns.
     """
-    keys = raw.where(F.col(spec.source_key).isNotNull()).select(
-        F.col(spec.source_key).cast(spec.key_type).alias(spec.key)).distinct()
-    return with_surrogate_key(keys, spec.key, spec.sk)
+    return with_surrogate_key(distinct_keys(raw, spec), spec.key, spec.sk)
 
 
 def sale_dates(raw: DataFrame) -> DataFrame:

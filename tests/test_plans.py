@@ -14,6 +14,11 @@ def test_members_limit_rows_before_the_shuffle(spark, sf0001):
     assert "WindowGroupLimit" in text
 
 
+def test_attributes_of_members_are_read_once(spark, sf0001):
+    text = catalog.dim_product(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert text.count("AS _latest_rank") == 1
+
+
 def test_top_k_takes_ordered_without_global_sort(spark, sf0001):
     df = catalog.mart_top_products(spark, sf0001)
     df.collect()
