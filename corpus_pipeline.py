@@ -59,8 +59,8 @@ def mask_private(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents' pieces, each with its training sequence and its place there."""
-    return pack_documents(docs, tokenizer_file("byte_bpe_50k.json"))
+    """The documents' pieces with their token ids, each with its training sequence and its place there."""
+    return pack_documents(docs, tokenizer_file("byte_bpe_50k.json"), with_ids=True)
 
 
 STAGES = [

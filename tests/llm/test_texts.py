@@ -13,6 +13,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from starloom.llm.byte_pairs import SPLIT_PATTERN, BytePairCodec, read_ranks
 from starloom.llm.exact_duplicates import exact_groups
 from starloom.llm.near_duplicates import link_sets, near_groups
@@ -74,6 +75,16 @@ def test_packing_is_gapless_and_whole(spark, odd_docs):
     assert cut_documents(odd_docs, path).filter("doc_id IS NULL").count() == 1
 
 
+def test_last_stage_gives_whole_sequences(spark, odd_docs):
+    """The result alone is enough to lay down the tokens of every document again."""
+    library = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
+    found = defaultdict(list)
+    for row in corpus_pipeline.pack(spark, odd_docs.filter("doc_id <> 4"), "").collect():
+        found[row.doc_id].append((row.start, row.ids))
+    assert {n: sum((ids for _, ids in sorted(parts)), []) for n, parts in found.items()} == {
+        n: library.encode(text or "", add_special_tokens=False).ids + [2] for n, text in enumerate(ODD_TEXTS) if n != 4}
+
+
 @pytest.mark.parametrize("sizes, fewest", [
     ([6, 4, 5, 5, 7, 3], 3), ([6, 5, 5, 4, 3, 3, 2, 2], 3), ([10] * 4, 4), ([1] * 25, 3), ([6, 6, 6], 3)])
 def test_small_packings_are_optimal(sizes, fewest):
