@@ -132,22 +132,25 @@ def find_personal_data(docs: DataFrame, text: str = "text", to: str = "spans") -
         F.array().cast(f"array<{_SPAN}>"))).drop("_found")
 
 
-def _masked(text: Column, rule: Rule) -> Column:
-    """``text`` put together again from its gaps and matches, with a mask for each valid one."""
-    gaps, found = F.split(text, rule.pattern, -1), F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(0))
-    shown = lambda value: F.when(rule.valid(value), f"[{rule.kind.upper()}]").otherwise(value)
-    joined = F.array_join(F.zip_with(gaps, found, lambda gap, value: F.concat(
-        gap, F.when(value.isNull(), "").otherwise(shown(value)))), "")
-    return F.when(text.rlike(rule.trigger), joined).otherwise(text)
-
-
 def mask_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``docs`` with each confirmed span of the text replaced by its kind, as in ``[EMAIL]``.
+    """``docs`` with each span that ``find_personal_data`` gives replaced by its kind, as in ``[EMAIL]``.
 
-    The rules for single numbers go first, so that two numbers in a row are both
-    replaced. Rules that need context to be sure are left out. NULL stays NULL.
+    Of a span that overlaps an earlier one, the rest is replaced as well; one
+    inside another goes with it. NULL stays NULL.
     """
-    for rule in sorted(RULES, key=lambda rule: (rule.kind != "email", rule.base)):
-        if rule.score >= ACCEPTED:
-            docs = docs.withColumn(text, _masked(F.col(text), rule))
-    return docs
+    value = F.col(text)
+    in_order = F.array_sort("_spans", lambda a, b: F.when(
+        a["start"] != b["start"], a["start"] - b["start"]).otherwise(b["end"] - a["end"]))
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
+
+    def step(acc: Column, span: Column) -> Column:
+        gap = F.substring(value, acc["at"] + 1, F.greatest(span["start"] - acc["at"], F.lit(0)))
+        mask = F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))
+        return F.struct(F.greatest(acc["at"], span["end"]).alias("at"),
+                        F.when(span["end"] <= acc["at"], acc["parts"])
+                        .otherwise(F.concat(acc["parts"], F.array(gap, mask))).alias("parts"))
+
+    masked = F.aggregate(in_order, start, step, lambda acc: F.concat(
+        F.array_join(acc["parts"], ""), F.substring(value, acc["at"] + 1, F.length(value))))
+    return find_personal_data(docs, text, to="_spans").withColumn(
+        text, F.when(F.size("_spans") > 0, masked).otherwise(value)).drop("_spans")

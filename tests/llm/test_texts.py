@@ -159,6 +159,16 @@ def test_personal_data(spark):
     assert masked[2] is None and masked[4] == "9" * 100_000
 
 
+def test_masks_cover_what_is_found(spark):
+    """All numbers and addresses are made up for the test."""
+    texts = {"Her social security number 123-45-6789 is new.": "Her social security number [SSN] is new.",
+             "Part 123-45-6789 of the list": "Part 123-45-6789 of the list",
+             "😀 a@b.example, SSN 123-45-6789": "😀 [EMAIL], SSN [SSN]",
+             "+1 (858) 555-7280 12": "[PHONE]"}
+    docs = spark.createDataFrame([(text,) for text in texts], "text string")
+    assert [row.text for row in mask_personal_data(docs).collect()] == list(texts.values())
+
+
 def test_extra_columns_stay(odd_docs):
     assert mask_personal_data(odd_docs).columns == odd_docs.columns
     assert odd_docs.filter(F.col("score").isNotNull()).count() == len(ODD_TEXTS) + 1
