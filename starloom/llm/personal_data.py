@@ -42,6 +42,14 @@ def _mod97(value: Column) -> Column:
     return F.length(plain).between(15, 34) & (rest == 1)
 
 
+#: Characters of an account number after its country's code and check digits, by country.
+_ACCOUNT_CHARS = {
+    11: "NO", 12: "BE", 14: "DK FI FK FO GL NL SD", 15: "MK SI", 16: "AT BA EE KZ LT LU MN XK", 17: "CH HR LI LV",
+    18: "BG BH CR DE GB GE IE ME RS VA", 19: "AE GI IL IQ OM SO TL", 20: "AD CZ ES MD PK RO SA SE SK TN VG",
+    21: "AO CV GW LY MZ PT ST", 22: "DZ IR IS TR", 23: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    24: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 25: "BR EG PS QA UA", 26: "JO KW MU YE",
+    27: "MT SC", 28: "LC", 29: "RU"}
+_ACCOUNT = "|".join(f"(?:{codes.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]){{{n}}}" for n, codes in _ACCOUNT_CHARS.items())
 _BYTE = "0*(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])"
 
 
@@ -69,7 +77,7 @@ RULES = [
          "[0-9]", 0.6, _CARD_WORDS, base=False),
     Rule("phone", r"\+[0-9]{1,3}[ .-]?\([0-9]{1,4}\)[ .-]?[0-9]{3}[ .-]?[0-9]{4}(?![0-9])",
          lambda v: F.length(_digits(v)).between(8, 15), r"\+[0-9]", 0.6, _PHONE_WORDS, base=False),
-    Rule("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}+(?![A-Za-z0-9])", _mod97,
+    Rule("iban", rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{_ACCOUNT})(?![A-Za-z0-9])", _mod97,
          "[A-Z]{2}[0-9]{2}", 0.8, "(?i)iban|account|bank", base=False),
     Rule("ssn", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", lambda v: ~v.rlike("^(000|666|9)|-00-|-0000$"),
          "[0-9]-[0-9]", 0.3, r"(?i)social|\bssn\b|security", base=False),
@@ -92,8 +100,10 @@ def _spans(text: Column, rule: Rule) -> Column:
                         .otherwise(F.concat(acc["seen"], F.array(span))).alias("seen"))
 
     def described(span: Column) -> Column:
-        nearby = F.substring(text, F.greatest(span["start"] - CONTEXT_CHARS, F.lit(0)) + 1,
+        before = F.substring(text, F.greatest(span["start"] - CONTEXT_CHARS, F.lit(0)) + 1,
                              F.least(span["start"], F.lit(CONTEXT_CHARS)))
+        after = F.substring(text, span["start"] + F.length(span["value"]) + 1, F.lit(CONTEXT_CHARS))
+        nearby = F.concat_ws(" ", before, after)
         score = F.lit(rule.score) + F.when(nearby.rlike(rule.context), CONTEXT_BONUS).otherwise(0.0)
         return F.struct(F.lit(rule.kind).alias("kind"), span["start"].alias("start"),
                         (span["start"] + F.length(span["value"])).alias("end"),
@@ -113,7 +123,7 @@ def find_personal_data(docs: DataFrame, text: str = "text", to: str = "spans") -
 
     Sorted by kind in the order of ``KINDS``, then start. Spans of base rules are
     always given; others only once, when no base span is the same, and when
-    their score with the context before them is high enough. NULL and empty
+    their score with the context on both sides is high enough. NULL and empty
     texts have none.
     """
     value = F.coalesce(F.col(text), F.lit(""))

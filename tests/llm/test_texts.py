@@ -159,6 +159,19 @@ def test_personal_data(spark):
     assert masked[2] is None and masked[4] == "9" * 100_000
 
 
+def test_account_numbers_end_by_country_and_context_is_on_both_sides(spark):
+    """All numbers are made up for the test or are published examples."""
+    texts = {"To GB82 WEST 1234 5698 7654 32 Please pay": ["GB82 WEST 1234 5698 7654 32"],
+             "DE89 3704 0044 0532 0130 00 BIC COBADEFF": ["DE89 3704 0044 0532 0130 00"],
+             "NO93 8601 1117 947 DE89370400440532013000 5": ["NO93 8601 1117 947", "DE89370400440532013000"],
+             "DE89 3704 0044 0532 0130 01 BIC": [],
+             "123-45-6789 (social security)": ["123-45-6789"],
+             "123-45-6789 (part of the list)": []}
+    docs = spark.createDataFrame([(text,) for text in texts], "text string")
+    for row in find_personal_data(docs).collect():
+        assert [row.text[s.start:s.end] for s in row.spans if s.kind in ("iban", "ssn")] == texts[row.text]
+
+
 def test_masks_cover_what_is_found(spark):
     """All numbers and addresses are made up for the test."""
     texts = {"Her social security number 123-45-6789 is new.": "Her social security number [SSN] is new.",
