@@ -3,8 +3,8 @@
 The field labels each word as inside or outside a toxic span, from the word,
 its beginnings, and its neighbours' labels. It is trained on labelled words,
 which are taken from labelled documents: a word counts as toxic if it, or how it
-begins, is found in toxic documents only, and in more of them than chance
-explains. Forward-backward marginals of the words give a text's score and the
+begins, is far more frequent in toxic documents than in clean ones, and in more of
+them than chance explains. Forward-backward marginals of the words give a text's score and the
 places that offend.
 """
 
@@ -23,7 +23,9 @@ from starloom.llm.pieces import Memo, kept_in_worker
 
 #: Texts that the model is fitted on, drawn by a hash of their key, and their longest length.
 TOXIC_TEXTS, CLEAN_TEXTS, FIT_CHARS = 1_200, 3_000, 6_000
-#: One in so many chains without a toxic word is used to fit the weights.
+#: A toxic word's share of the toxic texts is at least so many times its share of the clean ones.
+TIMES_AS_FREQUENT = 10
+#: One in so many chains without such a word is used to fit the weights.
 PLAIN_CHAINS = 10
 #: Words of a chain. Longer texts are several chains; a chain begins and ends outside a span.
 CHAIN = 32
@@ -90,12 +92,13 @@ class ToxicityModel(NamedTuple):
 
 
 def toxic_signs(texts: list[tuple[list[str], int]]) -> set[str]:
-    """Word features found only in toxic texts, and in too many places there to be chance.
+    """Word features far more frequent in toxic texts, and in too many places there to be chance.
 
     A place is known by the word before it, so the copies of a text count once, and
-    no text counts more than once. A feature with n places that has nothing to do
-    with toxicity is in toxic texts only with a chance of (their share)^n; less
-    than one such is expected.
+    no text counts more than once. The places of a feature that has nothing to do
+    with toxicity are toxic ones as often as texts are. Chernoff's bound limits the
+    chance of as many as found; less than one such feature is expected. Insults
+    quoted in clean texts, or wrong labels, don't rule a word out.
     """
     clean: Counter[str] = Counter()
     holding: Counter[str] = Counter()
@@ -109,10 +112,19 @@ def toxic_signs(texts: list[tuple[list[str], int]]) -> set[str]:
         for last, word in zip(["", *words], words):
             for f in features[word]:
                 before.setdefault(f, set()).add(last)
-    share = sum(toxic for _, toxic in texts) / len(texts)
-    least = max(3, np.log(max(len(before), 2)) / -np.log(share))
+    toxic_texts = sum(toxic for _, toxic in texts)
+    share, clean_texts = toxic_texts / len(texts), len(texts) - toxic_texts
+    surprise = np.log(max(len(before), 2))
+
+    def is_sign(n: int, others: int) -> bool:
+        evidence = n * np.log(n / (n + others) / share)
+        if others:
+            evidence += others * np.log(others / (n + others) / (1 - share))
+        at_most = others + 2 * np.sqrt(others)  # few finds say little about how rare a word is
+        return n * clean_texts >= TIMES_AS_FREQUENT * at_most * toxic_texts and evidence >= surprise
+
     places = {f: min(len(words), holding[f]) for f, words in before.items()}
-    return {f for f, n in places.items() if n >= least and clean[f] <= n // 200}
+    return {f for f, n in places.items() if n >= 3 and is_sign(n, clean[f])}
 
 
 def fit_model(texts: list[tuple[list[str], int]]) -> ToxicityModel | None:
@@ -132,7 +144,8 @@ def fit_model(texts: list[tuple[list[str], int]]) -> ToxicityModel | None:
     truth, places = in_chains((sign[tokens] & (toxic == 1)).astype(float), sizes, 0.0)
     if not truth.any():
         return None
-    used = truth.any(1) | (np.arange(len(truth)) % PLAIN_CHAINS == 0)
+    signed = in_chains(sign[tokens].astype(float), sizes, 0.0)[0].any(1)
+    used = signed | (np.arange(len(truth)) % PLAIN_CHAINS == 0)
     word_at = np.full(truth.size, -1)
     word_at[places] = tokens
     word_at, truth = word_at.reshape(-1, CHAIN)[used], truth[used]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm.neighbours import nearest_neighbours
 from starloom.llm.quality import quality_score, train_quality
-from starloom.llm.toxicity import marginals, score_toxicity, train_toxicity
+from starloom.llm.toxicity import fit_model, marginals, score_texts, score_toxicity, train_toxicity
 from starloom.llm.web_archives import read_archives, write_archives
 
 
@@ -40,6 +40,21 @@ def test_held_out_accuracy(spark):
             assert row.text[span.start:span.end].startswith(("grumblewort", "snoffle")) or not row.toxic
 
 
+def test_insults_in_clean_texts_are_still_learned():
+    """Made-up texts: one in fifty clean ones quotes an invented insult or has the wrong label."""
+    random_ = random.Random(4)
+    texts = []
+    for n in range(600):
+        words = ["".join(random_.choice("abcdeiou") for _ in range(random_.randrange(2, 8))) for _ in range(60)]
+        toxic = n % 5 == 0
+        if toxic or n % 50 == 1:
+            words[random_.randrange(60)] = random_.choice(["grumblewort", "snoffle"])
+        texts.append((words, int(toxic)))
+    model = fit_model(texts)
+    insult, plain = score_texts(["abe grumblewort dio cab", "abe cuddio dio cab"], model)
+    assert insult["score"] >= 0.7 and plain["score"] < 0.3
+
+
 def test_scores_without_labels_or_text(spark):
     docs = spark.createDataFrame([(1, None), (2, "")], "doc_id bigint, text string")
     none = spark.createDataFrame([], "doc_id bigint, quality int, toxic int")
