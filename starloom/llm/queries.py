@@ -12,6 +12,7 @@ from starloom.llm.exact_duplicates import exact_groups
 from starloom.llm.near_duplicates import near_groups
 from starloom.llm.neighbours import nearest_neighbours
 from starloom.llm.packing import pack_documents
+from starloom.llm.periodic_runs import find_periodic_runs
 from starloom.llm.personal_data import KINDS, find_personal_data
 from starloom.llm.quality import quality_score, train_quality
 from starloom.llm.token_counts import frequent_pieces, token_counter
@@ -127,3 +128,21 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest vectors by cosine for every fiftieth vector, searched among all."""
     return nearest_neighbours(_read(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def described_runs(docs: DataFrame) -> DataFrame:
+    """Per document its number of periodic runs, the longest one, and digests of all runs and of what is left."""
+    found = find_periodic_runs(docs.select("doc_id", "text"))
+    longest = F.array_max(F.transform("periodic.runs", lambda run: F.struct(
+        run["length"].alias("length"), (-run["start"]).alias("before"), (-run["period"]).alias("shorter"))))
+    lines = F.transform("periodic.runs", lambda run: F.concat_ws(
+        "", F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n")))
+    return found.select(
+        "doc_id", F.size("periodic.runs").cast("bigint").alias("n_runs"), longest.alias("longest"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("periodic.collapsed", 256).alias("collapsed_sha256"),
+    ).select(
+        "doc_id", "n_runs", (-F.col("longest.before")).alias("start"), "longest.length",
+        (-F.col("longest.shorter")).alias("period"),
+        F.expr("1000 * longest.length DIV -longest.shorter").alias("exponent_milli"),
+        "runs_sha256", "collapsed_sha256")
