@@ -18,6 +18,7 @@ from starloom.llm.quality import quality_score, train_quality
 from starloom.llm.token_counts import frequent_pieces, token_counter
 from starloom.llm.toxicity import score_toxicity, train_toxicity
 from starloom.llm.web_archives import read_archives, write_archives
+from starloom.llm.whitening import fit_whitening
 from starloom.sinks.files import new_run_folder
 from starloom.sources.tables import table_path
 
@@ -146,3 +147,27 @@ def described_runs(docs: DataFrame) -> DataFrame:
         (-F.col("longest.shorter")).alias("period"),
         F.expr("1000 * longest.length DIV -longest.shorter").alias("exponent_milli"),
         "runs_sha256", "collapsed_sha256")
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector along the 32 directions of greatest variance, each scaled to variance 1.
+
+    Entries are put on a grid of 1/64. Vectors that are NULL, empty or hold a NULL or
+    non-finite entry (or one over 2**40, which would overflow the sums) are left out, and
+    so are those of another length than most.
+    """
+    entries = F.col("embedding").cast("array<double>")
+    usable = (F.size(entries) > 0) & F.forall(entries, lambda x: F.coalesce(F.abs(x) < 2.0**40, F.lit(False)))
+    grid = F.transform(entries, lambda x: F.floor(64 * x) + 1_000_000)
+    vectors = _read(spark, folder, "embeddings").filter(usable).select("vec_id", grid.alias("grid"))
+    lengths = vectors.groupBy(F.size("grid").alias("size")).count().orderBy(F.desc("count"), "size").first()
+    vectors = vectors.filter(F.size("grid") == (lengths["size"] if lengths else 0))
+    fitted = fit_whitening(vectors, "grid")
+    if fitted is None:
+        return spark.createDataFrame([], "vec_id bigint, component int, n bigint, deviation bigint, "
+                                         "whitened double, explained double, identity_error double")
+    explained = F.lit(fitted.explained).cast("array<double>")
+    return fitted.apply(vectors, "vec_id", "grid").select(
+        "vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(fitted.count).cast("bigint").alias("n"), "deviation",
+        "whitened", F.get(explained, "at").alias("explained"), F.lit(fitted.identity_error).alias("identity_error"))
