@@ -15,6 +15,7 @@ from starloom.llm.packing import pack_documents
 from starloom.llm.periodic_runs import find_periodic_runs
 from starloom.llm.personal_data import KINDS, find_personal_data
 from starloom.llm.quality import quality_score, train_quality
+from starloom.llm.repeated_passages import remove_repeated
 from starloom.llm.token_counts import frequent_pieces, token_counter
 from starloom.llm.toxicity import score_toxicity, train_toxicity
 from starloom.llm.web_archives import read_archives, write_archives
@@ -171,3 +172,10 @@ def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
         "vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened")).select(
         "vec_id", (F.col("at") + 1).alias("component"), F.lit(fitted.count).cast("bigint").alias("n"), "deviation",
         "whitened", F.get(explained, "at").alias("explained"), F.lit(fitted.identity_error).alias("identity_error"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every text without the passages of 35 words or more that occur more than once, as digest and counts."""
+    return remove_repeated(_read(spark, folder, "documents").select("doc_id", "text")).select(
+        "doc_id", "unrepeated.n_words", "unrepeated.n_removed",
+        F.sha2("unrepeated.text", 256).alias("kept_sha256"))

@@ -155,7 +155,7 @@ def _merged(parts: DataFrame, merge: Callable[[pa.Table], pa.RecordBatch], numbe
 
     while number > 1:
         number = -(-number // FAN_IN)
-        parts = parts.groupBy(F.floor(F.col("part") / FAN_IN).cast("int").alias("part")).applyInArrow(
+        parts = parts.withColumn("part", F.floor(F.col("part") / FAN_IN).cast("int")).groupBy("part").applyInArrow(
             merged, parts.schema)
     return parts
 
