@@ -11,9 +11,7 @@ sent at most twice by each task.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
-from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -21,51 +19,45 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.pieces import kept_in_worker
 from starloom.sinks.files import new_run_folder
 
 #: Words of a minimiser.
 GROUP_WORDS = 3
-#: Texts from which frequent words and word groups are taken; they change sizes, never results.
+#: Texts from which frequent word groups are taken; they change where windows go, never results.
 SAMPLE_TEXTS = 10_000
-FREQUENT = 65_535
-#: A word group is frequent if the sample holds it this often.
-OFTEN = 5
-#: Different words, and strings sent, that a task remembers.
-KNOWN_WORDS = 400_000
+#: A word group is frequent if the sample holds it this often; the most frequent ones are broadcast.
+OFTEN, FREQUENT = 5, 65_535
+#: Strings sent that a task remembers.
 KNOWN_STRINGS = 400_000
 #: Strings of one minimiser that a task compares in memory; beyond, their windows are counted by Spark.
 BUCKET_STRINGS = 20_000
 
-find_words = re.compile(r"[^\x20\x09-\x0D]+").findall
+# A word's hash adds up a random number per byte times one per place.
+_BYTES, _PLACES = np.random.default_rng(7).integers(1, 2**63, size=(2, 256), dtype=np.uint64) | np.uint64(1)
 
 
-class Vocabulary(dict):
-    """Numbers of the words in use, with each word's hash and its two-byte code (0: none)."""
+def normal(text: str | None) -> bytes:
+    """The words of a text, which ASCII white space separates, joined by one space."""
+    return b" ".join((text or "").encode().split())
 
-    def __init__(self, frequent: list[str]):
-        super().__init__()
-        self.code_of = {word: n + 1 for n, word in enumerate(frequent)}
-        self.hashes = np.zeros(KNOWN_WORDS, np.uint64)
-        self.codes = np.zeros(KNOWN_WORDS, "<u2")
 
-    def __missing__(self, word: str) -> int:
-        number = self[word] = len(self)
-        self.hashes[number] = xxhash.xxh3_64_intdigest(word.encode())
-        self.codes[number] = self.code_of.get(word, 0)
-        return number
+def word_bounds(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word of a normal text starts and ends."""
+    if not text:
+        return np.zeros(0, int), np.zeros(0, int)
+    spaces = np.flatnonzero(np.frombuffer(text, np.uint8) == 32)
+    return np.append(0, spaces + 1), np.append(spaces, len(text))
 
-    def read(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Hashes and codes of ``words``."""
-        hashes, codes = [np.zeros(0, np.uint64)], [np.zeros(0, "<u2")]
-        for start in range(0, len(words), KNOWN_WORDS // 4):
-            if len(self) > KNOWN_WORDS // 2:
-                self.clear()
-            part = words[start:start + KNOWN_WORDS // 4]
-            numbers = np.fromiter(map(self.__getitem__, part), np.int64, len(part))
-            hashes.append(self.hashes[numbers])
-            codes.append(self.codes[numbers])
-        return np.concatenate(hashes), np.concatenate(codes)
+
+def word_hashes(text: bytes, starts: np.ndarray) -> np.ndarray:
+    """A hash per word. It orders windows; words are compared in full."""
+    if not len(starts):
+        return np.zeros(0, np.uint64)
+    place = np.arange(len(text)) - np.repeat(starts, np.diff(starts, append=len(text)))
+    held = np.frombuffer(text, np.uint8)
+    values = _BYTES[held] * _PLACES[place & 255]
+    values[held == 32] = 0
+    return np.add.reduceat(values, starts)
 
 
 def word_groups(hashes: np.ndarray) -> np.ndarray:
@@ -90,28 +82,20 @@ def shared_windows(groups: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarr
     return first, np.append(first[1:], len(least)), groups[least[first]]
 
 
-def pack(words: list[str], codes: np.ndarray) -> bytes:
-    """Words as one string of bytes: how many, their codes, and the words without a code."""
-    rare = [words[n] for n in np.flatnonzero(codes == 0)]
-    return len(words).to_bytes(2, "little") + codes.tobytes() + " ".join(rare).encode()
-
-
-def packed_windows(packed: bytes, window: int) -> Iterator[tuple[bytes, ...]]:
-    """What tells each window of a packed string from others."""
-    size = int.from_bytes(packed[:2], "little")
-    codes, rare = packed[2:2 + 2 * size], packed[2 + 2 * size:].split(b" ")
-    before = np.concatenate([[0], np.cumsum(np.frombuffer(codes, "<u2") == 0)]).tolist()
-    for n in range(size - window + 1):
-        yield codes[2 * n:2 * (n + window)], *rare[before[n]:before[n + window]]
+def windows_of(words: bytes, window: int) -> Iterator[bytes]:
+    """Each window of a normal text."""
+    starts, ends = word_bounds(words)
+    for start, end in zip(starts.tolist(), ends[window - 1:].tolist()):
+        yield words[start:end]
 
 
 def repeated_ranges(copies: dict[bytes, int], window: int) -> Iterator[tuple[bytes, int, int]]:
     """(string, first word, word after the last) of all that lies in windows occurring twice or more."""
-    seen: dict[tuple[bytes, ...], tuple[bytes, int]] = {}
+    seen: dict[bytes, tuple[bytes, int]] = {}
     again: dict[bytes, set[int]] = {}
     for packed, number in copies.items():
         if number > 1 or len(copies) > 1:
-            for n, held in enumerate(packed_windows(packed, window)):
+            for n, held in enumerate(windows_of(packed, window)):
                 other = seen.setdefault(held, (packed, n))
                 if number > 1 or other != (packed, n):
                     again.setdefault(packed, set()).add(n)
@@ -126,22 +110,21 @@ def _digest(packed: bytes) -> bytes:
     return xxhash.xxh3_128_digest(packed)
 
 
-def _frequent(texts: DataFrame) -> tuple[list[str], np.ndarray]:
-    """The most frequent words and word groups of a sample of ``texts``."""
+def _frequent(texts: DataFrame) -> np.ndarray:
+    """The most frequent word groups of a sample of ``texts``, rising."""
     sample = texts.sample(min(1.0, SAMPLE_TEXTS / max(texts.count(), 1)), seed=1)
-    words = F.explode(F.regexp_extract_all("text", F.lit(r"([^\x20\x09-\x0D]+)"), F.lit(1)))
-    top = sample.select(words.alias("word")).groupBy("word").count().orderBy(F.desc("count"), "word").limit(FREQUENT)
 
     def grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = Vocabulary([])
         for batch in batches:
-            held = [word_groups(vocabulary.read(find_words(text or ""))[0]) for text in batch.column(0).to_pylist()]
-            groups, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *held]), return_counts=True)
+            held = [np.zeros(0, np.uint64)]
+            for text in map(normal, batch.column(0).to_pylist()):
+                held.append(word_groups(word_hashes(text, word_bounds(text)[0])))
+            groups, counts = np.unique(np.concatenate(held), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(groups.astype(np.int64)), pa.array(counts)], ["group", "n"])
 
     often = (sample.mapInArrow(grouped, "group bigint, n bigint").groupBy("group").agg(F.sum("n").alias("n"))
              .filter(F.col("n") >= OFTEN).orderBy(F.desc("n"), "group").limit(FREQUENT))
-    return [row.word for row in top.collect()], np.sort(np.array([row.group for row in often.collect()], np.uint64))
+    return np.sort(np.array([row.group for row in often.collect()], np.uint64))
 
 
 def remove_repeated(docs: DataFrame, window: int = 35, key: str = "doc_id", text: str = "text",
@@ -161,20 +144,21 @@ def remove_repeated(docs: DataFrame, window: int = 35, key: str = "doc_id", text
     texts = docs.select(F.col(key).alias("key"), F.xxhash64(text).alias("content"),
                         F.coalesce(text, F.lit("")).alias("text"))
     frequent = spark.sparkContext.broadcast(_frequent(texts.select("text")))
-    name, strings_of_one, width = uuid4().hex, BUCKET_STRINGS, window - GROUP_WORDS + 1
+    strings_of_one, width = BUCKET_STRINGS, window - GROUP_WORDS + 1
 
     def strings(value: str) -> Iterator[tuple[int, int, bytes]]:
-        """(first word, minimiser, packed words) of each stretch of windows in a text."""
-        words, (_, often) = find_words(value), frequent.value
-        vocabulary = kept_in_worker(name, lambda: Vocabulary(frequent.value[0]))
-        hashes, codes = vocabulary.read(words)
-        groups = word_groups(hashes)
+        """(first word, minimiser, words) of each stretch of windows in a text."""
+        words, often = normal(value), frequent.value
+        starts, ends = word_bounds(words)
+        groups = word_groups(word_hashes(words, starts))
         if len(often):
             known = often[np.minimum(np.searchsorted(often, groups), len(often) - 1)] == groups
             groups |= known.astype(np.uint64) << np.uint64(63)
-        for first, last, least in zip(*(column.tolist() for column in shared_windows(groups, width))):
-            last += window - 1
-            yield first, least - 2**63, pack(words[first:last], codes[first:last])
+        first, last, least = shared_windows(groups, width)
+        begins, stops = starts[first], ends[last + window - 2]
+        least = (least ^ np.uint64(2**63)).astype(np.int64)
+        for n, group, begin, stop in zip(first.tolist(), least.tolist(), begins.tolist(), stops.tolist()):
+            yield n, group, words[begin:stop]
 
     def sent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         copies: dict[bytes, int] = {}
@@ -200,8 +184,8 @@ def remove_repeated(docs: DataFrame, window: int = 35, key: str = "doc_id", text
         current, crowded = None, False
 
         def singly(packed: bytes) -> None:
-            for n, words in enumerate(packed_windows(packed, window)):
-                rows.append((_digest(packed), n, n + window, _digest(b"\0".join(words))))
+            for n, words in enumerate(windows_of(packed, window)):
+                rows.append((_digest(packed), n, n + window, _digest(words)))
 
         for batch in batches:
             for least, packed in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
@@ -262,16 +246,18 @@ def _ranges(rows: list[tuple[bytes, int, int, bytes | None]]) -> pa.RecordBatch:
 def _without(texts: pa.Array, ranges: pa.Array) -> pa.Array:
     """Each text without the words in its ranges."""
     sizes, removed, left = [], [], []
-    for text, own in zip(texts.to_pylist(), ranges.to_pylist()):
-        words = find_words(text or "")
-        kept = words
+    for text, own in zip(map(normal, texts.to_pylist()), ranges.to_pylist()):
+        size = text.count(b" ") + 1 if text else 0
+        kept = size
         if own:
-            covered = np.zeros(len(words) + 1, np.int64)
+            covered = np.zeros(size + 1, np.int64)
             np.add.at(covered, [r["begin"] for r in own], 1)
             np.add.at(covered, [r["end"] for r in own], -1)
-            kept = [words[n] for n in np.flatnonzero(np.cumsum(covered)[:-1] == 0)]
-        sizes.append(len(words))
-        removed.append(len(words) - len(kept))
-        left.append(" ".join(kept))
+            stay = np.flatnonzero(np.cumsum(covered)[:-1] == 0)
+            words, kept = text.split(b" "), len(stay)
+            text = b" ".join([words[n] for n in stay])
+        sizes.append(size)
+        removed.append(size - kept)
+        left.append(text.decode())
     return pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), pa.array(removed, pa.int64()),
                                        pa.array(left, pa.string())], ["n_words", "n_removed", "text"])
