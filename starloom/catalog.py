@@ -300,9 +300,26 @@ def deliveries(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_csv_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed raw rows of the valid delivered CSV files, bad records left out."""
-    from starloom.sources.csv_files import load_rows
-    return load_rows(deliveries(spark, folder))
+    """Load the delivered CSV files into a new raw table, one commit per file; its typed rows."""
+    from starloom.sinks.files import new_run_folder
+    from starloom.sources.csv_files import load_new_files, loaded_rows, stored_records
+    root = new_run_folder(spark, "files")
+    load_new_files(spark, deliveries(spark, folder), root)
+    return loaded_rows(stored_records(spark, root))
+
+
+#: Deliveries received before this moment are there for the first run of :func:`csv_load_ledger`.
+SECOND_RUN = "2022-07-01 00:00:00"
+
+
+def csv_load_ledger(spark: SparkSession, folder: str, cut: str = SECOND_RUN) -> DataFrame:
+    """Load what was delivered before ``cut``, then all that is new; what became of every delivery."""
+    from starloom.sinks.files import new_run_folder
+    from starloom.sources.csv_files import load_ledger, load_new_files
+    root, arrived = new_run_folder(spark, "ledger"), deliveries(spark, folder)
+    load_new_files(spark, arrived.where(F.col("received_at") < F.lit(cut).cast("timestamp_ntz")), root, run=1)
+    load_new_files(spark, arrived, root, run=2)
+    return load_ledger(spark, root)
 
 
 def csv_header_check(spark: SparkSession, folder: str) -> DataFrame:

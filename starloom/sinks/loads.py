@@ -9,6 +9,7 @@ until their owner removes them. One load at a time may write to a root.
 
 from __future__ import annotations
 
+import json
 import os
 import uuid
 
@@ -46,6 +47,33 @@ def append_to_log(entries: DataFrame, path: str) -> None:
     entries.coalesce(1).write.mode("append").parquet(path)
 
 
+def commit_entry(spark: SparkSession, path: str, name: str, entry: dict) -> None:
+    """Add ``entry`` to the ledger folder ``path`` as the JSON file ``name``, whole or not at all.
+
+    The file is written under a name that readers skip and then renamed. A ``name``
+    that is there already stays as it is.
+    """
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    target, draft = hadoop.Path(path, name), hadoop.Path(path, f"_{name}-{uuid.uuid4().hex}")
+    files = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.exists(target):
+        return
+    out = files.create(draft)
+    try:
+        out.write(json.dumps(entry).encode())
+    finally:
+        out.close()
+    if not files.rename(draft, target):
+        raise OSError(f"{target} could not be written")
+
+
+def read_ledger(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """All entries of a ledger folder; no rows before the first one."""
+    if not folder_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).json(path)
+
+
 def read_loads(spark: SparkSession, root: str, table: str, loads: list[str],
                schema: str | None = None) -> DataFrame:
     """Rows of ``table`` that ``loads`` wrote; other folders are not opened.
