@@ -262,6 +262,40 @@ def refresh_marts_after_load(spark: SparkSession, folder: str) -> DataFrame:
     return marts_job(spark, root)
 
 
+def replace_sales_months(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the star, then replace the months that the later batch restates; every month before and after."""
+    from starloom.plans.incremental import replace_months
+    root, _ = _built(spark, folder, "months")
+    return replace_months(spark, root, raw(spark, folder, DELTA), DELTA)
+
+
+def replace_star(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace the stored star by one that holds the later batch too, at the second attempt.
+
+    The first attempt stops after some tables. Rows per table before, after the stop and
+    at the end, as a reader finds them.
+    """
+    from starloom.plans.jobs import StoredStar
+    from starloom.plans.jobs import build_star_schema as build
+    root, _ = _built(spark, folder, "replaced")
+
+    def counts(name: str) -> DataFrame:
+        return StoredStar(spark, root).count_tables().withColumnRenamed("rows", name)
+
+    def stop(table: str) -> None:
+        if table == "dim_product":
+            raise InterruptedError(table)
+
+    before = counts("rows_before")
+    everything = raw(spark, folder).unionByName(raw(spark, folder, DELTA))
+    try:
+        build(spark, everything, root, written=stop)
+    except InterruptedError:
+        after_failure = counts("rows_after_failure")
+    build(spark, everything, root)
+    return before.join(after_failure, "table_name").join(counts("rows_after"), "table_name")
+
+
 def table_comments(spark: SparkSession, folder: str) -> DataFrame:
     """Comments of the star tables, read back from the catalog after writing them."""
     import uuid

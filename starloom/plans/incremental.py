@@ -16,7 +16,7 @@ from starloom.operators.checks import orphan_summary
 from starloom.operators.keys import with_surrogate_key
 from starloom.plans import star as S
 from starloom.plans.jobs import (
-    AUDIT_COLUMN, BATCH, FACT_PARTITIONS, StoredStar, publish_dimension, write_sales,
+    AUDIT_COLUMN, BATCH, FACT_PARTITIONS, StoredStar, month_number, publish_dimension, write_sales,
 )
 from starloom.schemas import DATE_COLUMNS, MEMBER_DIMS, STAR_TABLES, DimSpec
 from starloom.sinks.loads import load_folder, new_load
@@ -99,12 +99,23 @@ def fk_orphans(dims: dict[str, DataFrame], batch_raw: DataFrame) -> DataFrame:
     return out
 
 
-def apply_batch(spark: SparkSession, root: str, batch_raw: DataFrame, batch_id: str) -> DataFrame:
+def sale_months(raw: DataFrame) -> DataFrame:
+    """The months in which ``raw`` has a sale."""
+    return S.sales_rows(raw).select(
+        F.year("sale_date").alias("year"), F.month("sale_date").alias("month")).distinct()
+
+
+def apply_batch(spark: SparkSession, root: str, batch_raw: DataFrame, batch_id: str,
+                restates_months: bool = False) -> DataFrame:
     """Apply ``batch_raw`` to the star stored under ``root``; rows after and rows added per table.
 
     The merged dimensions and the batch's sales go to new folders and become
     part of the star together. A ``batch_id`` that the star already holds is left
     alone, whatever its rows: nothing is written and no row counts as new.
+
+    With ``restates_months`` the batch holds all sales of every month in which it has
+    one. They take the place of the sales stored for these months, all in the moment in
+    which the batch becomes part of the star; no stored file is changed.
     """
     stored = StoredStar(spark, root)
     counts_type = "table_name string, rows_after bigint, new_rows bigint"
@@ -129,8 +140,9 @@ def apply_batch(spark: SparkSession, root: str, batch_raw: DataFrame, batch_id:
     counts.append(("dim_date", after, after - dates.count()))
 
     sales, _ = write_sales(batch_raw, root, load, batch_id, after_sk=stored.last_sale_sk)
-    counts.append(("fact_sales", sum(row.rows for row in stored.batches) + sales, sales))
-    stored.finish(BATCH, batch_id, load, stored.last_sale_sk, sales)
+    months = [row.month for row in sale_months(batch_raw).select(month_number().alias("month")).collect()]
+    stored.finish(BATCH, batch_id, load, stored.last_sale_sk, sales, sorted(months) if restates_months else None)
+    counts.append(("fact_sales", StoredStar(spark, root).count_sales(), sales))
     return spark.createDataFrame(counts, counts_type)
 
 
@@ -139,15 +151,26 @@ def late_partitions(spark: SparkSession, root: str, batch_raw: DataFrame, batch_
     before = partition_counts(spark, root).withColumnRenamed("rows", "rows_before")
     apply_batch(spark, root, batch_raw, batch_id)
     after = partition_counts(spark, root).withColumnRenamed("rows", "rows_after")
-    touched = S.sales_rows(batch_raw).select(
-        F.year("sale_date").alias("year"), F.month("sale_date").alias("month")).distinct()
     return (
-        touched.join(before, FACT_PARTITIONS, "left").join(after, FACT_PARTITIONS)
+        sale_months(batch_raw).join(before, FACT_PARTITIONS, "left").join(after, FACT_PARTITIONS)
         .select("year", "month", F.coalesce("rows_before", F.lit(0)).cast("bigint").alias("rows_before"),
                 "rows_after")
     )
 
 
+def replace_months(spark: SparkSession, root: str, restated: DataFrame, batch_id: str) -> DataFrame:
+    """Replace the months that ``restated`` has sales in; every month before and after."""
+    before = partition_counts(spark, root).withColumnRenamed("rows", "rows_before")
+    apply_batch(spark, root, restated, batch_id, restates_months=True)
+    after = StoredStar(spark, root).read("fact_sales").groupBy(*FACT_PARTITIONS).agg(
+        F.count(F.lit(1)).alias("rows_after"), F.sum("sale_total_price").cast("decimal(22,2)").alias("revenue_after"))
+    replaced = sale_months(restated).withColumn("replaced", F.lit(True))
+    return before.join(after, FACT_PARTITIONS, "full").join(replaced, FACT_PARTITIONS, "left").select(
+        "year", "month", F.coalesce("replaced", F.lit(False)).alias("replaced"),
+        F.coalesce("rows_before", F.lit(0)).alias("rows_before"), F.coalesce("rows_after", F.lit(0)).alias("rows_after"),
+        "revenue_after")
+
+
 def partition_counts(spark: SparkSession, root: str) -> DataFrame:
     """Rows per stored (year, month) partition of the fact."""
     return StoredStar(spark, root).read("fact_sales").groupBy(*FACT_PARTITIONS).agg(
@@ -155,4 +178,4 @@ def partition_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 __all__ = ["apply_batch", "fk_orphans", "late_partitions", "members_to_refresh",
-           "merged_dimension", "new_members", "partition_counts"]
+           "merged_dimension", "new_members", "partition_counts", "replace_months"]

@@ -10,15 +10,17 @@ stopped job leaves the former star as it was, and reruns never duplicate rows.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.plans import marts as M
 from starloom.plans import star as S
-from starloom.schemas import DATE_COLUMNS, FACT_COLUMNS, MEMBER_DIMS, RAW_COLUMNS, STAR_COMMENTS
+from starloom.schemas import DATE_COLUMNS, FACT_COLUMNS, MEMBER_DIMS, STAR_COMMENTS, STAR_TABLES
 from starloom.sinks.files import counts_frame, write_counted
-from starloom.sinks.loads import append_to_log, load_folder, new_load, read_loads, read_log
+from starloom.sinks.loads import LOAD_COLUMN, append_to_log, load_folder, new_load, read_loads, read_log
 
 FACT_PARTITIONS = ["year", "month"]
 
@@ -30,10 +32,18 @@ FACT_SCHEMA = (
     "transaction_unit_price decimal(10,2), created_at timestamp, batch_id string, year int, month int"
 )
 
-# One row per finished load: what it was, its batch, and the fact row ids it used.
+# One row per finished load: what it was, its batch, the fact row ids it used, and the
+# months (as 202103) whose sales in earlier loads it replaced.
 LOG = "loads"
-LOG_SCHEMA = "number bigint, kind string, batch_id string, load string, after_sk bigint, rows bigint"
+LOG_SCHEMA = ("number bigint, kind string, batch_id string, load string, after_sk bigint, rows bigint, "
+              "months array<int>")
 BUILD, BATCH, MARTS = "build", "batch", "marts"
+TOTALS = "member_totals"
+
+
+def month_number() -> Column:
+    """A partition of the stored fact as one number."""
+    return F.col("year") * 100 + F.col("month")
 
 
 def with_audit(df: DataFrame) -> DataFrame:
@@ -105,27 +115,61 @@ class StoredStar:
 
     def read(self, table: str) -> DataFrame:
         loads = [row.load for row in self.batches]
-        if table == "fact_sales":  # without sales its folders hold no file to take a schema from
-            return read_loads(self.spark, self.root, table, loads, FACT_SCHEMA)
+        if table == "fact_sales":
+            return self.sales(self.batches)
         if table == "fact_rejects":
             return read_loads(self.spark, self.root, table, loads)
         return self.spark.read.parquet(self.folder(table))
 
+    def sales(self, batches: list) -> DataFrame:
+        """Fact rows that ``batches`` added, without the months that a later load replaced."""
+        stands = F.lit(True)
+        for row in batches:
+            replaced = sorted({m for later in self.batches if later.number > row.number for m in later.months or []})
+            if replaced:
+                stands &= (F.col(LOAD_COLUMN) != row.load) | ~month_number().isin(replaced)
+        # Without sales the folders hold no file to take a schema from.
+        return read_loads(self.spark, self.root, "fact_sales", [row.load for row in batches], FACT_SCHEMA, stands)
+
+    def count_sales(self) -> int:
+        """Rows of the fact; only replaced months need a look at the stored files."""
+        if any(row.months for row in self.batches):
+            return self.read("fact_sales").count()
+        return sum(row.rows for row in self.batches)
+
+    def since_marts(self) -> tuple[str | None, list]:
+        """The load whose stored totals still hold, and the batches that came after it.
+
+        After a new build or a replaced month no totals hold, and all batches are given.
+        """
+        marts = [row for row in self._log if row.kind == MARTS and self.batches and row.number > self.batches[0].number]
+        later = [row for row in self.batches if marts and row.number > marts[-1].number]
+        if not marts or any(row.months for row in later):
+            return None, self.batches
+        return marts[-1].load, later
+
     def mart(self, name: str) -> DataFrame:
         """A mart as the last finished :func:`build_marts` wrote it."""
         load = [row.load for row in self._log if row.kind == MARTS][-1]
         return self.spark.read.parquet(load_folder(self.root, os.path.join("marts", name), load))
 
+    def count_tables(self) -> DataFrame:
+        """(table_name, rows) of every table."""
+        counts = [self.read(table).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(table).alias("table_name"), "rows")
+                  for table in [*STAR_TABLES, "fact_rejects"]]
+        return reduce(DataFrame.unionByName, counts)
+
     def star(self) -> S.Star:
         dims = {spec.table: self.read(spec.table) for spec in MEMBER_DIMS}
         dims["dim_date"] = self.read("dim_date")
         return S.Star(dims=dims, fact=self.read("fact_sales"), rejects=self.read("fact_rejects"))
 
-    def finish(self, kind: str, batch_id: str, load: str, after_sk: int = 0, rows: int = 0) -> None:
+    def finish(self, kind: str, batch_id: str, load: str, after_sk: int = 0, rows: int = 0,
+               months: list[int] | None = None) -> None:
         """Make a completely written load part of the star."""
         number = self._log[-1].number + 1 if self._log else 1
         append_to_log(self.spark.createDataFrame(
-            [(number, kind, batch_id, load, after_sk, rows)], LOG_SCHEMA), os.path.join(self.root, LOG))
+            [(number, kind, batch_id, load, after_sk, rows, months)], LOG_SCHEMA), os.path.join(self.root, LOG))
 
 
 def publish_dimension(dim: DataFrame, path: str, table: str, key: str, sk: str) -> int:
@@ -160,14 +204,16 @@ def write_sales(raw: DataFrame, root: str, load: str, batch_id: str, after_sk: i
 INITIAL_BATCH = "initial"
 
 
-def build_star_schema(spark: SparkSession, raw: DataFrame, root: str,
-                      batch_id: str = INITIAL_BATCH) -> DataFrame:
+def build_star_schema(spark: SparkSession, raw: DataFrame, root: str, batch_id: str = INITIAL_BATCH,
+                      written: Callable[[str], None] = lambda table: None) -> DataFrame:
     """Build the star from ``raw`` and write it under ``root``; rows written per table.
 
     Dimensions are materialised once (checkpoint in the shared folder), their
     keys checked, then written; the fact looks up the surrogate keys in the
     written dimensions, so the windows that pick members run once. A star
-    already under ``root`` is replaced when all of this is done.
+    already under ``root`` is replaced when all of this is done. ``written`` is
+    called with the name of each dimension that is complete; an error that it raises
+    stops the build and leaves the former star as it was.
     """
     load = new_load()
     counts: list[tuple[str, int]] = []
@@ -175,12 +221,13 @@ def build_star_schema(spark: SparkSession, raw: DataFrame, root: str,
         counts.append((spec.table, publish_dimension(
             with_audit(S.dimension(raw, spec)), load_folder(root, spec.table, load),
             spec.table, spec.key, spec.sk)))
+        written(spec.table)
     counts.append(("dim_date", publish_dimension(
         with_audit(S.dim_date(raw)), load_folder(root, "dim_date", load),
         "dim_date", "sale_date", "date_sk")))
-    written, rejects = write_sales(raw, root, load, batch_id, after_sk=0)
-    counts += [("fact_sales", written), ("fact_rejects", rejects)]
-    StoredStar(spark, root).finish(BUILD, batch_id, load, 0, written)
+    sales, rejects = write_sales(raw, root, load, batch_id, after_sk=0)
+    counts += [("fact_sales", sales), ("fact_rejects", rejects)]
+    StoredStar(spark, root).finish(BUILD, batch_id, load, 0, sales)
     return counts_frame(spark, counts)
 
 
@@ -199,19 +246,21 @@ def assert_every_sale_joined(fact_rows: int, sales: int) -> None:
 def build_marts(spark: SparkSession, root: str) -> DataFrame:
     """Compute the marts over the star stored under ``root`` and write each one.
 
-    The fact is read once: one grouping-sets aggregation gives the totals of
-    every product, customer, store, supplier and date, which are materialised
-    in the shared checkpoint folder (one row per member) and shared by all
-    marts; no mart scans the fact again. The new marts replace the former ones
-    together, once all are written.
+    One grouping-sets aggregation gives the totals of every product, customer, store,
+    supplier and date (one row per member), which all marts share; no mart scans the
+    fact. The totals are stored. After a batch only the batch's sales are read and
+    added to them; all sales are read again only if months were replaced. The new marts
+    replace the former ones together, once all are written.
     """
     stored, load = StoredStar(spark, root), new_load()
     star = stored.star()
-    totals = M.all_member_totals(
-        star.fact.select(*M.MEMBER_KEYS, "sale_quantity", "sale_total_price",
-                         "transaction_unit_price"),
-        materialize=lambda df: df.checkpoint())
-    for key, frame in totals.items():
+    base, fresh = stored.since_marts()
+    totals = M.all_member_totals(stored.sales(fresh).select(
+        *M.MEMBER_KEYS, "sale_quantity", "sale_total_price", "transaction_unit_price"))
+    if base is not None:
+        totals = M.added_totals(spark.read.parquet(load_folder(root, TOTALS, base)), totals)
+    totals.write.parquet(load_folder(root, TOTALS, load))
+    for key, frame in M.totals_by_key(spark.read.parquet(load_folder(root, TOTALS, load))).items():
         star.extra[f"totals:{key}"] = frame
     counts = []
     for name, mart in M.MARTS.items():

@@ -56,23 +56,28 @@ def member_totals(fact: DataFrame, sk: str) -> DataFrame:
     return fact.groupBy(sk).agg(*_total_columns())
 
 
-def all_member_totals(fact: DataFrame,
-                      materialize: Callable[[DataFrame], DataFrame] | None = None
-                      ) -> dict[str, DataFrame]:
+def all_member_totals(fact: DataFrame) -> DataFrame:
     """The totals of :func:`member_totals` for every dimension key, from one pass over the fact.
 
     One grouping-sets aggregation feeds all five groupings; each map task
     combines its rows per grouping before the shuffle. The result has one row
     per member of each dimension, so it is small next to the fact.
-    ``materialize`` (for instance ``DataFrame.checkpoint``) is applied to the
-    combined aggregate before it is split, so it is computed once.
     """
-    both = fact.groupingSets([[k] for k in MEMBER_KEYS], *MEMBER_KEYS).agg(
+    return fact.groupingSets([[k] for k in MEMBER_KEYS], *MEMBER_KEYS).agg(
         *_total_columns(), *[F.grouping(k).alias(f"_by_{k}") for k in MEMBER_KEYS])
-    if materialize is not None:
-        both = materialize(both)
-    return {k: both.where(F.col(f"_by_{k}") == 0).select(k, "_rev", "_qty", "_orders", "_price",
-                                                          "_priced")
+
+
+def added_totals(before: DataFrame, more: DataFrame) -> DataFrame:
+    """Totals of all sales from those of the earlier ones and those of the later ones."""
+    keys = [*MEMBER_KEYS, *[f"_by_{k}" for k in MEMBER_KEYS]]
+    return before.unionByName(more).groupBy(*keys).agg(*[
+        F.sum(field.name).cast(field.dataType).alias(field.name)
+        for field in more.schema if field.name not in keys]).select(*more.columns)
+
+
+def totals_by_key(totals: DataFrame) -> dict[str, DataFrame]:
+    """:func:`all_member_totals` taken apart by dimension key."""
+    return {k: totals.where(F.col(f"_by_{k}") == 0).select(k, "_rev", "_qty", "_orders", "_price", "_priced")
             for k in MEMBER_KEYS}
 
 

@@ -13,7 +13,7 @@ import json
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 LOAD_COLUMN = "load"
@@ -75,11 +75,12 @@ def read_ledger(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def read_loads(spark: SparkSession, root: str, table: str, loads: list[str],
-               schema: str | None = None) -> DataFrame:
+               schema: str | None = None, where: Column | None = None) -> DataFrame:
     """Rows of ``table`` that ``loads`` wrote; other folders are not opened.
 
     ``schema`` (without the load column) is needed where a table may hold no file at all.
+    ``where`` may also name the load column.
     """
     reader = spark.read if schema is None else spark.read.schema(f"{schema}, {LOAD_COLUMN} string")
-    return reader.parquet(os.path.join(root, table)).where(
-        F.col(LOAD_COLUMN).isin(loads)).drop(LOAD_COLUMN)
+    rows = reader.parquet(os.path.join(root, table)).where(F.col(LOAD_COLUMN).isin(loads))
+    return (rows if where is None else rows.where(where)).drop(LOAD_COLUMN)

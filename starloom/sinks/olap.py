@@ -12,13 +12,17 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starloom.plans import marts as M
 from starloom.plans.star import Star
 from starloom.sinks.files import counts_frame, write_counted
+from starloom.sinks.loads import append_to_log, load_folder, new_load, read_log
 
 OLAP_MARTS = list(M.OLAP_SORT_KEYS)
 
+LOG, LOG_SCHEMA = "loads", "number bigint, load string"
+
 
 def table_clause(sort_key: list[str]) -> str:
     """The columnar store's table clause for ``sort_key`` (an unsorted table when empty)."""
@@ -43,15 +47,26 @@ def sorted_layout(df: DataFrame, sort_key: list[str], files: int | None = None)
 
 
 def write_olap_files(spark: SparkSession, star: Star, root: str) -> DataFrame:
-    """Write the six columnar marts to the new folder ``root``; (mart, sort key, rows written)."""
-    rows = []
+    """Replace the six columnar marts under ``root``; (mart, sort key, rows written).
+
+    Readers (:func:`olap_mart`) find the former marts until all new ones are written.
+    """
+    load, rows = new_load(), []
     for name in OLAP_MARTS:
         key = M.OLAP_SORT_KEYS[name]
-        written = write_counted(sorted_layout(M.MARTS[name](star), key),
-                                os.path.join(root, name))
+        written = write_counted(sorted_layout(M.MARTS[name](star), key), load_folder(root, name, load))
         rows.append((name, ", ".join(key), written))
+    log = os.path.join(root, LOG)
+    number = read_log(spark, log, LOG_SCHEMA).count() + 1
+    append_to_log(spark.createDataFrame([(number, load)], LOG_SCHEMA), log)
     return spark.createDataFrame(rows, "mart_name string, sort_key string, rows bigint")
 
 
-__all__ = ["OLAP_MARTS", "counts_frame", "sorted_layout", "table_clause", "write_olap_files",
+def olap_mart(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The columnar mart ``name`` as the last finished :func:`write_olap_files` left it."""
+    last = read_log(spark, os.path.join(root, LOG), LOG_SCHEMA).orderBy(F.desc("number")).first()
+    return spark.read.parquet(load_folder(root, name, last.load))
+
+
+__all__ = ["OLAP_MARTS", "counts_frame", "olap_mart", "sorted_layout", "table_clause", "write_olap_files",
            "write_olap_jdbc"]

@@ -192,3 +192,62 @@ def test_written_marts_equal_marts_from_raw_rows(spark, sf0001, scratch):
         got = sorted(map(tuple, J.StoredStar(spark, root).mart(name).collect()), key=repr)
         assert counts[name] == len(want)
         assert got == want, name
+
+
+def test_months_are_replaced_and_marts_follow(spark, sf0001, scratch):
+    root = os.path.join(scratch, "star")
+    base, delta = raw(spark, sf0001), raw(spark, sf0001, "sales_raw_delta")
+    march, others = "sale_date BETWEEN '2022-03-01' AND '2022-03-31'", "sale_date NOT BETWEEN '2022-03-01' AND '2022-03-31'"
+    restated = delta.withColumn("sale_date", F.to_date(F.lit("2022-03-05")))
+
+    def files() -> dict:
+        paths = [os.path.join(folder, name) for folder, _, names in os.walk(os.path.join(root, "fact_sales"))
+                 for name in names]
+        return {path: (os.path.getmtime(path), os.path.getsize(path)) for path in paths}
+
+    def assert_marts_hold(rows) -> None:
+        J.build_marts(spark, root)
+        for name in ("mart_monthly_trends", "mart_store_avg_order", "mart_sales_by_supplier_country"):
+            got = sorted(map(tuple, J.StoredStar(spark, root).mart(name).collect()), key=repr)
+            assert got == sorted(map(tuple, M.MARTS[name](S.keyless_star(rows)).collect()), key=repr), name
+
+    J.build_star_schema(spark, base, root)
+    J.build_marts(spark, root)
+    I.apply_batch(spark, root, delta.where(others), "late")
+    totals, fresh = J.StoredStar(spark, root).since_marts()
+    assert totals is not None and [row.batch_id for row in fresh] == ["late"]  # old sales are not read again
+    both = base.unionByName(delta.where(others))
+    assert_marts_hold(both)
+
+    before = files()
+    rows = {(r.year, r.month): r for r in I.replace_months(spark, root, restated, "march").collect()}
+    assert [month for month, row in rows.items() if row.replaced] == [(2022, 3)]
+    assert rows[2022, 3].rows_before == S.sales_rows(both).where(march).count() > 0
+    assert rows[2022, 3].rows_after == S.sales_rows(restated).count()
+    assert all(row.rows_before == row.rows_after for row in rows.values() if not row.replaced)
+    after = files()
+    assert before.items() <= after.items()
+    I.replace_months(spark, root, restated, "march")
+    assert files() == after
+    assert J.StoredStar(spark, root).since_marts()[0] is None
+    fact = J.StoredStar(spark, root).read("fact_sales")
+    assert fact.count() == S.sales_rows(both).where(others).count() + rows[2022, 3].rows_after
+
+
+def test_a_broken_replacement_leaves_the_old_star(spark, sf0001):
+    from starloom import catalog
+    both = raw(spark, sf0001).unionByName(raw(spark, sf0001, "sales_raw_delta"))
+    rows = {r.table_name: r for r in catalog.replace_star(spark, sf0001).collect()}
+    assert sorted(rows) == sorted([*STAR_TABLES, "fact_rejects"])
+    assert all(row.rows_before == row.rows_after_failure for row in rows.values())
+    assert rows["fact_sales"].rows_before == S.sales_rows(raw(spark, sf0001)).count()
+    assert rows["fact_sales"].rows_after == S.sales_rows(both).count()
+
+
+def test_columnar_marts_are_replaced_in_place(spark, sf0001, scratch):
+    from starloom.sinks.olap import OLAP_MARTS, olap_mart, write_olap_files
+    base = raw(spark, sf0001)
+    for part in (base, base.where("id % 2 = 0")):
+        written = {r.mart_name: r.rows for r in write_olap_files(spark, S.keyless_star(part), scratch).collect()}
+        assert sorted(written) == sorted(OLAP_MARTS)
+        assert all(olap_mart(spark, scratch, name).count() == rows for name, rows in written.items())
