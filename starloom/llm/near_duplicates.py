@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.components import Forest, components
-from starloom.llm.pieces import Memo, kept_in_worker
+from starloom.llm.words import normal, word_bounds, word_hashes
 from starloom.sinks.files import new_run_folder
 
 WORDS, PERCENT = 5, 80
@@ -45,11 +45,10 @@ def shingles(text: str | None, words: int = WORDS) -> np.ndarray:
     Words are divided by ASCII white space. A text with fewer words is one
     shingle, one without words has none.
     """
-    digest = kept_in_worker("words", lambda: Memo(lambda word: xxhash.xxh3_64_digest(word))).__getitem__
-    parts = (text or "").encode("utf-8", "replace").lower().split()
-    if not parts:
-        return np.empty(0, np.uint64)
-    one = np.frombuffer(b"".join(map(digest, parts)), np.uint64)
+    lowered = normal(text).lower()
+    one = word_hashes(lowered, word_bounds(lowered)[0])
+    if not len(one):
+        return one
     runs = max(len(one) - words + 1, 1)
     mixed = np.full(runs, min(len(one), words), np.uint64)
     for n in range(min(words, len(one))):
@@ -76,31 +75,37 @@ def _row(key: str, text: str) -> Column:
 
 
 def _signed(docs: DataFrame, key: str, text: str, words: int) -> DataFrame:
-    """(key, row, n_shingles, node, signature) per document; a node is a distinct set of shingles."""
+    """(key, row, n_shingles, node, signature, marks) per document; a node is a distinct set of shingles.
+
+    ``marks`` is the last byte of each signature value, enough to tell how alike two texts are.
+    """
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, nodes, signatures = [], [], []
+            sizes, nodes, signatures, marks = [], [], [], []
             for value in batch.column(2):
                 found = shingles(value.as_py(), words)
                 sizes.append(len(found))
                 nodes.append(_node(found) if len(found) else None)
-                signatures.append(signature(found).astype(">u4").tobytes() if len(found) else None)
+                values = signature(found) if len(found) else None
+                signatures.append(None if values is None else values.astype(">u4").tobytes())
+                marks.append(None if values is None else values.astype(np.uint8).tobytes())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(sizes, pa.int64()), pa.array(nodes, pa.binary()),
-                 pa.array(signatures, pa.binary())], names=["key", "row", "n_shingles", "node", "signature"])
+                 pa.array(signatures, pa.binary()), pa.array(marks, pa.binary())],
+                names=["key", "row", "n_shingles", "node", "signature", "marks"])
 
     kind = docs.schema[key].dataType.simpleString()
     return docs.select(F.col(key).alias("key"), _row(key, text).alias("row"), text).mapInArrow(
-        signed, f"key {kind}, row bigint, n_shingles bigint, node binary, signature binary")
+        signed, f"key {kind}, row bigint, n_shingles bigint, node binary, signature binary, marks binary")
 
 
 def _families(nodes: DataFrame) -> DataFrame:
     """Links (node, root) between texts with alike signatures that are neighbours in a tree."""
     size = 4 * DEPTH
-    trees = nodes.select("node", "signature", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"))
-    # A tree's own values lead; the last byte of each value is enough to tell how alike two texts are.
-    ordered = (trees.select("tree", F.substring("signature", F.col("tree") * size + 1, F.lit(size)).alias("order"),
-                            "node", "signature")
+    # Only a tree's own values travel in full.
+    ordered = (nodes.select("node", "marks", F.posexplode(F.array(*[
+        F.substring("signature", tree * size + 1, size) for tree in range(TREES)])).alias("tree", "order"))
+               .select("tree", "order", "node", "marks")
                .repartitionByRange("tree", "order").sortWithinPartitions("tree", "order"))
 
     def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,7 +113,7 @@ def _families(nodes: DataFrame) -> DataFrame:
         for batch in batches:
             tree = batch.column(0).to_numpy()
             order = np.frombuffer(b"".join(batch.column(1).to_pylist()), ">u4").reshape(-1, DEPTH)[:, :ROOT]
-            values = np.frombuffer(b"".join(batch.column(3).to_pylist()), np.uint8).reshape(len(tree), -1)[:, 3::4]
+            values = np.frombuffer(b"".join(batch.column(3).to_pylist()), np.uint8).reshape(len(tree), -1)
             node = np.array(batch.column(2).to_pylist(), object)
             if last is not None:
                 tree, order, values, node = (np.concatenate(x) for x in zip(last, (tree, order, values, node)))
@@ -179,7 +184,7 @@ def near_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", words:
     rows = stored(_signed(docs, key, text, words), "signed")
     # Copies have one node; only one of them is compared with other texts.
     nodes = stored(rows.filter("node IS NOT NULL").groupBy("node").agg(
-        F.min(F.struct("row", "signature")).alias("first")).select("node", "first.*"), "nodes")
+        F.min(F.struct("row", "signature", "marks")).alias("first")).select("node", "first.*"), "nodes")
     linked = components(_families(nodes))
     members = linked.select(F.col("root").alias("family"), "node").unionByName(
         linked.select(F.col("root").alias("family"), F.col("root").alias("node")).distinct())

@@ -17,7 +17,7 @@ _PIECE = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|\s+")
 pieces = _PIECE.findall
 
 #: Entries of each of a memo's two halves.
-MEMO_ENTRIES = 200_000
+MEMO_ENTRIES = 100_000
 MEMO_PIECE_CHARS = 64
 
 

@@ -19,6 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.llm.words import normal, word_bounds, word_hashes
 from starloom.sinks.files import new_run_folder
 
 #: Words of a minimiser.
@@ -32,33 +33,6 @@ KNOWN_STRINGS = 400_000
 #: Strings of one minimiser that a task compares in memory; beyond, their windows are counted by Spark.
 BUCKET_STRINGS = 20_000
 
-# A word's hash adds up a random number per byte times one per place.
-_BYTES, _PLACES = np.random.default_rng(7).integers(1, 2**63, size=(2, 256), dtype=np.uint64) | np.uint64(1)
-
-
-def normal(text: str | None) -> bytes:
-    """The words of a text, which ASCII white space separates, joined by one space."""
-    return b" ".join((text or "").encode().split())
-
-
-def word_bounds(text: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Where each word of a normal text starts and ends."""
-    if not text:
-        return np.zeros(0, int), np.zeros(0, int)
-    spaces = np.flatnonzero(np.frombuffer(text, np.uint8) == 32)
-    return np.append(0, spaces + 1), np.append(spaces, len(text))
-
-
-def word_hashes(text: bytes, starts: np.ndarray) -> np.ndarray:
-    """A hash per word. It orders windows; words are compared in full."""
-    if not len(starts):
-        return np.zeros(0, np.uint64)
-    place = np.arange(len(text)) - np.repeat(starts, np.diff(starts, append=len(text)))
-    held = np.frombuffer(text, np.uint8)
-    values = _BYTES[held] * _PLACES[place & 255]
-    values[held == 32] = 0
-    return np.add.reduceat(values, starts)
-
 
 def word_groups(hashes: np.ndarray) -> np.ndarray:
     """A number for every group of consecutive words, below 2**63."""
