@@ -12,6 +12,7 @@ sent at most twice by each task.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -25,14 +26,18 @@ from starloom.sinks.files import new_run_folder
 #: Words of a minimiser.
 GROUP_WORDS = 3
 #: Texts from which frequent word groups are taken; they change where windows go, never results.
-SAMPLE_TEXTS = 10_000
+SAMPLE_TEXTS = 4_000
 #: A word group is frequent if the sample holds it this often; the most frequent ones are broadcast.
-OFTEN, FREQUENT = 5, 65_535
+OFTEN, FREQUENT = 4, 65_535
 #: Strings sent that a task remembers.
 KNOWN_STRINGS = 400_000
+#: Rows that a task hands on at once.
+ROWS_AT_ONCE = 20_000
 #: Strings of one minimiser that a task compares in memory; beyond, their windows are counted by Spark.
 BUCKET_STRINGS = 20_000
 
+_LAST_BITS = np.uint64((1 << 20) - 1)
+
 
 def word_groups(hashes: np.ndarray) -> np.ndarray:
     """A number for every group of consecutive words, below 2**63."""
@@ -117,17 +122,21 @@ def remove_repeated(docs: DataFrame, window: int = 35, key: str = "doc_id", text
     spark, kind = docs.sparkSession, docs.schema[key].dataType.simpleString()
     texts = docs.select(F.col(key).alias("key"), F.xxhash64(text).alias("content"),
                         F.coalesce(text, F.lit("")).alias("text"))
-    frequent = spark.sparkContext.broadcast(_frequent(texts.select("text")))
+    often = _frequent(texts.select("text"))
+    # Most groups are told from frequent ones by their last 20 bits.
+    marked = np.zeros(1 << 20, bool)
+    marked[often & _LAST_BITS] = True
+    frequent = spark.sparkContext.broadcast((often, marked))
     strings_of_one, width = BUCKET_STRINGS, window - GROUP_WORDS + 1
 
     def strings(value: str) -> Iterator[tuple[int, int, bytes]]:
         """(first word, minimiser, words) of each stretch of windows in a text."""
-        words, often = normal(value), frequent.value
+        words, (often, marked) = normal(value), frequent.value
         starts, ends = word_bounds(words)
         groups = word_groups(word_hashes(words, starts))
-        if len(often):
-            known = often[np.minimum(np.searchsorted(often, groups), len(often) - 1)] == groups
-            groups |= known.astype(np.uint64) << np.uint64(63)
+        maybe = np.flatnonzero(marked[groups & _LAST_BITS])
+        known = maybe[often[np.searchsorted(often, groups[maybe]) % max(len(often), 1)] == groups[maybe]]
+        groups[known] |= np.uint64(2**63)
         first, last, least = shared_windows(groups, width)
         begins, stops = starts[first], ends[last + window - 2]
         least = (least ^ np.uint64(2**63)).astype(np.int64)
@@ -136,20 +145,23 @@ def remove_repeated(docs: DataFrame, window: int = 35, key: str = "doc_id", text
 
     def sent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         copies: dict[bytes, int] = {}
-        for batch in batches:
-            for value in batch.column(0):
-                out = []
-                for _, least, packed in strings(value.as_py()):
-                    digest = _digest(packed)
-                    copies[digest] = copies.get(digest, 0) + 1
-                    if copies[digest] <= 2:  # two copies tell that a string occurs again
-                        out.append((least, packed))
-                if len(copies) > KNOWN_STRINGS:
-                    copies.clear()
-                if out:
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([row[0] for row in out], pa.int64()), pa.array([row[1] for row in out], pa.binary())],
-                        ["least", "packed"])
+
+        def rows() -> Iterator[tuple[int, bytes]]:
+            for batch in batches:
+                for value in batch.column(0):
+                    for _, least, packed in strings(value.as_py()):
+                        digest = _digest(packed)
+                        number = copies[digest] = copies.get(digest, 0) + 1
+                        if number <= 2:  # two copies tell that a string occurs again
+                            yield least, packed
+                    if len(copies) > KNOWN_STRINGS:
+                        copies.clear()
+
+        found = rows()
+        while part := list(islice(found, ROWS_AT_ONCE)):
+            least, packed = zip(*part)
+            yield pa.RecordBatch.from_arrays([pa.array(least, pa.int64()), pa.array(packed, pa.binary())],
+                                             ["least", "packed"])
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Repeated ranges of strings, which come ordered by minimiser."""
@@ -182,14 +194,14 @@ def remove_repeated(docs: DataFrame, window: int = 35, key: str = "doc_id", text
 
     def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for n, value in enumerate(batch.column(2)):
-                found = [(first, _digest(packed)) for first, _, packed in strings(value.as_py())]
-                if found:
-                    same = pa.array([n] * len(found))
-                    yield pa.RecordBatch.from_arrays(
-                        [batch.column(0).take(same), batch.column(1).take(same),
-                         pa.array([row[0] for row in found], pa.int32()), pa.array([row[1] for row in found])],
-                        ["key", "content", "first", "string"])
+            found = ((n, first, _digest(packed)) for n, value in enumerate(batch.column(2))
+                     for first, _, packed in strings(value.as_py()))
+            while part := list(islice(found, ROWS_AT_ONCE)):
+                row, first, string = zip(*part)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(pa.array(row)), batch.column(1).take(pa.array(row)),
+                     pa.array(first, pa.int32()), pa.array(string, pa.binary())],
+                    ["key", "content", "first", "string"])
 
     folder = new_run_folder(spark, "passages")
     (texts.select("text").mapInArrow(sent, "least bigint, packed binary")
