@@ -70,15 +70,19 @@ def windows_of(words: bytes, window: int) -> Iterator[bytes]:
 
 def repeated_ranges(copies: dict[bytes, int], window: int) -> Iterator[tuple[bytes, int, int]]:
     """(string, first word, word after the last) of all that lies in windows occurring twice or more."""
+    if len(copies) == 1:
+        for packed, number in copies.items():
+            if number > 1:
+                yield packed, 0, packed.count(b" ") + 1
+        return
     seen: dict[bytes, tuple[bytes, int]] = {}
     again: dict[bytes, set[int]] = {}
     for packed, number in copies.items():
-        if number > 1 or len(copies) > 1:
-            for n, held in enumerate(windows_of(packed, window)):
-                other = seen.setdefault(held, (packed, n))
-                if number > 1 or other != (packed, n):
-                    again.setdefault(packed, set()).add(n)
-                    again.setdefault(other[0], set()).add(other[1])
+        for n, held in enumerate(windows_of(packed, window)):
+            other = seen.setdefault(held, (packed, n))
+            if number > 1 or other != (packed, n):
+                again.setdefault(packed, set()).add(n)
+                again.setdefault(other[0], set()).add(other[1])
     for packed, starts in again.items():
         ordered = np.array(sorted(starts))
         for part in np.split(ordered, np.flatnonzero(np.diff(ordered) > 1) + 1):
