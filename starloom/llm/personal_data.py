@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 CONTEXT_CHARS = 40
+#: Characters per slice of a text, and items whose results are gathered at a time.
+SLICE_CHARS, PART = 1_000, 250
 #: Spans beyond the base rules need at least this score.
 ACCEPTED = 0.5
 CONTEXT_BONUS = 0.3
@@ -86,32 +88,68 @@ KINDS = list(dict.fromkeys(rule.kind for rule in RULES))
 _SPAN = "struct<kind:string,start:int,end:int,score:double,base:boolean>"
 
 
-def _spans(text: Column, rule: Rule) -> Column:
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` worked out once however often it is read."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _sliced(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(f"(?s).{{1,{SLICE_CHARS}}}"), F.lit(0))
+
+
+def _cut(slices: Column, start: Column, length: Column) -> Column:
+    """``length`` characters from ``start`` on, without reading the text up to there."""
+    first = F.floor(start / SLICE_CHARS).cast("int")
+    within = start % SLICE_CHARS
+    some = F.slice(slices, first + 1, F.floor((within + length) / SLICE_CHARS).cast("int") + 1)
+    return F.substring(F.array_join(some, ""), within + 1, length)
+
+
+def _walk(items: Column, of: str, step: Callable[[Column, Column], tuple[Column, Column, Column]]) -> Column:
+    """The results of going through ``items`` with a position in the text, as an array of ``of``.
+
+    ``step(position, item)`` gives the next position, whether there are results, and
+    an array of them. Each step copies what has been gathered, so that is done in parts.
+    """
+    def add(acc: Column, item: Column) -> Column:
+        at, some, results = step(acc["at"], item)
+        return F.struct(at.alias("at"), F.when(some, F.concat(acc["found"], results))
+                        .otherwise(acc["found"]).alias("found"))
+
+    def add_part(acc: Column, items: Column) -> Column:
+        start = F.struct(acc["at"].alias("at"), F.array().cast(f"array<{of}>").alias("found"))
+        return _bound(F.aggregate(items, start, add), lambda part: F.struct(
+            part["at"].alias("at"), F.concat(acc["parts"], F.array(part["found"])).alias("parts")))
+
+    def through(items: Column) -> Column:
+        start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<array<{of}>>").alias("parts"))
+        firsts = F.sequence(F.lit(1), F.greatest(F.size(items), F.lit(1)), F.lit(PART))
+        return F.aggregate(firsts, start, lambda acc, first: add_part(acc, F.slice(items, first, F.lit(PART))),
+                           lambda acc: F.flatten(acc["parts"]))
+
+    return _bound(items, through)
+
+
+def _spans(text: Column, slices: Column, rule: Rule) -> Column:
     """All confirmed spans of one rule, in order; failing matches are dropped without a retry."""
     found = F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(0))
     parts = F.arrays_zip(F.split(text, rule.pattern, -1).alias("gap"), found.alias("value"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,value:string>>").alias("seen"))
 
-    def step(acc: Column, part: Column) -> Column:
-        begin = acc["at"] + F.length(part["gap"])
-        span = F.struct(begin.alias("start"), part["value"].alias("value"))
-        return F.struct((begin + F.coalesce(F.length(part["value"]), F.lit(0))).alias("at"),
-                        F.when(part["value"].isNull(), acc["seen"])
-                        .otherwise(F.concat(acc["seen"], F.array(span))).alias("seen"))
+    def step(at: Column, part: Column) -> tuple[Column, Column, Column]:
+        begin = at + F.length(part["gap"])
+        end = begin + F.coalesce(F.length(part["value"]), F.lit(0))
+        return end, part["value"].isNotNull() & rule.valid(part["value"]), F.array(
+            F.struct(begin.alias("start"), end.alias("end")))
 
     def described(span: Column) -> Column:
-        before = F.substring(text, F.greatest(span["start"] - CONTEXT_CHARS, F.lit(0)) + 1,
-                             F.least(span["start"], F.lit(CONTEXT_CHARS)))
-        after = F.substring(text, span["start"] + F.length(span["value"]) + 1, F.lit(CONTEXT_CHARS))
-        nearby = F.concat_ws(" ", before, after)
+        before = F.least(span["start"], F.lit(CONTEXT_CHARS))
+        nearby = F.concat_ws(" ", _cut(slices, span["start"] - before, before),
+                             _cut(slices, span["end"], F.lit(CONTEXT_CHARS)))
         score = F.lit(rule.score) + F.when(nearby.rlike(rule.context), CONTEXT_BONUS).otherwise(0.0)
-        return F.struct(F.lit(rule.kind).alias("kind"), span["start"].alias("start"),
-                        (span["start"] + F.length(span["value"])).alias("end"),
+        return F.struct(F.lit(rule.kind).alias("kind"), span["start"].alias("start"), span["end"].alias("end"),
                         F.least(score, F.lit(1.0)).alias("score"), F.lit(rule.base).alias("base"))
 
-    confirmed = F.filter(F.aggregate(parts, start, step, lambda acc: acc["seen"]),
-                         lambda span: rule.valid(span["value"]))
-    spans = F.transform(confirmed, described)
+    spans = F.transform(_walk(parts, "struct<start:int,end:int>", step), described)
     if not rule.base:
         spans = F.filter(spans, lambda span: span["score"] >= ACCEPTED)
     return F.when(text.rlike(rule.trigger), spans.cast(f"array<{_SPAN}>")).otherwise(
@@ -124,22 +162,26 @@ def find_personal_data(docs: DataFrame, text: str = "text", to: str = "spans") -
     Sorted by kind in the order of ``KINDS``, then start. Spans of base rules are
     always given; others only once, when no base span is the same, and when
     their score with the context on both sides is high enough. NULL and empty
-    texts have none.
+    texts have none. A column named like ``to`` is replaced. Time grows with the
+    length of a text, not with its square.
     """
     value = F.coalesce(F.col(text), F.lit(""))
-    base = F.concat(*[_spans(value, rule) for rule in RULES if rule.base])
-    more = F.concat(*[_spans(value, rule) for rule in RULES if not rule.base])
-    place = lambda span: F.struct(span["kind"], span["start"], span["end"])
-    found = docs.select("*", F.when(value.rlike("[0-9@]"), F.struct(
-        base.alias("base"), more.alias("more"))).alias("_found"))
     order = {kind: n for n, kind in enumerate(KINDS)}
     rank = lambda span: reduce(lambda rest, kind: F.when(span["kind"] == kind, order[kind]).otherwise(rest),
                                KINDS, F.lit(len(KINDS)))
-    added = F.filter("_found.more", lambda span: ~F.exists("_found.base", lambda b: place(b) == place(span)))
-    spans = F.array_sort(F.concat("_found.base", added), lambda a, b: F.when(
-        rank(a) != rank(b), rank(a) - rank(b)).otherwise(a["start"] - b["start"]))
-    return found.withColumn(to, F.when(F.size(F.concat("_found.base", "_found.more")) > 0, spans).otherwise(
-        F.array().cast(f"array<{_SPAN}>"))).drop("_found")
+
+    def compared(a: Column, b: Column) -> Column:
+        return (F.when(rank(a) != rank(b), rank(a) - rank(b)).when(a["start"] != b["start"], a["start"] - b["start"])
+                .otherwise(b["base"].cast("int") - a["base"].cast("int")))
+
+    def is_new(spans: Column) -> Callable[[Column, Column], Column]:
+        # A kind has one base rule and one other at most, so the same span stands just before.
+        same = lambda a, b: (a["kind"] == b["kind"]) & (a["start"] == b["start"]) & (a["end"] == b["end"])
+        return lambda span, n: span["base"] | (n == 0) | ~same(F.get(spans, F.greatest(n - 1, F.lit(0))), span)
+
+    every = _bound(_sliced(value), lambda slices: F.concat(*[_spans(value, slices, rule) for rule in RULES]))
+    spans = _bound(F.array_sort(every, compared), lambda spans: F.filter(spans, is_new(spans)))
+    return docs.withColumn(to, F.when(value.rlike("[0-9@]"), spans).otherwise(F.array().cast(f"array<{_SPAN}>")))
 
 
 def mask_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -151,16 +193,16 @@ def mask_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     value = F.col(text)
     in_order = F.array_sort("_spans", lambda a, b: F.when(
         a["start"] != b["start"], a["start"] - b["start"]).otherwise(b["end"] - a["end"]))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
+    # The end of the text is a span without a kind, so that what follows the last one is kept.
+    end = F.struct(F.lit(None).cast("string").alias("kind"), F.length(value).alias("start"),
+                   F.length(value).alias("end"), F.lit(None).cast("double").alias("score"), F.lit(True).alias("base"))
 
-    def step(acc: Column, span: Column) -> Column:
-        gap = F.substring(value, acc["at"] + 1, F.greatest(span["start"] - acc["at"], F.lit(0)))
-        mask = F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))
-        return F.struct(F.greatest(acc["at"], span["end"]).alias("at"),
-                        F.when(span["end"] <= acc["at"], acc["parts"])
-                        .otherwise(F.concat(acc["parts"], F.array(gap, mask))).alias("parts"))
+    def masked(slices: Column) -> Column:
+        def step(at: Column, span: Column) -> tuple[Column, Column, Column]:
+            gap = _cut(slices, at, F.greatest(span["start"] - at, F.lit(0)))
+            mask = F.coalesce(F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]")), F.lit(""))
+            return F.greatest(at, span["end"]), span["end"] > at, F.array(gap, mask)
+        return F.array_join(_walk(F.concat(in_order, F.array(end)), "string", step), "")
 
-    masked = F.aggregate(in_order, start, step, lambda acc: F.concat(
-        F.array_join(acc["parts"], ""), F.substring(value, acc["at"] + 1, F.length(value))))
     return find_personal_data(docs, text, to="_spans").withColumn(
-        text, F.when(F.size("_spans") > 0, masked).otherwise(value)).drop("_spans")
+        text, F.when(F.size("_spans") > 0, _bound(_sliced(value), masked)).otherwise(value)).drop("_spans")

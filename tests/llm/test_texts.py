@@ -185,3 +185,15 @@ def test_masks_cover_what_is_found(spark):
 def test_extra_columns_stay(odd_docs):
     assert mask_personal_data(odd_docs).columns == odd_docs.columns
     assert odd_docs.filter(F.col("score").isNotNull()).count() == len(ODD_TEXTS) + 1
+
+
+def test_personal_data_in_very_long_texts(spark):
+    """Thousands of numbers and addresses, made up for the test, against a plain search."""
+    numbers = ", ".join(str(10 + n % 90) for n in range(20_000))
+    mails = " ".join(f"é user{n}@mail{n % 7}.example," for n in range(3_000))
+    docs = spark.createDataFrame([(1, numbers), (2, mails)], "doc_id int, text string")
+    found = {row.doc_id: [(s.kind, s.start, s.end) for s in row.spans] for row in find_personal_data(docs).collect()}
+    plain = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
+    assert found == {1: [], 2: [("email", *match.span()) for match in plain.finditer(mails)]}
+    masked = {row.doc_id: row.text for row in mask_personal_data(docs).collect()}
+    assert masked == {1: numbers, 2: plain.sub("[EMAIL]", mails)}
