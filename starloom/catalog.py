@@ -16,7 +16,7 @@ from starloom.operators.checks import check_unique as _check_unique
 from starloom.operators.checks import null_counts
 from starloom.operators.keys import with_surrogate_key
 from starloom.operators.profile import profile
-from starloom.plans import insights
+from starloom.plans import baskets, insights
 from starloom.plans import marts as M
 from starloom.plans import star as S
 from starloom.schemas import DIMS_BY_NAME, MEMBER_DIMS, REQUIRED_SOURCE_COLUMNS
@@ -166,6 +166,11 @@ def mart_seasonality(spark: SparkSession, folder: str) -> DataFrame:
     return insights.seasonality(raw(spark, folder))
 
 
+def mart_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """For each product, the products most often bought by the same customers."""
+    return baskets.bought_together(raw(spark, folder))
+
+
 def dimension_stability(spark: SparkSession, folder: str) -> DataFrame:
     """Per dimension attribute, members with changing or undecided values."""
     return insights.attribute_stability(raw(spark, folder))
