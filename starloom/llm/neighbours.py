@@ -4,11 +4,12 @@ Vectors are scaled to length one, turned by a random rotation and kept in lists
 around centres. After the rotation any few dimensions are a fair sample of the
 whole distance. So within each probed list, distances grow block by block of
 dimensions, and a test drops candidates whose distance so far is too large for
-them to end up among the nearest. Scores of those that stay are exact.
+them to end up among the nearest found before. Scores of those that stay are exact.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -24,8 +25,10 @@ FIT_ROUNDS = 8
 PROBED, LEAST_FOUND = 0.8, 200
 #: Dimensions per block, and how many standard errors too far a candidate must be.
 BLOCK, DOUBT = 16, 1.0
-#: Vectors of a list that are searched by one call, and queries.
-SLOT, BATCH = 150, 2_000
+#: Parts that the vectors are dealt to, queries that meet a part together, and vectors compared at once.
+SHARDS, BATCH, COMPARED = 16, 2_000, 100
+#: Pairs that are measured in full at once.
+PAIRS = 20_000
 
 
 class Index(NamedTuple):
@@ -42,7 +45,7 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
-    return np.array(column.to_pylist(), np.float64).reshape(len(column), -1)
+    return np.asarray(column.flatten(), np.float64).reshape(len(column), -1)
 
 
 def fit_centres(vectors: np.ndarray, lists: int) -> tuple[np.ndarray, np.ndarray]:
@@ -60,30 +63,47 @@ def fit_centres(vectors: np.ndarray, lists: int) -> tuple[np.ndarray, np.ndarray
     return turn, centres
 
 
-def nearest_in_list(queries: np.ndarray, vectors: np.ndarray, top: int) -> np.ndarray:
-    """Which pairs (query, vector) may be among the ``top`` nearest: a table of booleans.
+def within_reach(queries: np.ndarray, vectors: np.ndarray, bar: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs (query, vector), as two arrays of positions, that may be nearer than the query's ``bar``.
 
-    All are rotated unit vectors. Each query first measures in full the few that
-    are nearest in the first block; the farthest of them is the distance to beat.
+    All are rotated unit vectors; a bar is a squared distance. Distances grow block by
+    block, and a pair whose distance so far is too large is not followed further.
     """
-    size = vectors.shape[1]
-    if len(vectors) <= top or size <= BLOCK:
-        return np.ones((len(queries), len(vectors)), bool)
-    gap = lambda a, b: np.maximum((a**2).sum(1)[:, None] + (b**2).sum(1) - 2 * a @ b.T, 0)
-    so_far = gap(queries[:, :BLOCK], vectors[:, :BLOCK])
-    first = np.argpartition(so_far, top - 1, axis=1)[:, :top]
-    bar = ((queries[:, None] - vectors[first]) ** 2).sum(2).max(1)
-    alive = np.ones(so_far.shape, bool)
-    for done in range(BLOCK, size + BLOCK, BLOCK):
-        seen = min(done, size)
-        limit = bar * seen / size * (1 + DOUBT / np.sqrt(seen)) ** 2 if seen < size else bar * (1 + 1e-9) + 1e-12
-        alive &= so_far <= limit[:, None]
-        alive[np.arange(len(queries))[:, None], first] = True
-        if seen == size:
-            return alive
-        q, v = np.nonzero(alive)
-        so_far[q, v] += ((queries[q, seen:seen + BLOCK] - vectors[v, seen:seen + BLOCK]) ** 2).sum(1)
-    return alive
+    size, seen = vectors.shape[1], min(BLOCK, vectors.shape[1])
+    a, b = queries[:, :seen], vectors[:, :seen]
+    table = np.maximum((a**2).sum(1)[:, None] + (b**2).sum(1) - 2 * a @ b.T, 0)
+    limit = lambda: bar * seen / size * (1 + DOUBT / np.sqrt(seen)) ** 2 if seen < size else bar * (1 + 1e-9) + 1e-12
+    q, v = np.nonzero(table <= limit()[:, None])
+    so_far = table[q, v]
+    while seen < size:
+        block = slice(seen, seen + BLOCK)
+        so_far += ((queries[q, block] - vectors[v, block]) ** 2).sum(1)
+        seen = min(seen + BLOCK, size)
+        alive = so_far <= limit()[q]
+        q, v, so_far = q[alive], v[alive], so_far[alive]
+    return q, v
+
+
+class Nearest:
+    """The nearest found so far for each of some queries, each key once."""
+
+    def __init__(self, queries: int, top: int, ids: np.ndarray):
+        self.top, self.bar = top, np.full(queries, 8.0)  # no squared distance of unit vectors is over 4
+        self.query, self.id, self.score = np.empty(0, np.int64), ids[:0], np.empty(0)
+
+    def add(self, query: np.ndarray, ids: np.ndarray, score: np.ndarray) -> None:
+        query, ids = np.concatenate([self.query, query]), np.concatenate([self.id, ids])
+        score = np.concatenate([self.score, score])
+        order = np.lexsort((-score, ids, query))
+        query, ids, score = query[order], ids[order], score[order]
+        once = np.r_[True, (query[1:] != query[:-1]) | (ids[1:] != ids[:-1])][:len(query)]
+        query, ids, score = query[once], ids[once], score[once]
+        order = np.lexsort((ids, -score, query))
+        query, ids, score = query[order], ids[order], score[order]
+        place = np.arange(len(query)) - np.searchsorted(query, query)
+        last, kept = place == self.top - 1, place < self.top
+        self.bar[query[last]] = 2 - 2 * score[last]
+        self.query, self.id, self.score = query[kept], ids[kept], score[kept]
 
 
 def usable(vector: Column) -> Column:
@@ -127,46 +147,68 @@ def nearest_neighbours(rows: DataFrame, is_query: Column, top: int = 5, key: str
     for row in listed.groupBy("list").count().collect():
         sizes[row["list"]] = row["count"]
     index = spark.sparkContext.broadcast(Index(turn, centres, sizes))
-    slots = F.element_at(F.lit(np.maximum(-(-sizes // SLOT), 1).tolist()), F.col("list") + 1)
-
-    def probed(vectors: pa.Array) -> pa.Array:
-        """The nearest lists to each query: a share of all, and more until they hold enough."""
-        turn, centres, sizes = index.value
-        if not len(vectors):
-            return pa.array([], pa.list_(pa.int32()))
-        order = (-(_unit(_matrix(vectors)) @ turn @ centres.T)).argsort(1)
-        held = np.cumsum(sizes[order], axis=1) - sizes[order]
-        wanted = (np.arange(len(centres)) < np.ceil(PROBED * len(centres))) | (held < LEAST_FOUND)
-        return pa.array([lists[keep] for lists, keep in zip(order.astype(np.int32), wanted)], pa.list_(pa.int32()))
-
-    # Queries meet each slot of a list in batches, so neither side of a call grows with the data.
+
+    # Each part of the vectors meets each batch of queries in one task, which reads the queries
+    # first and then the vectors list by list. So it holds no more than a batch at any time.
+    # Lists of more than average size are dealt to several parts.
     batches = int(-(-lengths["count"] // (50 * BATCH)))
-    every = lambda n: F.sequence(F.lit(0), n - 1)
-    asks = (rows.filter("asks").withColumn("list", F.explode(F.arrow_udf(probed, "array<int>")("vector")))
-            .select("id", "vector", "list", F.explode(every(slots.cast("int"))).alias("slot"),
-                    F.pmod(F.xxhash64("id"), F.lit(batches)).cast("int").alias("batch"), F.lit(True).alias("asks")))
-    held = listed.select("id", "vector", "list", F.pmod(F.xxhash64("id", F.lit(1)), slots).cast("int").alias("slot"),
-                         F.explode(every(F.lit(batches))).alias("batch"), F.lit(False).alias("asks"))
-
-    def searched(table: pa.Table) -> pa.Table:
-        asks = table.column("asks").to_numpy()
-        ids, vectors = table.column("id").to_pylist(), _matrix(table.column("vector").combine_chunks())
-        ids, found = np.array(ids, object), []
-        if asks.any() and not asks.all():
-            own, unit = ids[~asks], _unit(vectors)
+    spread = F.element_at(F.lit(np.maximum(sizes * len(sizes) // max(sizes.sum(), 1), 1).tolist()), F.col("list") + 1)
+    shard = F.pmod(F.col("list") + F.pmod(F.xxhash64("id", F.lit(1)), spread), F.lit(SHARDS))
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    asks = rows.filter("asks").select(
+        "id", "vector", F.lit(-1).alias("list"), F.pmod(F.xxhash64("id"), F.lit(batches)).alias("batch"),
+        every(SHARDS).alias("shard"))
+    held = listed.select("id", "vector", "list", every(batches).alias("batch"), shard.alias("shard"))
+    met = (held.unionByName(asks).withColumn("part", (F.col("batch") * SHARDS + F.col("shard")).cast("int"))
+           .repartitionById(SHARDS * batches, F.col("part")).sortWithinPartitions("list")
+           .select("id", "vector", "list"))
+
+    def probed(turned: np.ndarray) -> np.ndarray:
+        """Which lists each query looks into: a share of all, and more until they hold enough."""
+        centres, sizes = index.value.centres, index.value.sizes
+        order = (-(turned @ centres.T)).argsort(1)
+        before = np.cumsum(sizes[order], axis=1) - sizes[order]
+        wanted = (np.arange(len(centres)) < np.ceil(PROBED * len(centres))) | (before < LEAST_FOUND)
+        out = np.empty_like(wanted)
+        np.put_along_axis(out, order, wanted, 1)
+        return out
+
+    def searched(sorted_rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        asked, found = [], None
+        for batch in sorted_rows:
+            if not len(batch):
+                continue
+            ids, lists = batch.column(0).to_numpy(zero_copy_only=False), batch.column(2).to_numpy()
+            id_type = batch.column(0).type
+            ids = ids.astype(str) if ids.dtype == object else ids
+            unit, first = _unit(_matrix(batch.column(1))), np.searchsorted(lists, 0)
+            if first:
+                asked.append((ids[:first], unit[:first]))
+            if first == len(ids) or not asked:
+                continue
+            if found is None:
+                own, queries = (np.concatenate(x) for x in zip(*asked))
+                turned_queries = queries @ index.value.turn
+                looks, found = probed(turned_queries), Nearest(len(own), top, own)
             turned = unit @ index.value.turn
-            # One more than asked for, since a query may find itself.
-            close = nearest_in_list(turned[asks], turned[~asks], top + 1)
-            for query, row, near in zip(ids[asks], unit[asks], close):
-                near = np.flatnonzero(near & (own != query))
-                scores = (unit[~asks][near] * row).sum(1)
-                best = sorted(zip(-scores, own[near]))[:top]
-                found += [(query, other, -score) for score, other in best]
-        return pa.table({name: pa.array([row[n] for row in found], field.type) for n, (name, field) in enumerate(
-            (("query_id", table.schema.field("id")), (key, table.schema.field("id")),
-             ("score", pa.field("score", pa.float64()))))})
-
-    found = held.unionByName(asks).groupBy("list", "slot", "batch").applyInArrow(searched, out)
+            cuts = np.flatnonzero(np.diff(lists[first:])) + first + 1
+            for start, end in zip([first, *cuts], [*cuts, len(ids)]):
+                who = np.flatnonzero(looks[:, lists[start]])
+                for at in range(start, end, COMPARED):
+                    some = slice(at, min(at + COMPARED, end))
+                    q, v = within_reach(turned_queries[who], turned[some], found.bar[who])
+                    q, v = who[q], v + at
+                    other = own[q] != ids[v]
+                    q, v = q[other], v[other]
+                    if len(q):
+                        score = [(queries[q[n:n + PAIRS]] * unit[v[n:n + PAIRS]]).sum(1) for n in range(0, len(q), PAIRS)]
+                        found.add(q, ids[v], np.concatenate(score))
+        if found is not None:
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(own[found.query]).cast(id_type), pa.array(found.id).cast(id_type), pa.array(found.score)],
+                names=["query_id", key, "score"])
+
+    found = met.mapInArrow(searched, out)
     nearest = Window.partitionBy("query_id").orderBy(F.desc("score"), key)
     return (found.groupBy("query_id", key).agg(F.max("score").alias("score"))
             .withColumn("rank", F.row_number().over(nearest)).filter(F.col("rank") <= top)
