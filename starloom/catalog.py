@@ -161,6 +161,11 @@ def mart_customer_segments(spark: SparkSession, folder: str) -> DataFrame:
     return insights.customer_segments(raw(spark, folder))
 
 
+def mart_customer_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    """How many customers come back in the months after their first purchase, and what they have spent."""
+    return insights.customer_cohorts(raw(spark, folder))
+
+
 def mart_seasonality(spark: SparkSession, folder: str) -> DataFrame:
     """Months of the year and weekdays that sell above or below average."""
     return insights.seasonality(raw(spark, folder))

@@ -1,4 +1,4 @@
-"""Analyses of the raw sales beside the marts: segments, seasons, changing attributes, repeated rows."""
+"""Analyses of the raw sales beside the marts: segments, cohorts, seasons, changing attributes, repeated rows."""
 
 from __future__ import annotations
 
@@ -68,6 +68,30 @@ def customer_segments(raw: DataFrame) -> DataFrame:
         "total_spent", *names.values(), F.concat(*names.values()).alias("segment"))
 
 
+def customer_cohorts(raw: DataFrame) -> DataFrame:
+    """Customers by the month of their first purchase, followed to the latest month of all sales.
+
+    Months in which nobody of a cohort bought are there too. Sales are added up per customer
+    and month first; after that there are no more rows than pairs of months.
+    """
+    month = F.trunc("sale_date", "month")
+    monthly = sales_rows(raw).groupBy(F.col("sale_customer_id").alias("customer_id"), month.alias("month")).agg(
+        F.sum("sale_total_price").alias("revenue"))
+    bought = (monthly.withColumn("cohort", F.min("month").over(Window.partitionBy("customer_id")))
+              .groupBy("cohort", "month").agg(F.count(F.lit(1)).alias("active"), F.sum("revenue").alias("revenue")))
+    latest = sales_rows(raw).select(F.max(month)).scalar()
+    number = lambda day: F.year(day) * 12 + F.month(day)
+    months = bought.where("cohort = month").select(
+        "cohort", F.col("active").alias("customers"),
+        F.explode(F.sequence("cohort", latest, F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    so_far = Window.partitionBy("cohort").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (months.join(bought, ["cohort", "month"], "left").fillna(0, ["active"])
+            .withColumn("revenue", F.coalesce("revenue", F.lit(0)).cast("decimal(22,2)"))
+            .select("cohort", (number("month") - number("cohort")).alias("months_since"), "customers", "active",
+                    ratio(F.col("active"), F.col("customers")).alias("retention"), "revenue",
+                    ratio(F.sum("revenue").over(so_far), F.col("customers")).alias("value_per_customer")))
+
+
 def seasonality(raw: DataFrame) -> DataFrame:
     """Revenue per selling day of each month of the year and each weekday, against that of all days."""
     day = F.col("sale_date")
