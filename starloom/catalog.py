@@ -119,6 +119,16 @@ def raw_profile_approx(spark: SparkSession, folder: str) -> DataFrame:
     return profile(raw(spark, folder), approx=True)
 
 
+def profile_after_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the profile of the raw table, add that of the later batch, and read the profile of both."""
+    from starloom.plans.stored_profile import add_batch, stored_profile
+    from starloom.sinks.files import new_run_folder
+    root = new_run_folder(spark, "profile")
+    for table in (RAW, DELTA):
+        add_batch(spark, raw(spark, folder, table), root, table)
+    return stored_profile(spark, root, raw(spark, folder).schema)
+
+
 def mart(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Mart ``name`` computed straight from the raw sales in ``folder``."""
     return M.MARTS[name](S.keyless_star(raw(spark, folder)))
@@ -166,6 +176,11 @@ def mart_customer_cohorts(spark: SparkSession, folder: str) -> DataFrame:
     return insights.customer_cohorts(raw(spark, folder))
 
 
+def mart_revenue_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """Why each supplier's yearly revenue changed: units, prices, or products that came or went."""
+    return insights.revenue_drivers(raw(spark, folder))
+
+
 def mart_seasonality(spark: SparkSession, folder: str) -> DataFrame:
     """Months of the year and weekdays that sell above or below average."""
     return insights.seasonality(raw(spark, folder))
@@ -366,6 +381,27 @@ def csv_load_ledger(spark: SparkSession, folder: str, cut: str = SECOND_RUN) ->
     return load_ledger(spark, root)
 
 
+def compact_star_loads(spark: SparkSession, folder: str) -> DataFrame:
+    """Load every delivered CSV file into the star by itself, then merge the fact's small files; files per month."""
+    from starloom.plans.compaction import compact_sales
+    from starloom.plans.incremental import apply_batch
+    from starloom.plans.jobs import StoredStar
+    from starloom.plans.jobs import build_star_schema as build
+    from starloom.sinks.files import new_run_folder
+    from starloom.sources.csv_files import load_ledger, load_new_files, loaded_rows, stored_records
+    from starloom.sources.tables import conform_raw
+    root = new_run_folder(spark, "compacted")
+    load_new_files(spark, deliveries(spark, folder), root)
+    files = load_ledger(spark, root).where("status = 'loaded'").orderBy("received_at", "delivery_id")
+    for file in files.select("file_name").toLocalIterator():
+        rows = conform_raw(loaded_rows(stored_records(spark, root).where(F.col("file_name") == file.file_name)))
+        if StoredStar(spark, root).batches:
+            apply_batch(spark, root, rows, file.file_name)
+        else:
+            build(spark, rows, root, file.file_name)
+    return compact_sales(spark, root)
+
+
 def csv_header_check(spark: SparkSession, folder: str) -> DataFrame:
     """Header check of every delivered CSV file."""
     from starloom.sources.csv_files import header_check

@@ -41,6 +41,54 @@ def exact_distinct(df: DataFrame) -> DataFrame:
             .groupBy("column_name").agg(F.count(F.lit(1)).cast("bigint").alias("distinct_values")))
 
 
+def partial_profile(df: DataFrame) -> DataFrame:
+    """The profile of ``df`` as one row that can be stored and merged with others.
+
+    Per column i: NULLs ``n<i>``, least and greatest value ``lo<i>`` and ``hi<i>`` in the
+    column's own type, an HLL sketch ``s<i>`` of its values, and for texts whether one is
+    empty (``e<i>``), since sketches leave out the empty string.
+    """
+    aggs = [F.count(F.lit(1)).alias("rows")]
+    for i, f in enumerate(df.schema.fields):
+        c = F.col(f.name)
+        sketched = c if isinstance(f.dataType, (T.IntegerType, T.LongType, T.StringType)) \
+            else _as_text(c, f.dataType)
+        aggs += [
+            F.count_if(c.isNull()).alias(f"n{i}"), F.min(c).alias(f"lo{i}"), F.max(c).alias(f"hi{i}"),
+            F.hll_sketch_agg(sketched, SKETCH_LG_K).alias(f"s{i}"),
+        ]
+        if isinstance(f.dataType, T.StringType):
+            aggs.append(F.coalesce(F.bool_or(c == ""), F.lit(False)).alias(f"e{i}"))
+    return df.agg(*aggs)
+
+
+def merged_profile(partials: DataFrame, schema: T.StructType) -> DataFrame:
+    """The profile of all rows that went into ``partials``, in any order; no row is read again.
+
+    Same columns as :func:`profile` with ``approx``. ``schema`` is that of the profiled table.
+    """
+    aggs = [F.coalesce(F.sum("rows"), F.lit(0)).alias("rows")]
+    for i, f in enumerate(schema.fields):
+        distinct = F.coalesce(F.hll_sketch_estimate(F.hll_union_agg(f"s{i}")), F.lit(0))
+        if isinstance(f.dataType, T.StringType):
+            distinct += F.coalesce(F.bool_or(f"e{i}"), F.lit(False)).cast("int")
+        aggs += [F.coalesce(F.sum(f"n{i}"), F.lit(0)).alias(f"n{i}"), F.min(f"lo{i}").alias(f"lo{i}"),
+                 F.max(f"hi{i}").alias(f"hi{i}"), distinct.alias(f"d{i}")]
+    return _one_row_per_column(partials.agg(*aggs), schema).withColumnRenamed("distinct", "approx_distinct")
+
+
+def _one_row_per_column(wide: DataFrame, schema: T.StructType) -> DataFrame:
+    return wide.select(F.inline(F.array(*[F.struct(
+        F.lit(f.name).alias("column_name"),
+        F.lit(f.dataType.simpleString()).alias("data_type"),
+        F.col("rows").cast("bigint").alias("rows"),
+        F.col(f"n{i}").cast("bigint").alias("nulls"),
+        F.col(f"d{i}").cast("bigint").alias("distinct"),
+        _as_text(F.col(f"lo{i}"), f.dataType).alias("min_value"),
+        _as_text(F.col(f"hi{i}"), f.dataType).alias("max_value"),
+    ) for i, f in enumerate(schema.fields)])))
+
+
 def profile(df: DataFrame, approx: bool = False) -> DataFrame:
     """One row per column of ``df``: type, rows, NULLs, distinct values, min and max as text.
 
@@ -50,42 +98,17 @@ def profile(df: DataFrame, approx: bool = False) -> DataFrame:
     from :func:`exact_distinct`, a second pass whose per-column counts are
     joined to the 50-row profile. Columns that are NULL throughout get 0.
     """
-    fields = df.schema.fields
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, f in enumerate(fields):
+    if approx:
+        return merged_profile(partial_profile(df), df.schema).select(
+            "column_name", "data_type", "rows", "nulls", "approx_distinct", "min_value", "max_value")
+    aggs = [F.count(F.lit(1)).alias("rows")]
+    for i, f in enumerate(df.schema.fields):
         c = F.col(f.name)
-        aggs += [
-            F.count_if(c.isNull()).alias(f"n{i}"),
-            F.min(c).alias(f"lo{i}"),
-            F.max(c).alias(f"hi{i}"),
-        ]
-        if approx:
-            sketched = c if isinstance(f.dataType, (T.IntegerType, T.LongType, T.StringType)) \
-                else _as_text(c, f.dataType)
-            estimate = F.hll_sketch_estimate(F.hll_sketch_agg(sketched, SKETCH_LG_K))
-            if isinstance(f.dataType, T.StringType):  # sketches leave out the empty string
-                estimate += F.coalesce(F.max((c == "").cast("int")), F.lit(0))
-            aggs.append(estimate.alias(f"d{i}"))
-        else:
-            aggs.append(F.lit(None).cast("bigint").alias(f"d{i}"))
-    wide = df.agg(*aggs)
-    rows = []
-    for i, f in enumerate(fields):
-        rows.append(F.struct(
-            F.lit(f.name).alias("column_name"),
-            F.lit(f.dataType.simpleString()).alias("data_type"),
-            F.col("_rows").cast("bigint").alias("rows"),
-            F.col(f"n{i}").cast("bigint").alias("nulls"),
-            F.col(f"d{i}").cast("bigint").alias("distinct"),
-            _as_text(F.col(f"lo{i}"), f.dataType).alias("min_value"),
-            _as_text(F.col(f"hi{i}"), f.dataType).alias("max_value"),
-        ))
-    out = wide.select(F.inline(F.array(*rows)))
-    if not approx:
-        exact = exact_distinct(df).withColumnRenamed("distinct_values", "_exact")
-        # One row per column of the schema: a broadcast bounded by the table's width.
-        out = out.join(F.broadcast(exact), "column_name", "left").withColumn(
-            "distinct", F.coalesce(F.col("_exact"), F.lit(0)).cast("bigint")).drop("_exact")
-    name = "approx_distinct" if approx else "distinct_values"
-    return out.select("column_name", "data_type", "rows", "nulls",
-                      F.col("distinct").alias(name), "min_value", "max_value")
+        aggs += [F.count_if(c.isNull()).alias(f"n{i}"), F.min(c).alias(f"lo{i}"), F.max(c).alias(f"hi{i}"),
+                 F.lit(None).cast("bigint").alias(f"d{i}")]
+    # One row per column of the schema: a broadcast bounded by the table's width.
+    counted = _one_row_per_column(df.agg(*aggs), df.schema).join(
+        F.broadcast(exact_distinct(df)), "column_name", "left")
+    return counted.select("column_name", "data_type", "rows", "nulls",
+                          F.coalesce("distinct_values", F.lit(0)).cast("bigint").alias("distinct_values"),
+                          "min_value", "max_value")

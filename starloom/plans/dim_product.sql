@@ -17,7 +17,7 @@ WITH product AS (
            product_release_date AS release_date,
            product_expiry_date AS expiry_date,
            product_price AS unit_price
-    FROM (SELECT *, row_number() OVER (PARTITION BY sale_product_id ORDER BY sale_date DESC NULLS LAST, product_name ASC NULLS LAST, product_category ASC NULLS LAST, product_weight ASC NULLS LAST, product_color ASC NULLS LAST, product_size ASC NULLS LAST, product_brand ASC NULLS LAST, product_material ASC NULLS LAST, product_description ASC NULLS LAST, product_rating ASC NULLS LAST, product_reviews ASC NULLS LAST, product_release_date ASC NULLS LAST, product_expiry_date ASC NULLS LAST, product_price ASC NULLS LAST) AS rn
+    FROM (SELECT *, row_number() OVER (PARTITION BY sale_product_id ORDER BY sale_date DESC NULLS LAST, product_name ASC NULLS LAST, product_category ASC NULLS LAST, product_weight ASC NULLS LAST, product_color ASC NULLS LAST, product_size ASC NULLS LAST, product_brand ASC NULLS LAST, product_material ASC NULLS LAST, product_rating ASC NULLS LAST, product_reviews ASC NULLS LAST, product_release_date ASC NULLS LAST, product_expiry_date ASC NULLS LAST, product_price ASC NULLS LAST, product_description ASC NULLS LAST) AS rn
           FROM sales_raw WHERE sale_product_id IS NOT NULL) AS ranked
     WHERE rn = 1
 )

@@ -39,6 +39,12 @@ MART_KEYS: dict[str, list[str]] = {
     "mart_most_reviewed": ["product_id"],
 }
 
+# Marts with a row per member, and the partitions each of them takes in a wide-column
+# store: a hundred million customers make about 100,000 rows each.
+MEMBER_MARTS = ("mart_product_feedback", "mart_avg_order", "mart_store_avg_order", "mart_supplier_avg_price")
+MEMBER_BUCKETS = 1024
+
+
 def _key_text(keys: list[str]) -> Column:
     """The row key as text: a JSON array of the key values, so that no two keys read alike."""
     if not keys:
@@ -79,24 +85,25 @@ def key_values(star: Star) -> DataFrame:
     return _all_marts(star, shape)
 
 
-def wide_rows(star: Star) -> DataFrame:
-    """Wide-column rows: partition key = mart, clustering key = row key, cells as a text map.
+def wide_rows(star: Star, buckets: int = MEMBER_BUCKETS) -> DataFrame:
+    """Wide-column rows: partition key = mart and bucket, clustering key = row key, cells as a text map.
 
-    The declared primary key ``(mart_name, row_key)`` is unique per row,
-    which the uniqueness check confirms before a write.
+    Marts with a row per customer, product, store or supplier are spread over ``buckets``
+    partitions of the store by ``crc32(row_key) % buckets``, which a reader can work out
+    from the key; all other marts have few rows and stay in bucket 0. The declared primary
+    key ``(mart_name, bucket, row_key)`` is unique per row.
     """
     def shape(name: str, df: DataFrame, keys: list[str]) -> DataFrame:
         cells = F.create_map(*[x for c in df.columns for x in (F.lit(c), F.col(c).cast("string"))])
-        return df.select(F.lit(name).alias("mart_name"), _key_text(keys).alias("row_key"),
+        spread = F.crc32(_key_text(keys)) % buckets if name in MEMBER_MARTS else F.lit(0)
+        return df.select(F.lit(name).alias("mart_name"), spread.cast("int").alias("bucket"),
+                         _key_text(keys).alias("row_key"),
                          F.to_json(F.struct(*[F.col(k) for k in keys])).alias("clustering")
                          if keys else F.lit("{}").alias("clustering"),
                          cells.alias("cells"))
     return _all_marts(star, shape)
 
 
-WIDE_PRIMARY_KEY = ["mart_name", "row_key"]
-
-
 def _props(df: DataFrame, cols: list[str]) -> Column:
     return F.to_json(F.struct(*[F.col(c) for c in cols]))
 
@@ -121,7 +128,7 @@ def graph_nodes(star: Star) -> DataFrame:
             F.sum("sale_quantity").alias("units"),
             F.sum("sale_total_price").cast("decimal(22,2)").alias("revenue"),
             F.count(F.lit(1)).alias("sales"))
-        members = star.dims[dim].select(sk, key, *attrs).join(figures, sk, "left")
+        members = star.members(dim, sk, key, *attrs).join(figures, sk, "left")
         parts.append(members.select(
             F.concat_ws(":", F.lit(label), F.col(key).cast("string")).alias("node_id"),
             F.lit(label).alias("label"),
@@ -143,15 +150,15 @@ def graph_edges(star: Star) -> DataFrame:
     """
     fact = star.fact
     keys = {
-        "customer_sk": ("Customer", star.dims["dim_customer"], "customer_id"),
-        "product_sk": ("Product", star.dims["dim_product"], "product_id"),
-        "store_sk": ("Store", star.dims["dim_store"], "name"),
-        "supplier_sk": ("Supplier", star.dims["dim_supplier"], "name"),
+        "customer_sk": ("Customer", "dim_customer", "customer_id"),
+        "product_sk": ("Product", "dim_product", "product_id"),
+        "store_sk": ("Store", "dim_store", "name"),
+        "supplier_sk": ("Supplier", "dim_supplier", "name"),
     }
 
     def node(sk: str, alias: str) -> DataFrame:
         label, dim, key = keys[sk]
-        return dim.select(F.col(sk).alias(f"{alias}_sk"),
+        return star.members(dim, sk, key).select(F.col(sk).alias(f"{alias}_sk"),
                           F.concat_ws(":", F.lit(label), F.col(key).cast("string")).alias(alias))
 
     parts = []

@@ -114,6 +114,36 @@ def seasonality(raw: DataFrame) -> DataFrame:
     return totals.withColumn("seasonal_index", ratio(F.col("daily_revenue"), average)).where("kind != 'all'")
 
 
+def revenue_drivers(raw: DataFrame) -> DataFrame:
+    """Each supplier's change in yearly revenue, split into volume, price and range.
+
+    A product sold in both years changes revenue by its units at the old price per unit
+    (volume) and by the rest (price); a product without units in one of them counts as
+    range. Only years are compared that follow a year with sales. Sales without quantity or
+    total are left out. The three effects add up to the change.
+    """
+    sold = sales_rows(raw).where(F.col("sale_quantity").isNotNull() & F.col("sale_total_price").isNotNull()).groupBy(
+        F.col("supplier_name").alias("name"), "sale_product_id", F.year("sale_date").alias("year")).agg(
+        F.sum("sale_total_price").alias("r"), F.sum("sale_quantity").alias("u"))
+    # Each year's figures count once for the year itself and once as those before the next.
+    twice = sold.select("name", "sale_product_id", F.inline(F.array(
+        F.struct("year", F.col("r").alias("r1"), F.col("u").alias("u1"),
+                 F.lit(0).cast("decimal(20,2)").alias("r0"), F.lit(0).cast("bigint").alias("u0")),
+        F.struct((F.col("year") + 1).alias("year"), F.lit(0).cast("decimal(20,2)").alias("r1"),
+                 F.lit(0).cast("bigint").alias("u1"), F.col("r").alias("r0"), F.col("u").alias("u0")))))
+    products = twice.groupBy("name", "sale_product_id", "year").agg(*[F.sum(c).alias(c) for c in ("r1", "u1", "r0", "u0")])
+    years = sales_rows(raw).select(F.year("sale_date").alias("year")).distinct()
+    compared = years.intersect(years.select(F.col("year") + 1))
+    stays = (F.col("u0") > 0) & (F.col("u1") > 0)
+    r1, u1, r0, u0 = (F.col(c).cast("double") for c in ("r1", "u1", "r0", "u0"))
+    at_old_price = F.when(stays, u1 * r0 / u0)
+    return products.join(F.broadcast(compared), "year").groupBy("name", "year").agg(  # a row per calendar year
+        F.sum("r1").cast("decimal(22,2)").alias("revenue"), F.sum("r0").cast("decimal(22,2)").alias("prev_revenue"),
+        F.round(F.coalesce(F.sum(at_old_price - r0), F.lit(0.0)), 4).alias("volume_effect"),
+        F.round(F.coalesce(F.sum(r1 - at_old_price), F.lit(0.0)), 4).alias("price_effect"),
+        F.round(F.coalesce(F.sum(F.when(~stays, r1 - r0)), F.lit(0.0)), 4).alias("range_effect"))
+
+
 def attribute_stability(raw: DataFrame) -> DataFrame:
     """Per dimension attribute: members, those whose value changes, and those without a clear latest value.
 

@@ -37,7 +37,7 @@ FACT_SCHEMA = (
 LOG = "loads"
 LOG_SCHEMA = ("number bigint, kind string, batch_id string, load string, after_sk bigint, rows bigint, "
               "months array<int>")
-BUILD, BATCH, MARTS = "build", "batch", "marts"
+BUILD, BATCH, MARTS, COMPACTION = "build", "batch", "marts", "compaction"
 TOTALS = "member_totals"
 
 
@@ -90,15 +90,17 @@ class StoredStar:
 
     Later loads do not change what an instance reads. ``batches`` holds the log
     rows since the star was last built: the fact and the rejects consist of the
-    rows of all these loads, the dimensions are those of the last one.
+    rows of all these loads, the dimensions are those of the last one. ``compactions``
+    hold the same sales again, month by month in fewer files, and take their place.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark, self.root = spark, root
         self._log = read_log(spark, os.path.join(root, LOG), LOG_SCHEMA).orderBy("number").collect()
-        self.batches = [row for row in self._log if row.kind != MARTS]
-        builds = [i for i, row in enumerate(self.batches) if row.kind == BUILD]
-        self.batches = self.batches[builds[-1]:] if builds else []
+        builds = [row.number for row in self._log if row.kind == BUILD]
+        present = [row for row in self._log if builds and row.number >= builds[-1]]
+        self.batches = [row for row in present if row.kind in (BUILD, BATCH)]
+        self.compactions = [row for row in present if row.kind == COMPACTION]
 
     @property
     def last_sale_sk(self) -> int:
@@ -121,15 +123,23 @@ class StoredStar:
             return read_loads(self.spark, self.root, table, loads)
         return self.spark.read.parquet(self.folder(table))
 
+    def months_replaced_after(self, row) -> list[int]:
+        """Months whose sales in the load of ``row`` no longer count, as later loads hold them anew."""
+        return sorted({month for later in [*self.batches, *self.compactions] if later.number > row.number
+                       for month in later.months or []})
+
     def sales(self, batches: list) -> DataFrame:
         """Fact rows that ``batches`` added, without the months that a later load replaced."""
+        merged = [row for row in self.compactions if batches and row.number > batches[0].number]
         stands = F.lit(True)
-        for row in batches:
-            replaced = sorted({m for later in self.batches if later.number > row.number for m in later.months or []})
-            if replaced:
+        for row in [*batches, *merged]:
+            if replaced := self.months_replaced_after(row):
                 stands &= (F.col(LOAD_COLUMN) != row.load) | ~month_number().isin(replaced)
+        if merged and len(batches) < len(self.batches):
+            stands &= F.col("batch_id").isin([row.batch_id for row in batches])
         # Without sales the folders hold no file to take a schema from.
-        return read_loads(self.spark, self.root, "fact_sales", [row.load for row in batches], FACT_SCHEMA, stands)
+        return read_loads(self.spark, self.root, "fact_sales", [row.load for row in [*batches, *merged]],
+                          FACT_SCHEMA, stands)
 
     def count_sales(self) -> int:
         """Rows of the fact; only replaced months need a look at the stored files."""

@@ -110,7 +110,7 @@ def mart_top_products(star: Star, k: int = TOP_PRODUCTS) -> DataFrame:
     sold = _totals(star, "product_sk").select(
         "product_sk", F.col("_qty").cast("bigint").alias("qty"),
         F.col("_rev").cast("decimal(22,2)").alias("revenue"))
-    product = star.dims["dim_product"].select("product_sk", "product_id", "name", "category")
+    product = star.members("dim_product", "product_sk", "product_id", "name", "category")
     return (
         sold.join(product, "product_sk")
         .orderBy(F.col("qty").desc_nulls_last(), F.col("product_id").asc())
@@ -122,7 +122,7 @@ def mart_top_products(star: Star, k: int = TOP_PRODUCTS) -> DataFrame:
 def mart_category_revenue(star: Star) -> DataFrame:
     """Revenue per product category (a NULL category is one group)."""
     sold = _totals(star, "product_sk")
-    product = star.dims["dim_product"].select("product_sk", "category")
+    product = star.members("dim_product", "product_sk", "category")
     return (
         sold.join(product, "product_sk").groupBy("category")
         .agg(_sum_money("_rev").alias("total_revenue"))
@@ -131,7 +131,7 @@ def mart_category_revenue(star: Star) -> DataFrame:
 
 def mart_product_feedback(star: Star) -> DataFrame:
     """Rating and review count of every product member, as the member holds them."""
-    return star.dims["dim_product"].select(
+    return star.members("dim_product", "product_id", "name", "category", "rating", "reviews").select(
         "product_id", "name", "category",
         F.col("rating").alias("avg_rating"), F.col("reviews").alias("review_count"),
     )
@@ -143,8 +143,8 @@ def mart_top_customers(star: Star, k: int = TOP_CUSTOMERS) -> DataFrame:
     """The k customers with the greatest total spent (ties: smaller customer_id)."""
     spent = _totals(star, "customer_sk").select(
         "customer_sk", F.col("_rev").cast("decimal(22,2)").alias("total_spent"))
-    customer = star.dims["dim_customer"].select(
-        "customer_sk", "customer_id", "first_name", "last_name", "country")
+    customer = star.members(
+        "dim_customer", "customer_sk", "customer_id", "first_name", "last_name", "country")
     return (
         spent.join(customer, "customer_sk")
         .orderBy(F.col("total_spent").desc_nulls_last(), F.col("customer_id").asc())
@@ -155,7 +155,7 @@ def mart_top_customers(star: Star, k: int = TOP_CUSTOMERS) -> DataFrame:
 
 def mart_customers_by_country(star: Star) -> DataFrame:
     """Customer members per country, with each country's share of all members."""
-    customers = star.dims["dim_customer"]
+    customers = star.members("dim_customer", "country")
     total = customers.select(F.count(F.lit(1))).scalar()
     return (
         customers.groupBy("country").agg(F.count(F.lit(1)).alias("customer_count"))
@@ -167,7 +167,7 @@ def mart_customers_by_country(star: Star) -> DataFrame:
 def mart_avg_order(star: Star) -> DataFrame:
     """Average order value per customer: sum of amounts / number of sales."""
     per = _totals(star, "customer_sk")
-    customer = star.dims["dim_customer"].select("customer_sk", "customer_id", "first_name",
+    customer = star.members("dim_customer", "customer_sk", "customer_id", "first_name",
                                                 "last_name")
     return per.join(customer, "customer_sk").select(
         "customer_id", "first_name", "last_name",
@@ -240,7 +240,7 @@ def mart_top_stores(star: Star, k: int = TOP_STORES) -> DataFrame:
     """The k stores with the greatest revenue (ties: smaller name)."""
     rev = _totals(star, "store_sk").select(
         "store_sk", F.col("_rev").cast("decimal(22,2)").alias("revenue"))
-    store = star.dims["dim_store"].select("store_sk", "name", "city", "country")
+    store = star.members("dim_store", "store_sk", "name", "city", "country")
     return (
         rev.join(store, "store_sk")
         .orderBy(F.col("revenue").desc_nulls_last(), F.col("name").asc())
@@ -253,7 +253,7 @@ def _distribution(star: Star, sk: str, dim: str, keys: list[str]) -> DataFrame:
     """Revenue, units and revenue share per attribute values of a member."""
     per = _totals(star, sk)
     total = _grand_revenue(star)
-    members = star.dims[dim].select(sk, *keys)
+    members = star.members(dim, sk, *keys)
     return (
         per.join(members, sk).groupBy(*keys)
         .agg(_sum_money("_rev").alias("revenue"), _sum_int("_qty").alias("quantity"))
@@ -268,7 +268,7 @@ def mart_sales_by_location(star: Star) -> DataFrame:
 
 def _avg_order_by(star: Star, sk: str, dim: str) -> DataFrame:
     per = _totals(star, sk)
-    members = star.dims[dim].select(sk, "name")
+    members = star.members(dim, sk, "name")
     return per.join(members, sk).select(
         "name", ratio(F.col("_rev"), F.col("_orders")).alias("avg_order_value"))
 
@@ -284,7 +284,7 @@ def mart_top_suppliers(star: Star, k: int = TOP_SUPPLIERS) -> DataFrame:
     """The k suppliers with the greatest revenue (ties: smaller name)."""
     rev = _totals(star, "supplier_sk").select(
         "supplier_sk", F.col("_rev").cast("decimal(22,2)").alias("revenue"))
-    supplier = star.dims["dim_supplier"].select("supplier_sk", "name", "country")
+    supplier = star.members("dim_supplier", "supplier_sk", "name", "country")
     return (
         rev.join(supplier, "supplier_sk")
         .orderBy(F.col("revenue").desc_nulls_last(), F.col("name").asc())
@@ -296,7 +296,7 @@ def mart_top_suppliers(star: Star, k: int = TOP_SUPPLIERS) -> DataFrame:
 def mart_supplier_avg_price(star: Star) -> DataFrame:
     """Mean price on the sales of each supplier (each sale weighs once)."""
     per = _totals(star, "supplier_sk")
-    supplier = star.dims["dim_supplier"].select("supplier_sk", "name")
+    supplier = star.members("dim_supplier", "supplier_sk", "name")
     return per.join(supplier, "supplier_sk").select(
         "name", ratio(F.col("_price"), F.col("_priced")).alias("avg_price"))
 
@@ -320,8 +320,7 @@ def _ranked(df: DataFrame, order: list[Column], k: int, kind: str) -> DataFrame:
 
 def mart_rating_extremes(star: Star, k: int = RATING_EXTREMES) -> DataFrame:
     """The k highest and the k lowest rated products (ties: smaller product_id)."""
-    rated = star.dims["dim_product"].where(F.col("rating").isNotNull()).select(
-        "product_id", "name", "rating")
+    rated = star.members("dim_product", "product_id", "name", "rating").where(F.col("rating").isNotNull())
     highest = _ranked(rated, [F.col("rating").desc(), F.col("product_id").asc()], k, "highest")
     lowest = _ranked(rated, [F.col("rating").asc(), F.col("product_id").asc()], k, "lowest")
     return highest.unionByName(lowest)
@@ -330,7 +329,7 @@ def mart_rating_extremes(star: Star, k: int = RATING_EXTREMES) -> DataFrame:
 def mart_rating_volume_corr(star: Star) -> DataFrame:
     """Pearson correlation of product rating and units sold, over sold products."""
     qty = _totals(star, "product_sk").select("product_sk", F.col("_qty").alias("qty"))
-    product = star.dims["dim_product"].select("product_sk", "rating")
+    product = star.members("dim_product", "product_sk", "rating")
     pairs = qty.join(product, "product_sk").where(
         F.col("qty").isNotNull() & F.col("rating").isNotNull())
     rating, units = F.col("rating").cast("double"), F.col("qty").cast("double")
@@ -345,7 +344,7 @@ def mart_rating_volume_corr(star: Star) -> DataFrame:
 def mart_most_reviewed(star: Star, k: int = MOST_REVIEWED) -> DataFrame:
     """The k products with the most reviews (ties: smaller product_id)."""
     return (
-        star.dims["dim_product"].where(F.col("reviews").isNotNull())
+        star.members("dim_product", "product_id", "name", "reviews").where(F.col("reviews").isNotNull())
         .orderBy(F.col("reviews").desc(), F.col("product_id").asc())
         .limit(k)
         .select("product_id", "name", F.col("reviews").alias("review_count"))

@@ -9,6 +9,7 @@ with the first missing key as the reason.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -49,17 +50,18 @@ def fact_rejects(raw: DataFrame) -> DataFrame:
     return raw.where(~is_sale()).select(*RAW_NAMES, reject_reason().alias("reason"))
 
 
-def members(raw: DataFrame, spec: DimSpec) -> DataFrame:
+def members(raw: DataFrame, spec: DimSpec, wanted: Iterable[str] | None = None) -> DataFrame:
     """One row per non-NULL business key with the attributes of its latest sale.
 
     Columns: the business key, the attributes, and ``attr_date`` (date of the
-    row the attributes come from).
+    row the attributes come from). With ``wanted`` only these attributes, and those that
+    decide before them between rows of one date, are read.
     """
-    sources = [src for _, src in spec.attributes]
-    latest = latest_by_key(raw, spec.source_key, "sale_date", sources)
+    deciding = spec.deciding(wanted)
+    latest = latest_by_key(raw, spec.source_key, "sale_date", [src for _, src in deciding])
     return latest.select(
         F.col(spec.source_key).cast(spec.key_type).alias(spec.key),
-        *[F.col(src).alias(dst) for dst, src in spec.attributes],
+        *[F.col(src).alias(dst) for dst, src in spec.attributes if (dst, src) in deciding],
         "attr_date",
     )
 
@@ -167,6 +169,21 @@ class Star:
             return self.rejects
         return self.dims[name]
 
+    def members(self, table: str, *columns: str) -> DataFrame:
+        """``columns`` of a dimension; marts ask for no more than they return."""
+        return self.dims[table].select(*columns)
+
+
+@dataclass
+class KeylessStar(Star):
+    """A star straight from raw rows, which reads only the attributes that are asked for."""
+
+    raw: DataFrame | None = None
+
+    def members(self, table: str, *columns: str) -> DataFrame:
+        spec = next(s for s in MEMBER_DIMS if s.table == table)
+        return members(self.raw, spec, columns).withColumn(spec.sk, F.col(spec.key)).select(*columns)
+
 
 def build_star(raw: DataFrame, small_tables: frozenset[str] = frozenset()) -> Star:
     """Lazily build all star tables from raw rows."""
@@ -195,7 +212,7 @@ def keyless_dimension(raw: DataFrame, spec: DimSpec) -> DataFrame:
     return members(raw, spec).withColumn(spec.sk, F.col(spec.key)).select(*spec.columns, "attr_date")
 
 
-def keyless_star(raw: DataFrame) -> Star:
+def keyless_star(raw: DataFrame) -> KeylessStar:
     """The star of ``raw`` with business keys standing in for surrogate keys.
 
     Marts only need the fact's keys to match the members' keys, and a sale's
@@ -217,4 +234,4 @@ def keyless_star(raw: DataFrame) -> Star:
         F.col("product_price").cast("decimal(10,2)").alias("transaction_unit_price"),
         "sale_date",
     )
-    return Star(dims=dims, fact=fact, rejects=fact_rejects(raw))
+    return KeylessStar(dims=dims, fact=fact, rejects=fact_rejects(raw), raw=raw)

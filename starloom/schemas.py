@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import types as T
@@ -119,11 +120,24 @@ class DimSpec:
     sk: str  # surrogate key column
     attributes: tuple[tuple[str, str], ...]  # (dimension column, raw column)
     key_type: str
+    long_texts: tuple[str, ...] = ()  # attributes that decide between equal dates last
 
     @property
     def columns(self) -> list[str]:
         return [self.sk, self.key] + [a for a, _ in self.attributes]
 
+    def deciding(self, wanted: Iterable[str] | None = None) -> list[tuple[str, str]]:
+        """The attributes in the order that decides between rows of one date, up to the last one in ``wanted``.
+
+        Rows ordered by these alone agree with the full order on every wanted attribute, so
+        what comes after need not be read.
+        """
+        order = sorted(self.attributes, key=lambda attribute: attribute[0] in self.long_texts)
+        if wanted is None:
+            return order
+        wanted = set(wanted)
+        return order[:max((i for i, (name, _) in enumerate(order, 1) if name in wanted), default=0)]
+
 
 CUSTOMER = DimSpec(
     "customer", "dim_customer", "sale_customer_id", "customer_id", "customer_sk",
@@ -149,6 +163,7 @@ PRODUCT = DimSpec(
      ("release_date", "product_release_date"), ("expiry_date", "product_expiry_date"),
      ("unit_price", "product_price")),
     "bigint",
+    ("description",),
 )
 STORE = DimSpec(
     "store", "dim_store", "store_name", "name", "store_sk",

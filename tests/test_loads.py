@@ -11,6 +11,7 @@ from starloom.plans import incremental as I
 from starloom.plans import jobs as J
 from starloom.plans import marts as M
 from starloom.plans import star as S
+from starloom.plans.compaction import compact_sales, unread_folders
 from starloom.schemas import STAR_TABLES
 from starloom.sources.jdbc import read_sliced, slice_predicates
 from starloom.sources.tables import conform_raw
@@ -251,3 +252,38 @@ def test_columnar_marts_are_replaced_in_place(spark, sf0001, scratch):
         written = {r.mart_name: r.rows for r in write_olap_files(spark, S.keyless_star(part), scratch).collect()}
         assert sorted(written) == sorted(OLAP_MARTS)
         assert all(olap_mart(spark, scratch, name).count() == rows for name, rows in written.items())
+
+
+def test_merged_files_hold_the_same_sales(spark, sf0001, scratch, monkeypatch):
+    root = os.path.join(scratch, "star")
+    base, delta = raw(spark, sf0001), raw(spark, sf0001, "sales_raw_delta")
+    J.build_star_schema(spark, base, root)
+    J.build_marts(spark, root)
+    I.apply_batch(spark, root, delta.where("id % 2 = 0"), "even")
+    before = tables(spark, root)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        def stop(*args, **kwargs):
+            raise OSError("stopped for the test")
+        patch.setattr(J.StoredStar, "finish", stop)
+        compact_sales(spark, root)
+    assert tables(spark, root) == before
+
+    months = compact_sales(spark, root).collect()
+    assert tables(spark, root) == before
+    assert sum(row.rows for row in months) == len(before["fact_sales"])
+    assert all(row.files_before >= row.loads and row.files_after == 1 for row in months)
+    assert max(row.loads for row in months) == 2
+    assert len(unread_folders(spark, root)) == sum(row.loads for row in months if row.files_before > 1)
+    log = len(J.StoredStar(spark, root)._log)
+    assert all(row.files_before == row.files_after == 1 for row in compact_sales(spark, root).collect())
+    assert len(J.StoredStar(spark, root)._log) == log
+
+    # Stored totals still hold: the marts read only the batch that came after them, now from merged files.
+    assert [row.batch_id for row in J.StoredStar(spark, root).since_marts()[1]] == ["even"]
+    I.apply_batch(spark, root, delta.where("id % 2 = 1 OR id IS NULL"), "odd")
+    assert I.apply_batch(spark, root, delta, "even").where("new_rows > 0").isEmpty()
+    J.build_marts(spark, root)
+    want = M.MARTS["mart_monthly_trends"](S.keyless_star(base.unionByName(delta))).collect()
+    got = J.StoredStar(spark, root).mart("mart_monthly_trends").collect()
+    assert sorted(map(tuple, got)) == sorted(map(tuple, want))

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from starloom import catalog
+from starloom.plans.exports import wide_rows
+from starloom.plans.star import keyless_star
 
 
 def plan(df) -> str:
@@ -48,3 +50,18 @@ def test_no_single_partition_window_over_sales(spark, sf0001):
                 # Only aggregated rows (months, bucket sizes, partition sizes) may
                 # meet in one partition: the exchange's input is an aggregate.
                 assert "HashAggregate" in lines[i + 1], (name, lines[i + 1])
+
+
+def test_marts_do_not_read_long_texts(spark, sf0001):
+    for name in ("mart_top_products", "mart_category_revenue", "mart_product_feedback", "mart_rating_extremes",
+                 "mart_rating_volume_corr", "mart_most_reviewed"):
+        assert "product_description" not in plan(getattr(catalog, name)(spark, sf0001)), name
+    assert "product_weight" not in plan(catalog.mart_top_products(spark, sf0001))
+
+
+def test_wide_rows_spread_members_over_partitions(spark, sf0001):
+    rows = wide_rows(keyless_star(catalog.raw(spark, sf0001)), buckets=16).cache()
+    per_key = rows.groupBy("mart_name", "bucket").count().where("mart_name = 'mart_avg_order'").collect()
+    members = sum(row["count"] for row in per_key)
+    assert len(per_key) == 16 and max(row["count"] for row in per_key) < members / 4
+    assert rows.select("mart_name", "bucket", "row_key").distinct().count() == rows.count()
