@@ -37,11 +37,35 @@ MEMO_PIECES = 400_000
 
 # --- choosing the fillings ------------------------------------------------------------------
 
-def _fillings(left: list[int], room: int, waste: int) -> Iterator[list[int]]:
-    """Fillings of ``room`` with at most ``waste`` tokens unused, best fit first.
+def _moved(sums: int, most: int) -> int:
+    """The bits of ``sums``, and each of them moved up by 1 to ``most``."""
+    done = 0
+    while done < most:
+        step = min(done + 1, most - done)
+        sums |= sums << step
+        done += step
+    return sums
 
-    Of all fillings with one sum only that with the longest pieces is given. It
-    dominates the others: their shorter pieces fit in more places later on.
+
+def _dominated(filling: list[int], unused: int, others: int) -> bool:
+    """Whether a piece left over could take the place of shorter ones, or of none, in ``filling``.
+
+    The shorter ones then fit wherever that piece would have gone, so the exchange never
+    costs a sequence. Bit n of ``others`` is set if a piece of length n is left over.
+    """
+    one, several = 0, 0  # sums of one piece, and of two or more
+    for size in filling:
+        several |= (several | one) << size
+        one |= 1 << size
+    longer = _moved((one | 1) << 1, unused - 1) if unused else 0
+    return bool((_moved(several, unused) | longer) & others)
+
+
+def _fillings(left: list[int], room: int, waste: int) -> Iterator[tuple[list[int], bool]]:
+    """Fillings of ``room`` with at most ``waste`` tokens unused, and whether each is dominated.
+
+    The best fit comes first, and among equal sums the filling with the longest pieces,
+    which is never dominated.
     """
     within = (2 << room) - 1
     sums = [1]  # bit n of sums[size]: pieces no longer than size can add up to n
@@ -52,28 +76,34 @@ def _fillings(left: list[int], room: int, waste: int) -> Iterator[list[int]]:
             reach |= reach << take * size & within
             copies, take = copies - take, take * 2
         sums.append(reach)
+
+    def exactly(rest: int, longest: int) -> Iterator[list[int]]:
+        if not rest:
+            yield []
+        for size in range(min(longest, rest), 0, -1):
+            if not sums[size] >> rest & 1:
+                return
+            for copies in range(min(left[size], rest // size), 0, -1):
+                if sums[size - 1] >> (rest - copies * size) & 1:
+                    for shorter in exactly(rest - copies * size, size - 1):
+                        yield [size] * copies + shorter
+
+    present = sum(1 << size for size in range(1, room + 1) if left[size])
     for unused in range(min(room, waste) + 1):
-        rest = room - unused
-        if not sums[room] >> rest & 1:
-            continue
-        found: list[int] = []
-        size = rest
-        while rest:
-            copies = next((n for n in range(1, min(left[size], rest // size) + 1)
-                           if sums[size - 1] >> (rest - n * size) & 1), 0)
-            found += [size] * copies
-            rest -= size * copies
-            size = min(size - 1, rest)
-        yield found
+        if sums[room] >> (room - unused) & 1:
+            for found in exactly(room - unused, room):
+                used_up = sum(1 << size for size, n in Counter(found).items() if n == left[size])
+                yield found, _dominated(found, unused, present ^ used_up)
 
 
 def pack_lengths(counts: dict[int, int], capacity: int = CAPACITY,
                  steps: int = SEARCH_STEPS) -> list[tuple[list[int], int]]:
     """(lengths that share a sequence, number of such sequences), in few sequences overall.
 
-    Bin completion: the longest piece left is always placed next, with fillings
-    around it from the best fit to looser ones. The first descent is plain best
-    fit and gives the first packing to beat. A branch is left as soon as its
+    Bin completion: the longest piece left is always placed next, with every undominated
+    filling around it, from the best fit to looser ones. Each is used as often as the lengths
+    last, and later just once. The first descent is plain best fit and gives the first
+    packing to beat. A branch is left as soon as its
     unused tokens rule out a better packing; the search ends when none can be
     better or after ``steps`` fillings.
     """
@@ -85,15 +115,16 @@ def pack_lengths(counts: dict[int, int], capacity: int = CAPACITY,
     best: list[tuple[list[int], int]] = []
     best_size = sum(counts.values()) + 1
     path: list[tuple[list[int], int, int]] = []  # lengths, times, tokens unused
-    open_: list[Iterator[list[int]]] = []
+    open_: list[Iterator[tuple[list[int], bool, bool]]] = []
     unused = 0
 
-    def options() -> Iterator[list[int]]:
+    def options() -> Iterator[tuple[list[int], bool, bool]]:
         longest = next(size for size in range(capacity, 0, -1) if left[size])
         others = left[:]
         others[longest] -= 1
         spare = (best_size - 1) * capacity - total - unused if best else capacity
-        return ([longest, *found] for found in _fillings(others, capacity - longest, spare))
+        return (([longest, *found], dominated, once) for once in (False, True)
+                for found, dominated in _fillings(others, capacity - longest, spare))
 
     while True:
         if not any(left):
@@ -106,8 +137,8 @@ def pack_lengths(counts: dict[int, int], capacity: int = CAPACITY,
             open_.append(options())
         # Take the next filling at the deepest open place, or step back.
         while True:
-            lengths = next(open_[-1], None) if len(open_) > len(path) else None
-            if lengths is not None:
+            option = next(open_[-1], None) if len(open_) > len(path) else None
+            if option is not None:
                 break
             if len(open_) > len(path):
                 open_.pop()
@@ -120,8 +151,11 @@ def pack_lengths(counts: dict[int, int], capacity: int = CAPACITY,
         steps -= 1
         if steps < 0 and best:
             return best
-        need = Counter(lengths)
-        times = min(left[size] // n for size, n in need.items())
+        lengths, dominated, once = option
+        times = min(left[size] // n for size, n in Counter(lengths).items())
+        if dominated or once and times == 1:
+            continue
+        times = 1 if once else times
         waste = (capacity - sum(lengths)) * times
         if best and total + unused + waste > (best_size - 1) * capacity:
             continue

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -197,3 +197,35 @@ def test_personal_data_in_very_long_texts(spark):
     assert found == {1: [], 2: [("email", *match.span()) for match in plain.finditer(mails)]}
     masked = {row.doc_id: row.text for row in mask_personal_data(docs).collect()}
     assert masked == {1: numbers, 2: plain.sub("[EMAIL]", mails)}
+
+
+def fewest_sequences(sizes: list[int], capacity: int) -> int:
+    """The least number of sequences, by trying every place for every piece."""
+    best = len(sizes)
+
+    def place(at: int, filled: list[int]) -> None:
+        nonlocal best
+        if len(filled) >= best:
+            return
+        if at == len(sizes):
+            best = len(filled)
+            return
+        for i, used in enumerate(filled):
+            if used + sizes[at] <= capacity and used not in filled[:i]:
+                place(at + 1, [*filled[:i], used + sizes[at], *filled[i + 1:]])
+        place(at + 1, [*filled, sizes[at]])
+
+    place(0, [])
+    return best
+
+
+def test_packings_equal_the_best_of_all():
+    draw = random.Random(7)
+    cases = [([10, 9, 7, 7, 7, 6, 5, 5, 4], 20)]
+    for _ in range(3000):
+        capacity = draw.choice([10, 20, 50])
+        cases.append(([draw.randint(max(1, capacity // 6), capacity // 2) for _ in range(draw.randint(3, 12))], capacity))
+    for sizes, capacity in cases:
+        packed = pack_lengths(Counter(sizes), capacity)
+        assert Counter(size for lengths, times in packed for size in lengths * times) == Counter(sizes)
+        assert sum(times for _, times in packed) == fewest_sequences(sizes, capacity), (sizes, capacity)
