@@ -16,19 +16,21 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.pieces import Memo, kept_in_worker
 
-#: Texts that the model is fitted on, drawn by a hash of their key, and their longest length.
-TOXIC_TEXTS, CLEAN_TEXTS, FIT_CHARS = 1_200, 3_000, 6_000
+#: Texts that the model is fitted on, drawn by a hash of their key.
+TOXIC_TEXTS, CLEAN_TEXTS = 1_200, 3_000
+#: What is read of each such text: so many passages from all over it, their words, and letters of a word.
+PASSAGES, PASSAGE_WORDS, WORD_LETTERS = 10, 100, 100
 #: A toxic word's share of the toxic texts is at least so many times its share of the clean ones.
 TIMES_AS_FREQUENT = 10
 #: One in so many chains without such a word is used to fit the weights.
 PLAIN_CHAINS = 10
-#: Words of a chain. Longer texts are several chains; a chain begins and ends outside a span.
-CHAIN = 32
+#: Words of a chain, and words before and after it that are read with it. Longer texts are several chains.
+CHAIN, CONTEXT = 32, 16
 STEPS, RATE, DECAY = 60, 0.3, 1e-3
 #: Words less likely than this to be toxic don't add to a text's score; likely ones are spans.
 FAINT, SPAN = 0.05, 0.5
@@ -82,6 +84,16 @@ def in_chains(values: np.ndarray, sizes: np.ndarray, fill: float) -> tuple[np.nd
     return out.reshape(-1, CHAIN), places
 
 
+def with_context(chains: np.ndarray, sizes: np.ndarray, fill: float) -> np.ndarray:
+    """Each chain with the words around it in its own text, so that a span may run on from chain to chain."""
+    text = np.repeat(np.arange(len(sizes)), -(-sizes // CHAIN))
+    before, after = (np.full((len(chains), CONTEXT), fill) for _ in range(2))
+    runs_on = text[1:] == text[:-1]
+    before[1:][runs_on] = chains[:-1, -CONTEXT:][runs_on]
+    after[:-1][runs_on] = chains[1:, :CONTEXT][runs_on]
+    return np.hstack([before, chains, after])
+
+
 class ToxicityModel(NamedTuple):
     weights: dict[str, float]
     bias: float
@@ -171,20 +183,28 @@ def fit_model(texts: list[tuple[list[str], int]]) -> ToxicityModel | None:
     return ToxicityModel(weights, float(theta[n]), theta[n + 1:].reshape(2, 2))
 
 
+def drawn_words(text: Column, key: Column) -> Column:
+    """The words of a text; of a long one ``PASSAGES`` passages, chosen by a hash from all over it."""
+    words = F.transform(F.split(text, r"\s+"), lambda word: F.left(word, F.lit(WORD_LETTERS)))
+    numbers = F.sequence(F.lit(0), F.floor((F.size(words) - 1) / PASSAGE_WORDS).cast("int"))
+    drawn = F.slice(F.array_sort(F.transform(numbers, lambda n: F.struct(F.xxhash64(key, n), n.alias("n")))), 1, PASSAGES)
+    return F.flatten(F.transform(F.array_sort(drawn["n"]), lambda n: F.slice(words, n * PASSAGE_WORDS + 1, PASSAGE_WORDS)))
+
+
 def train_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text",
                    label: str = "toxic") -> ToxicityModel | None:
     """A model fitted on a bounded draw of the documents that ``labels`` (key, label) covers.
 
-    Without both toxic and clean texts there is no model. Texts over
-    ``FIT_CHARS`` characters are not drawn; scoring reads texts of any length.
+    Without both toxic and clean texts there is no model. Texts of any length are drawn;
+    of long ones some passages are read (:func:`drawn_words`). Scoring reads whole texts.
     """
     known = labels.filter(F.col(label).isNotNull()).groupBy(key).agg(F.max(label).alias("_label"))
     found = {row["_label"]: row["count"] for row in known.groupBy("_label").count().collect()}
     place = F.pmod(F.xxhash64(F.col(key).cast("string")), F.lit(1_000_000))
     share = lambda most, value: int(min(1.0, most / max(found.get(value, 0), 1)) * 1_000_000)
     drawn = known.filter(place < F.when(F.col("_label") == 1, share(TOXIC_TEXTS, 1)).otherwise(share(CLEAN_TEXTS, 0)))
-    rows = (docs.select(key, text).filter(F.length(text) <= FIT_CHARS).join(F.broadcast(drawn), key)
-            .select(text, "_label").collect())
+    rows = (docs.select(key, text).filter(F.col(text).isNotNull()).join(F.broadcast(drawn), key)
+            .select(F.array_join(drawn_words(F.col(text), F.col(key)), " "), "_label").collect())
     return fit_model([(row[0].split(), int(row[1] == 1)) for row in sorted(rows) if row[0].strip()])
 
 
@@ -203,7 +223,8 @@ def score_texts(texts: list[str], model: ToxicityModel) -> list[dict]:
     chance = np.zeros(inside.shape)
     open_ = (inside > inside_floor(model.moves)).any(1)
     if open_.any():
-        chance[open_] = marginals(inside[open_], model.moves)[0]
+        around = with_context(inside, np.array(sizes), -30.0)[open_]
+        chance[open_] = marginals(around, model.moves)[0][:, CONTEXT:-CONTEXT]
     out = []
     for text, words in zip(texts, np.split(chance.ravel()[places], np.cumsum(sizes)[:-1])):
         clear = words[words >= FAINT]

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from starloom.llm.neighbours import nearest_neighbours
 from starloom.llm.quality import quality_score, train_quality
-from starloom.llm.toxicity import fit_model, marginals, score_texts, score_toxicity, train_toxicity
+from starloom.llm.toxicity import (
+    CHAIN, CONTEXT, fit_model, in_chains, marginals, score_texts, score_toxicity, train_toxicity, with_context,
+)
 from starloom.llm.web_archives import read_archives, write_archives
 
 
@@ -113,3 +115,31 @@ def test_archives_round_trip(spark, scratch):
     # An archive that is cut off gives its whole records and one row that says so.
     cut = archives.withColumn("content", F.expr("substring(content, 1, length(content) - 5)"))
     assert read_archives(cut).filter("problem LIKE 'broken frame%'").count() == archives.count()
+
+
+def test_long_texts_teach_what_is_toxic(spark):
+    # Made-up texts of about 20,000 characters; the insult stands anywhere in every second one.
+    draw, rows = random.Random(3), []
+    known = ["".join(draw.choices("acdeiou", k=7)) for _ in range(400)]
+    for n in range(80):
+        words = draw.choices(known, k=2_500)
+        if n % 2:
+            for at in draw.sample(range(2_500), 60):
+                words[at] = "blockhead"
+        rows.append((n, " ".join(words), n % 2))
+    docs = spark.createDataFrame([*rows, (100, None, 1), (101, "", 0), (102, "x" * 300_000, 0)],
+                                 "doc_id long, text string, toxic int")
+    model = train_toxicity(docs, docs)
+    tried = spark.createDataFrame([(1, "what a blockhead you are"), (2, " ".join(known[:5]))], "doc_id long, text string")
+    scores = {r.doc_id: r.toxicity.score for r in score_toxicity(tried, model).collect()}
+    assert scores[1] > 0.7 and scores[2] < 0.3
+
+
+def test_spans_run_on_from_chain_to_chain():
+    draw = np.random.default_rng(5)
+    sizes = np.array([3 * CHAIN, CHAIN // 2, 2 * CHAIN + 5])
+    values, moves = draw.normal(0, 2, sizes.sum()), np.array([[0.5, -1.0], [-0.5, 1.0]])
+    chains, places = in_chains(values, sizes, -30.0)
+    found = marginals(with_context(chains, sizes, -30.0), moves)[0][:, CONTEXT:-CONTEXT].ravel()[places]
+    whole = np.concatenate([marginals(text[None], moves)[0][0] for text in np.split(values, np.cumsum(sizes)[:-1])])
+    assert np.abs(found - whole).max() < 1e-3
