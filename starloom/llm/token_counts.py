@@ -3,8 +3,8 @@
 Two tiers stand before the tokenizer. The first is a compact table of the
 corpus's most frequent pieces (white-space-delimited words) and their token
 counts, broadcast to all workers. What it misses is encoded once per worker and
-remembered there. Pieces themselves are never shuffled: to find the frequent
-ones, each task sends only its own most frequent few.
+remembered there. Pieces are never shuffled: which ones are frequent is judged by
+a bounded draw of texts. The table only saves work; counts are exact whatever it holds.
 """
 
 from __future__ import annotations
@@ -22,19 +22,21 @@ from starloom.llm.pieces import MEMO_PIECE_CHARS, Memo, kept_in_worker, pieces
 
 #: Entries of the broadcast table (a few hundred kB).
 FREQUENT_PIECES = 20_000
-#: Distinct pieces that a task counts at once, and those it sends on.
+#: Texts that show which pieces are frequent, and the tasks that go through them.
+DRAWN_TEXTS, DRAWN_TASKS = 5_000, 8
+#: Distinct pieces that such a task counts at once, and those it sends to the driver.
 TASK_PIECES = 200_000
-TASK_TOP = 10_000
+TASK_TOP = 20_000
 #: Entries of each half of a worker's memo.
 MEMO_COUNTS = 400_000
 
 
 def frequent_pieces(docs: DataFrame, text: str = "text", top: int = FREQUENT_PIECES) -> list[str]:
-    """The ``top`` most frequent pieces of all texts, most frequent first, ties by piece.
+    """About the ``top`` most frequent pieces, judged by some ``DRAWN_TEXTS`` whole texts; ties by piece.
 
-    Each task counts all its pieces, forgetting the rarest when it holds too
-    many, so counts of rare pieces may be low. That can change which pieces are
-    looked up first, never a token count.
+    Each task counts the pieces of its texts, forgetting the rarest when it holds too
+    many. What is missed or misjudged changes which pieces are looked up first, never a
+    token count.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: Counter[str] = Counter()
@@ -48,9 +50,12 @@ def frequent_pieces(docs: DataFrame, text: str = "text", top: int = FREQUENT_PIE
             [pa.array([p for p, _ in best], pa.string()), pa.array([n for _, n in best], pa.int64())],
             names=["piece", "n"])
 
-    counted = docs.select(text).mapInArrow(count, "piece string, n bigint")
-    best = counted.groupBy("piece").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "piece")
-    return [row.piece for row in best.limit(top).collect()]
+    share = min(1.0, DRAWN_TEXTS / max(docs.count(), 1))
+    drawn = docs.select(text).sample(share, seed=1).repartition(DRAWN_TASKS)
+    found: Counter[str] = Counter()
+    for row in drawn.mapInArrow(count, "piece string, n bigint").collect():  # at most tasks x TASK_TOP rows
+        found[row.piece] += row.n
+    return sorted(found, key=lambda piece: (-found[piece], piece))[:top]
 
 
 def _tokenizer(content: bytes) -> Tokenizer:
