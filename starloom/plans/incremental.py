@@ -16,7 +16,8 @@ from starloom.operators.checks import orphan_summary
 from starloom.operators.keys import with_surrogate_key
 from starloom.plans import star as S
 from starloom.plans.jobs import (
-    AUDIT_COLUMN, BATCH, FACT_PARTITIONS, StoredStar, month_number, publish_dimension, write_sales,
+    AUDIT_COLUMN, BATCH, FACT_PARTITIONS, StoredStar, batch_load, month_number, publish_dimension, write_sales,
+    write_sales_by_batch,
 )
 from starloom.schemas import DATE_COLUMNS, MEMBER_DIMS, STAR_TABLES, DimSpec
 from starloom.sinks.loads import load_folder, new_load
@@ -105,6 +106,48 @@ def sale_months(raw: DataFrame) -> DataFrame:
         F.year("sale_date").alias("year"), F.month("sale_date").alias("month")).distinct()
 
 
+def _write_merged_dimensions(stored: StoredStar, batch_raw: DataFrame, load: str) -> list[tuple[str, int, int]]:
+    """Write all dimensions as they are after ``batch_raw``; (table, rows after, rows added) of each."""
+    counts = []
+    for spec in MEMBER_DIMS:
+        existing = stored.read(spec.table)
+        after = publish_dimension(
+            with_first_audit(merged_dimension(existing, batch_raw, spec), existing, spec.sk),
+            load_folder(stored.root, spec.table, load), spec.table, spec.key, spec.sk)
+        counts.append((spec.table, after, after - existing.count()))
+
+    dates = stored.read("dim_date")
+    fresh = S.sale_dates(batch_raw).join(dates.select("sale_date"), "sale_date", "left_anti")
+    added = S.date_dimension(fresh, offset=max_of(dates, "date_sk"))
+    after = publish_dimension(
+        with_first_audit(dates.select(*DATE_COLUMNS).unionByName(added), dates, "date_sk"),
+        load_folder(stored.root, "dim_date", load), "dim_date", "sale_date", "date_sk")
+    counts.append(("dim_date", after, after - dates.count()))
+    return counts
+
+
+def apply_batches(spark: SparkSession, root: str, rows: DataFrame, batch_ids: list[str]) -> list[str]:
+    """Apply many small batches to the star stored under ``root`` at once; the batches that were new.
+
+    ``rows`` are raw rows with the ``batch_id`` of each. Every batch becomes a load of its
+    own, with its own files and its own row in the log, just as :func:`apply_batch` leaves
+    it, but the dimensions are merged once for all of them: a load by itself costs a pass
+    over every dimension, however few rows it has. Of a member's rows of the latest date in
+    several batches, the one counts that would count in a single batch.
+    """
+    stored = StoredStar(spark, root)
+    known = {row.batch_id for row in stored.batches}
+    fresh = [batch_id for batch_id in dict.fromkeys(batch_ids) if batch_id not in known]
+    if fresh:
+        load = new_load()
+        loads = {batch_id: batch_load(load, batch_id) for batch_id in fresh}
+        rows = rows.where(F.col("batch_id").isin(fresh))
+        last = loads[fresh[-1]]  # readers take the dimensions from the last load
+        _write_merged_dimensions(stored, rows, last)
+        stored.finish_batches(loads, write_sales_by_batch(rows, root, load, last, stored.last_sale_sk))
+    return fresh
+
+
 def apply_batch(spark: SparkSession, root: str, batch_raw: DataFrame, batch_id: str,
                 restates_months: bool = False) -> DataFrame:
     """Apply ``batch_raw`` to the star stored under ``root``; rows after and rows added per table.
@@ -123,25 +166,13 @@ def apply_batch(spark: SparkSession, root: str, batch_raw: DataFrame, batch_id:
         return spark.createDataFrame(
             [(table, stored.read(table).count(), 0) for table in STAR_TABLES], counts_type)
 
-    load, counts = new_load(), []
-    for spec in MEMBER_DIMS:
-        existing = stored.read(spec.table)
-        after = publish_dimension(
-            with_first_audit(merged_dimension(existing, batch_raw, spec), existing, spec.sk),
-            load_folder(root, spec.table, load), spec.table, spec.key, spec.sk)
-        counts.append((spec.table, after, after - existing.count()))
-
-    dates = stored.read("dim_date")
-    fresh = S.sale_dates(batch_raw).join(dates.select("sale_date"), "sale_date", "left_anti")
-    added = S.date_dimension(fresh, offset=max_of(dates, "date_sk"))
-    after = publish_dimension(
-        with_first_audit(dates.select(*DATE_COLUMNS).unionByName(added), dates, "date_sk"),
-        load_folder(root, "dim_date", load), "dim_date", "sale_date", "date_sk")
-    counts.append(("dim_date", after, after - dates.count()))
-
+    load = new_load()
+    counts = _write_merged_dimensions(stored, batch_raw, load)
     sales, _ = write_sales(batch_raw, root, load, batch_id, after_sk=stored.last_sale_sk)
-    months = [row.month for row in sale_months(batch_raw).select(month_number().alias("month")).collect()]
-    stored.finish(BATCH, batch_id, load, stored.last_sale_sk, sales, sorted(months) if restates_months else None)
+    months = None
+    if restates_months:
+        months = sorted(row.month for row in sale_months(batch_raw).select(month_number().alias("month")).collect())
+    stored.finish(BATCH, batch_id, load, stored.last_sale_sk, sales, months)
     counts.append(("fact_sales", StoredStar(spark, root).count_sales(), sales))
     return spark.createDataFrame(counts, counts_type)
 
@@ -177,5 +208,5 @@ def partition_counts(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).alias("rows"))
 
 
-__all__ = ["apply_batch", "fk_orphans", "late_partitions", "members_to_refresh",
+__all__ = ["apply_batch", "apply_batches", "fk_orphans", "late_partitions", "members_to_refresh",
            "merged_dimension", "new_members", "partition_counts", "replace_months"]

@@ -9,7 +9,9 @@ stopped job leaves the former star as it was, and reruns never duplicate rows.
 
 from __future__ import annotations
 
+import hashlib
 import os
+from collections import defaultdict
 from collections.abc import Callable
 from functools import reduce
 
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 
 from starloom.plans import marts as M
 from starloom.plans import star as S
-from starloom.schemas import DATE_COLUMNS, FACT_COLUMNS, MEMBER_DIMS, STAR_COMMENTS, STAR_TABLES
+from starloom.schemas import DATE_COLUMNS, FACT_COLUMNS, MEMBER_DIMS, RAW_NAMES, STAR_COMMENTS, STAR_TABLES
 from starloom.sinks.files import counts_frame, write_counted
 from starloom.sinks.loads import LOAD_COLUMN, append_to_log, load_folder, new_load, read_loads, read_log
 
@@ -101,6 +103,10 @@ class StoredStar:
         present = [row for row in self._log if builds and row.number >= builds[-1]]
         self.batches = [row for row in present if row.kind in (BUILD, BATCH)]
         self.compactions = [row for row in present if row.kind == COMPACTION]
+        self._replaced, months = {}, frozenset()
+        for row in reversed(present):
+            self._replaced[row.number] = months
+            months = months.union(row.months) if row.months else months
 
     @property
     def last_sale_sk(self) -> int:
@@ -125,16 +131,18 @@ class StoredStar:
 
     def months_replaced_after(self, row) -> list[int]:
         """Months whose sales in the load of ``row`` no longer count, as later loads hold them anew."""
-        return sorted({month for later in [*self.batches, *self.compactions] if later.number > row.number
-                       for month in later.months or []})
+        return sorted(self._replaced[row.number])
 
     def sales(self, batches: list) -> DataFrame:
         """Fact rows that ``batches`` added, without the months that a later load replaced."""
         merged = [row for row in self.compactions if batches and row.number > batches[0].number]
-        stands = F.lit(True)
+        # Thousands of loads that lost the same months make one condition.
+        stands, lost = F.lit(True), defaultdict(list)
         for row in [*batches, *merged]:
-            if replaced := self.months_replaced_after(row):
-                stands &= (F.col(LOAD_COLUMN) != row.load) | ~month_number().isin(replaced)
+            lost[self._replaced[row.number]].append(row.load)
+        for months, loads in lost.items():
+            if months:
+                stands &= ~F.col(LOAD_COLUMN).isin(loads) | ~month_number().isin(sorted(months))
         if merged and len(batches) < len(self.batches):
             stands &= F.col("batch_id").isin([row.batch_id for row in batches])
         # Without sales the folders hold no file to take a schema from.
@@ -177,9 +185,20 @@ class StoredStar:
     def finish(self, kind: str, batch_id: str, load: str, after_sk: int = 0, rows: int = 0,
                months: list[int] | None = None) -> None:
         """Make a completely written load part of the star."""
-        number = self._log[-1].number + 1 if self._log else 1
+        self._append([(kind, batch_id, load, after_sk, rows, months)])
+
+    def finish_batches(self, loads: dict[str, str], rows: dict[str, int]) -> None:
+        """Make the completely written ``loads`` of several batches part of the star, all in one moment."""
+        entries, after_sk = [], self.last_sale_sk
+        for batch_id, load in loads.items():
+            entries.append((BATCH, batch_id, load, after_sk, rows.get(batch_id, 0), None))
+            after_sk += rows.get(batch_id, 0)
+        self._append(entries)
+
+    def _append(self, entries: list[tuple]) -> None:
+        first = self._log[-1].number + 1 if self._log else 1
         append_to_log(self.spark.createDataFrame(
-            [(number, kind, batch_id, load, after_sk, rows, months)], LOG_SCHEMA), os.path.join(self.root, LOG))
+            [(number, *entry) for number, entry in enumerate(entries, first)], LOG_SCHEMA), os.path.join(self.root, LOG))
 
 
 def publish_dimension(dim: DataFrame, path: str, table: str, key: str, sk: str) -> int:
@@ -189,6 +208,15 @@ def publish_dimension(dim: DataFrame, path: str, table: str, key: str, sk: str)
     return write_counted(with_comments(dim, table), path)
 
 
+def _fact_with_written_keys(raw: DataFrame, root: str, load: str, after_sk: int, *extra: str) -> DataFrame:
+    def keys(table: str, *columns: str) -> DataFrame:
+        return raw.sparkSession.read.parquet(load_folder(root, table, load)).select(*columns)
+
+    dims = {spec.table: keys(spec.table, spec.key, spec.sk) for spec in MEMBER_DIMS}
+    return S.fact_from_sales(S.sales_rows(raw), dims, keys("dim_date", "sale_date", "date_sk"),
+                             sk_offset=after_sk, extra=extra)
+
+
 def write_sales(raw: DataFrame, root: str, load: str, batch_id: str, after_sk: int) -> tuple[int, int]:
     """Write the fact rows and rejects of ``raw``; rows of each.
 
@@ -196,12 +224,7 @@ def write_sales(raw: DataFrame, root: str, load: str, batch_id: str, after_sk: i
     follow ``after_sk``. The fact's row count comes from its write and is
     checked against the number of sales.
     """
-    def keys(table: str, *columns: str) -> DataFrame:
-        return raw.sparkSession.read.parquet(load_folder(root, table, load)).select(*columns)
-
-    dims = {spec.table: keys(spec.table, spec.key, spec.sk) for spec in MEMBER_DIMS}
-    fact = S.fact_from_sales(S.sales_rows(raw), dims, keys("dim_date", "sale_date", "date_sk"),
-                             sk_offset=after_sk)
+    fact = _fact_with_written_keys(raw, root, load, after_sk)
     written = write_counted(
         with_audit(fact_for_storage(fact)).withColumn("batch_id", F.lit(batch_id)),
         load_folder(root, "fact_sales", load), partition_by=FACT_PARTITIONS)
@@ -211,6 +234,29 @@ def write_sales(raw: DataFrame, root: str, load: str, batch_id: str, after_sk: i
     return written, rejects
 
 
+def batch_load(load: str, batch_id: str) -> str:
+    """Name of one batch's own load among several that are written together as ``load``."""
+    return f"{load}-{hashlib.md5(batch_id.encode()).hexdigest()}"
+
+
+def write_sales_by_batch(raw: DataFrame, root: str, load: str, dims_load: str, after_sk: int) -> dict[str, int]:
+    """Write the fact rows and rejects of ``raw``, each row to the load of its ``batch_id``; sales per batch.
+
+    Every batch gets folders and files of its own, as if it had been written alone.
+    """
+    own_load = F.concat(F.lit(f"{load}-"), F.md5("batch_id"))
+    fact = _fact_with_written_keys(raw, root, dims_load, after_sk, "batch_id")
+    stored = fact.select(*FACT_COLUMNS, F.year("sale_date").alias("year"), F.month("sale_date").alias("month"), "batch_id")
+    written = write_counted(with_audit(stored).withColumn(LOAD_COLUMN, own_load).repartition(LOAD_COLUMN),
+                            os.path.join(root, "fact_sales"), [LOAD_COLUMN, *FACT_PARTITIONS], mode="append")
+    sales = {row.batch_id: row["count"] for row in S.sales_rows(raw).groupBy("batch_id").count().toLocalIterator()}
+    assert_every_sale_joined(written, sum(sales.values()))
+    rejects = raw.where(~S.is_sale()).select(*RAW_NAMES, S.reject_reason().alias("reason"), "batch_id")
+    write_counted(with_audit(rejects).withColumn(LOAD_COLUMN, own_load).repartition(LOAD_COLUMN),
+                  os.path.join(root, "fact_rejects"), [LOAD_COLUMN], mode="append")
+    return sales
+
+
 INITIAL_BATCH = "initial"
 
 

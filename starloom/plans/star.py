@@ -120,12 +120,14 @@ def fact_from_sales(
     dates: DataFrame,
     small_tables: frozenset[str] = frozenset(),
     sk_offset: Column | int = 0,
+    extra: Iterable[str] = (),
 ) -> DataFrame:
     """Fact rows for ``sales`` (raw rows that are sales) with the members' surrogate keys.
 
     ``dims`` maps a dimension table name to a frame holding its business key
     and surrogate key; ``dates`` holds ``sale_date`` and ``date_sk``.
-    ``small_tables`` names the lookups whose measured size allows a broadcast.
+    ``small_tables`` names the lookups whose measured size allows a broadcast;
+    ``extra`` names columns of ``sales`` that are kept.
     """
     fact = with_row_ids(sales, "sale_sk", offset=sk_offset)
     for spec in MEMBER_DIMS:
@@ -140,7 +142,7 @@ def fact_from_sales(
         "supplier_sk", F.col("sale_quantity").cast("int").alias("sale_quantity"),
         F.col("sale_total_price").cast("decimal(12,2)").alias("sale_total_price"),
         F.col("product_price").cast("decimal(10,2)").alias("transaction_unit_price"),
-        "sale_date",
+        "sale_date", *extra,
     )
 
 

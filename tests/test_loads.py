@@ -287,3 +287,28 @@ def test_merged_files_hold_the_same_sales(spark, sf0001, scratch, monkeypatch):
     want = M.MARTS["mart_monthly_trends"](S.keyless_star(base.unionByName(delta))).collect()
     got = J.StoredStar(spark, root).mart("mart_monthly_trends").collect()
     assert sorted(map(tuple, got)) == sorted(map(tuple, want))
+
+
+def test_many_batches_at_once_are_loads_of_their_own(spark, sf0001, scratch):
+    root = os.path.join(scratch, "star")
+    base, delta = raw(spark, sf0001), raw(spark, sf0001, "sales_raw_delta")
+    J.build_star_schema(spark, base, root)
+    parts = delta.withColumn("batch_id", F.concat(F.lit("part-"), F.pmod(F.xxhash64("id"), F.lit(3))))
+    names = ["part-0", "part-1", "part-2", "without rows"]
+    assert I.apply_batches(spark, root, parts, names) == names
+    stored = J.StoredStar(spark, root)
+    assert [row.batch_id for row in stored.batches] == [J.INITIAL_BATCH, *names]
+    assert len({row.load for row in stored.batches}) == 5
+    held = {row.batch_id: row["count"] for row in stored.read("fact_sales").groupBy("batch_id").count().collect()}
+    assert held == {row.batch_id: row.rows for row in stored.batches if row.rows}
+    both = base.unionByName(delta)
+    assert stored.read("fact_sales").select("sale_sk").distinct().count() == S.sales_rows(both).count() == stored.last_sale_sk
+    assert stored.read("fact_rejects").count() == S.fact_rejects(both).count()
+    for spec in S.MEMBER_DIMS:
+        assert stored.read(spec.table).count() == S.distinct_keys(both, spec).count()
+
+    before = tables(spark, root)
+    assert I.apply_batches(spark, root, parts, names) == []
+    assert I.apply_batch(spark, root, delta, "part-1").where("new_rows > 0").isEmpty()
+    assert max(row.files_after for row in compact_sales(spark, root).collect()) == 1
+    assert tables(spark, root) == before
