@@ -8,18 +8,30 @@ from pyspark.sql import functions as F
 from starloom.functions.numeric import ratio
 from starloom.plans.star import sales_rows
 from starloom.schemas import MEMBER_DIMS, RAW_NAMES
-from starloom.sinks.files import new_run_folder
+from starloom.sinks.files import new_run_folder, write_counted
 
 SCORES = 5
 #: Ranges into which values are divided to be ranked in parallel.
 RANK_RANGES = 200
 #: Longer texts are compared by their SHA-256.
 COMPARED_CHARS = 64
+#: Up to so many hashes of repeated rows go to every task; with more, rows are brought to them.
+SENT_HASHES = 2_000_000
 
 
 def repeated_rows(raw: DataFrame) -> DataFrame:
-    """Every row that occurs more than once, with its number of ``copies``."""
-    return raw.groupBy(*RAW_NAMES).agg(F.count(F.lit(1)).alias("copies")).where("copies > 1")
+    """Every row that occurs more than once, with its number of ``copies``.
+
+    Equal rows have equal hashes, so only rows whose hash occurs again are compared in
+    full. The others, nearly all of a table as a rule, never leave their task.
+    """
+    spark = raw.sparkSession
+    folder = new_run_folder(spark, "repeated")
+    hashed = raw.select(*RAW_NAMES, F.xxhash64(*RAW_NAMES).alias("_hash"))
+    again = write_counted(hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("_hash"), folder)
+    hashes = spark.read.schema("_hash bigint").parquet(folder)
+    return (hashed.join(F.broadcast(hashes) if again <= SENT_HASHES else hashes, "_hash", "left_semi")
+            .groupBy("_hash", *RAW_NAMES).agg(F.count(F.lit(1)).alias("copies")).where("copies > 1").drop("_hash"))
 
 
 def _with_number_below(rows: DataFrame, column: str, to: str) -> DataFrame:

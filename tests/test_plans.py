@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from starloom import catalog
+from starloom.plans import insights
 from starloom.plans.exports import wide_rows
 from starloom.plans.star import keyless_star
+from starloom.schemas import RAW_NAMES
 
 
 def plan(df) -> str:
@@ -65,3 +69,16 @@ def test_wide_rows_spread_members_over_partitions(spark, sf0001):
     members = sum(row["count"] for row in per_key)
     assert len(per_key) == 16 and max(row["count"] for row in per_key) < members / 4
     assert rows.select("mart_name", "bucket", "row_key").distinct().count() == rows.count()
+
+
+def test_repeated_rows_are_found_by_hash_first(spark, sf0001, monkeypatch):
+    rows = spark.read.parquet(f"{sf0001}/sales_raw.parquet").select(*RAW_NAMES).limit(20).checkpoint()
+    # Equal but for where the missing values stand, which makes their hashes equal.
+    some, other = (rows.limit(1).withColumn("seller_country", F.lit(a)).withColumn("seller_postal_code", F.lit(b))
+                   for a, b in ((None, "x"), ("x", None)))
+    given = rows.where("id IS NOT NULL").union(some).union(other).union(other)
+    want = given.groupBy(*RAW_NAMES).count().where("count > 1").collect()
+    for sent in (0, 10):
+        monkeypatch.setattr(insights, "SENT_HASHES", sent)
+        assert sorted(map(repr, map(tuple, insights.repeated_rows(given).collect()))) == sorted(map(repr, map(tuple, want)))
+    assert len(want) >= 1
