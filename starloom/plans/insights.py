@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.numeric import ratio
 from starloom.plans.star import sales_rows
-from starloom.schemas import MEMBER_DIMS, RAW_NAMES
+from starloom.schemas import MEMBER_DIMS, RAW_NAMES, DimSpec
 from starloom.sinks.files import new_run_folder, write_counted
 
 SCORES = 5
@@ -17,6 +19,8 @@ RANK_RANGES = 200
 COMPARED_CHARS = 64
 #: Up to so many hashes of repeated rows go to every task; with more, rows are brought to them.
 SENT_HASHES = 2_000_000
+#: Day number of a missing date, before all others.
+UNDATED = -2**31
 
 
 def repeated_rows(raw: DataFrame) -> DataFrame:
@@ -159,27 +163,31 @@ def revenue_drivers(raw: DataFrame) -> DataFrame:
 def attribute_stability(raw: DataFrame) -> DataFrame:
     """Per dimension attribute: members, those whose value changes, and those without a clear latest value.
 
-    Distinct (member, value) pairs are found before anything else is counted, in one
-    pass for all attributes, so a member with very many sales costs as little as any other.
+    Distinct (member, value) pairs are found before anything else is counted, so a member
+    with very many sales costs as little as any other. Dates are compared as numbers, which
+    lets Spark count by hash and not by sorting every cell of the table.
     """
     def compared(column: str) -> Column:
         text = F.col(column).cast("string")
         return F.when(F.length(text) > COMPARED_CHARS, F.concat(F.lit("sha256:"), F.sha2(text, 256))).otherwise(text)
 
-    listed = [(spec.name, source, spec.source_key) for spec in MEMBER_DIMS for _, source in spec.attributes]
-    cells = F.array(*[F.struct(
-        F.lit(dimension).alias("dimension"), F.lit(source).alias("attribute"),
-        F.col(key).cast("string").alias("member"), compared(source).alias("value"))
-        for dimension, source, key in listed])
-    each = ["dimension", "attribute", "member"]
-    # As a struct, a missing date is the earliest one and not passed over.
-    values = (raw.select(F.struct("sale_date").alias("date"), F.explode(cells).alias("cell"))
-              .select("date", "cell.*").where("member IS NOT NULL")
-              .groupBy(*each, "value").agg(F.max("date").alias("last")))
-    members = (values.groupBy(*each, "last").agg(F.count("value").alias("n"))
-               .groupBy(*each).agg(F.sum("n").alias("values"), F.max_by("n", "last").alias("latest")))
-    counted = members.groupBy("dimension", "attribute").agg(
-        F.count(F.lit(1)).alias("members"), F.count_if(F.col("values") > 1).alias("changing_members"),
-        F.count_if(F.col("latest") > 1).alias("undecided_members"), F.max("values").alias("max_values"))
-    every = raw.sparkSession.createDataFrame([x[:2] for x in listed], "dimension string, attribute string")
+    def stability(spec: DimSpec) -> DataFrame:
+        sources = [source for _, source in spec.attributes]
+        each = ["attribute", "member"]
+        values = (raw.where(F.col(spec.source_key).isNotNull())
+                  .select(F.col(spec.source_key).alias("member"),
+                          F.coalesce(F.unix_date("sale_date"), F.lit(UNDATED)).alias("date"),
+                          F.posexplode(F.array(*map(compared, sources))).alias("attribute", "value"))
+                  .groupBy(*each, "value").agg(F.max("date").alias("last")))
+        members = (values.groupBy(*each, "last").agg(F.count("value").alias("n"))
+                   .groupBy(*each).agg(F.sum("n").alias("values"), F.max_by("n", "last").alias("latest")))
+        return members.groupBy("attribute").agg(
+            F.count(F.lit(1)).alias("members"), F.count_if(F.col("values") > 1).alias("changing_members"),
+            F.count_if(F.col("latest") > 1).alias("undecided_members"), F.max("values").alias("max_values"),
+        ).select(F.lit(spec.name).alias("dimension"), F.array(*map(F.lit, sources))[F.col("attribute")].alias("attribute"),
+                 "members", "changing_members", "undecided_members", "max_values")
+
+    every = raw.sparkSession.createDataFrame(
+        [(spec.name, source) for spec in MEMBER_DIMS for _, source in spec.attributes], "dimension string, attribute string")
+    counted = reduce(DataFrame.unionByName, map(stability, MEMBER_DIMS))
     return every.join(counted, ["dimension", "attribute"], "left").fillna(0)

@@ -82,3 +82,12 @@ def test_repeated_rows_are_found_by_hash_first(spark, sf0001, monkeypatch):
         monkeypatch.setattr(insights, "SENT_HASHES", sent)
         assert sorted(map(repr, map(tuple, insights.repeated_rows(given).collect()))) == sorted(map(repr, map(tuple, want)))
     assert len(want) >= 1
+
+
+def test_stability_is_counted_without_sorting_cells(spark, sf0001, capsys):
+    rows = spark.read.parquet(f"{sf0001}/sales_raw.parquet")
+    found = insights.attribute_stability(rows)
+    found.explain()
+    assert "SortAggregate" not in capsys.readouterr().out
+    undated = rows.withColumn("sale_date", F.lit(None).cast("date"))
+    assert all(row.undecided_members == row.changing_members for row in insights.attribute_stability(undated).collect())
