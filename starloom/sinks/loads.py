@@ -43,8 +43,11 @@ def read_log(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def append_to_log(entries: DataFrame, path: str) -> None:
-    """Append ``entries`` as one file, so that they appear all at once."""
-    entries.coalesce(1).write.mode("append").parquet(path)
+    """Append ``entries`` as one file, so that they appear all at once.
+
+    They are computed by as many tasks as they have partitions, and only then brought together.
+    """
+    entries.repartition(1).write.mode("append").parquet(path)
 
 
 def commit_entry(spark: SparkSession, path: str, name: str, entry: dict) -> None:

@@ -13,6 +13,7 @@ from starloom.plans import marts as M
 from starloom.plans import star as S
 from starloom.plans.compaction import compact_sales, unread_folders
 from starloom.schemas import STAR_TABLES
+from starloom.sinks.loads import append_to_log
 from starloom.sources.jdbc import read_sliced, slice_predicates
 from starloom.sources.tables import conform_raw
 from starloom.streaming import csv_stream
@@ -312,3 +313,13 @@ def test_many_batches_at_once_are_loads_of_their_own(spark, sf0001, scratch):
     assert I.apply_batch(spark, root, delta, "part-1").where("new_rows > 0").isEmpty()
     assert max(row.files_after for row in compact_sales(spark, root).collect()) == 1
     assert tables(spark, root) == before
+
+
+def test_entries_of_a_log_are_computed_in_parallel(spark, scratch):
+    path = os.path.join(scratch, "log")
+    entries = spark.range(0, 40, 1, 4).withColumn("task", F.spark_partition_id()).where("task >= 0")
+    append_to_log(entries, path)
+    append_to_log(entries.where("id < 0"), path)
+    written = spark.read.parquet(path)
+    assert written.select("task").distinct().count() == 4
+    assert written.select(F.input_file_name()).distinct().count() == 1
