@@ -17,6 +17,8 @@ from starloom.sinks.files import new_run_folder
 PARTNERS = 5
 #: Customers with more different products than this are not taken apart into pairs.
 BROAD = 200
+#: Pairs of products that a task lists, on average.
+PAIRS_AT_ONCE = 500_000
 
 
 def _first(rows: DataFrame, n: int, by: list[str], *order: Column | str) -> DataFrame:
@@ -28,24 +30,20 @@ def _similarity(common: str, one: str, other: str) -> Column:
     return F.col(common) / (F.col(one) + F.col(other) - F.col(common))
 
 
-def _through_broad_customers(products: DataFrame, k: int) -> DataFrame:
+def _through_broad_customers(products: DataFrame, shared: DataFrame, k: int) -> DataFrame:
     """(product_id, other_product_id, common) that may be among the ``k`` nearest by broad customers alone.
 
-    ``products`` holds product_id, buyers and ``broad``, the sorted broad customers
-    among them. For all products with the same ``broad`` and as many buyers, the same
+    For all products with the same broad customers and as many buyers, the same
     others are nearest; one more than ``k`` is kept, since a product may find itself.
     """
-    some = products.where(F.size("broad") > 0)
-    sets = some.select("broad").distinct().select("broad", F.explode("broad").alias("customer_id"))
-    shared = (sets.join(sets.select(F.col("broad").alias("other_broad"), "customer_id"), "customer_id")
-              .groupBy("broad", "other_broad").agg(F.count(F.lit(1)).alias("common")))
-    fewest = _first(some, k + 1, ["broad"], "buyers", "product_id").select(
-        F.col("broad").alias("other_broad"), F.col("product_id").alias("other_product_id"),
+    some = products.where("has_broad").select("product_id", "buyers", "alike")
+    fewest = _first(some, k + 1, ["alike"], "buyers", "product_id").select(
+        F.col("alike").alias("other_alike"), F.col("product_id").alias("other_product_id"),
         F.col("buyers").alias("other_buyers"))
-    alike = some.select("broad", "buyers").distinct()
-    nearest = _first(alike.join(shared, "broad").join(fewest, "other_broad"), k + 1, ["broad", "buyers"],
+    nearest = _first(some.select("alike", "buyers").distinct().join(shared, "alike").join(fewest, "other_alike"),
+                     k + 1, ["alike", "buyers"],
                      _similarity("common", "buyers", "other_buyers").desc(), "other_product_id")
-    return (some.join(nearest.select("broad", "buyers", "other_product_id", "common"), ["broad", "buyers"])
+    return (some.join(nearest.select("alike", "buyers", "other_product_id", "common"), ["alike", "buyers"])
             .where("product_id != other_product_id").select("product_id", "other_product_id", "common"))
 
 
@@ -57,32 +55,55 @@ def bought_together(raw: DataFrame, k: int = PARTNERS, broad: int = BROAD) -> Da
     """
     spark = raw.sparkSession
     folder = new_run_folder(spark, "baskets")
-    sales_rows(raw).select(F.col("sale_customer_id").cast("bigint").alias("customer_id"),
-                           F.col("sale_product_id").cast("bigint").alias("product_id")).distinct().write.parquet(folder)
-    bought = spark.read.parquet(folder)
-    is_broad = bought.groupBy("customer_id").agg((F.count(F.lit(1)) > broad).alias("is_broad"))
-    bought = bought.join(is_broad, "customer_id")
-    # Broad customers are at most one in ``broad`` of the rows.
-    products = bought.groupBy("product_id").agg(
-        F.count(F.lit(1)).alias("buyers"),
-        F.array_sort(F.collect_list(F.when(F.col("is_broad"), F.col("customer_id")))).alias("broad"))
-
-    narrow = bought.where("NOT is_broad").select("customer_id", "product_id")
-    pairs = (narrow.join(narrow.withColumnRenamed("product_id", "other_product_id"), "customer_id")
-             .where("product_id < other_product_id")
-             .groupBy("product_id", "other_product_id").agg(F.count(F.lit(1)).alias("common")))
-    others = products.select(*[F.col(c).alias(f"other_{c}") for c in products.columns])
-    pairs = (pairs.join(products, "product_id").join(others, "other_product_id")
-             .withColumn("common", F.col("common") + F.size(F.array_intersect("broad", "other_broad")))
-             .select("product_id", "other_product_id", "common", "buyers", "other_buyers"))
-    turned = pairs.select(F.col("other_product_id").alias("product_id"), F.col("product_id").alias("other_product_id"),
-                          "common", F.col("other_buyers").alias("buyers"), F.col("buyers").alias("other_buyers"))
-    more = (_through_broad_customers(products, k).join(products.select("product_id", "buyers"), "product_id")
-            .join(others.select("other_product_id", "other_buyers"), "other_product_id"))
+
+    def stored(frame: DataFrame, name: str) -> DataFrame:
+        frame.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    bought = stored(sales_rows(raw).select(
+        F.col("sale_customer_id").cast("bigint").alias("customer_id"),
+        F.col("sale_product_id").cast("bigint").alias("product_id")).distinct(), "bought")
+    customers = stored(bought.groupBy("customer_id").agg(F.count(F.lit(1)).alias("n")), "customers")
+
+    # Products with the same broad customers go by the smallest of their ids, so that no pair carries
+    # lists of customers. A product without any goes by its own.
+    lists = stored(bought.join(customers.where(F.col("n") > broad), "customer_id").groupBy("product_id").agg(
+        F.array_sort(F.collect_list("customer_id")).alias("customers")), "lists")
+    sets = lists.groupBy("customers").agg(F.min("product_id").alias("alike"))
+    named = lists.join(sets, "customers").select("product_id", "alike")
+    products = stored(bought.groupBy("product_id").agg(F.count(F.lit(1)).alias("buyers"))
+                      .join(named, "product_id", "left").select(
+        "product_id", "buyers", F.coalesce("alike", "product_id").alias("alike"),
+        F.col("alike").isNotNull().alias("has_broad")), "products")
+    members = sets.select("alike", F.explode("customers").alias("customer_id"))
+    shared = stored(members.join(members.withColumnRenamed("alike", "other_alike"), "customer_id")
+                    .groupBy("alike", "other_alike").agg(F.count(F.lit(1)).alias("common")), "shared")
+
+    # As many parts as the pairs need, since a part's pairs are counted in memory. Pairs are dealt by
+    # what the common broad customers go by.
+    few = customers.where(F.col("n") <= broad)
+    listed = few.agg(F.sum(F.col("n") * (F.col("n") - 1) / 2)).first()[0] or 0
+    parts = int(listed) // PAIRS_AT_ONCE + 1
+    one = products.select("product_id", "buyers", "alike")
+    narrow = (bought.join(few.select("customer_id"), "customer_id").join(one, "product_id")
+              .repartition(parts, "customer_id"))
+    others = narrow.select("customer_id", *[F.col(c).alias(f"other_{c}") for c in one.columns])
+    pairs = (narrow.join(others, "customer_id").where("product_id < other_product_id")
+             .repartition(parts, "alike", "other_alike")
+             .groupBy(*one.columns, *[f"other_{c}" for c in one.columns]).agg(F.count(F.lit(1)).alias("narrow"))
+             .join(shared, ["alike", "other_alike"], "left")
+             .withColumn("common", F.col("narrow") + F.coalesce("common", F.lit(0))))
+    turned = F.struct(F.col("other_product_id").alias("product_id"), F.col("product_id").alias("other_product_id"),
+                      "common", F.col("other_buyers").alias("buyers"), F.col("buyers").alias("other_buyers"))
+    pairs = pairs.select(F.inline(F.array(
+        F.struct("product_id", "other_product_id", "common", "buyers", "other_buyers"), turned)))
+    more = (_through_broad_customers(products, shared, k).join(one.drop("alike"), "product_id")
+            .join(one.select(F.col("product_id").alias("other_product_id"), F.col("buyers").alias("other_buyers")),
+                  "other_product_id"))
     # Only pairs that may be given are compared, so that pairs found both ways are few.
     scored = lambda rows: _first(rows.withColumn("similarity", _similarity("common", "buyers", "other_buyers")),
                                  k, ["product_id"], F.desc("similarity"), "other_product_id").drop("rank")
-    found = scored(pairs.unionByName(turned)).unionByName(scored(more))
+    found = scored(pairs).unionByName(scored(more))
     found = found.groupBy("product_id", "other_product_id").agg(
         F.max("common").alias("common_buyers"), F.max("similarity").alias("similarity"))
     return _first(found, k, ["product_id"], F.desc("similarity"), "other_product_id").select(
