@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import base64
 from array import array
-from itertools import chain, pairwise
+from itertools import pairwise
 from uuid import uuid4
 
 import ahocorasick
@@ -30,9 +30,9 @@ from starloom.llm.pieces import Memo, kept_in_worker, pieces
 SPLIT_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
-PAIR_ENTRIES = 1_000_000
-#: Entries of each half of a worker's memo.
-MEMO_SPLITS = 400_000
+PAIR_ENTRIES = 200_000
+#: Entries of each half of a worker's two memos.
+MEMO_PIECES, MEMO_SPLITS = 100_000, 100_000
 
 
 def read_ranks(content: bytes) -> dict[bytes, int]:
@@ -134,16 +134,15 @@ class BytePairs:
 
 
 def _memo(content: bytes, pattern: str) -> Memo:
-    """Ids by piece."""
-    codec, split = BytePairs(read_ranks(content)), regex.compile(pattern).findall
-
-    def encode(piece: str) -> list[int]:
-        out: list[int] = []
-        for part in split(piece):
-            out += codec.encode_split(part.encode("utf-8").decode("latin-1"))
-        return out
+    """32-bit ids by piece.
 
-    return Memo(encode, entries=MEMO_SPLITS)
+    The splits of a piece have a memo of their own: a word is met with many marks
+    before and after it, each time as a new piece.
+    """
+    codec, split = BytePairs(read_ranks(content)), regex.compile(pattern).findall
+    ids = Memo(lambda part: array("i", codec.encode_split(part.encode("utf-8").decode("latin-1"))).tobytes(),
+               entries=MEMO_SPLITS).__getitem__
+    return Memo(lambda piece: b"".join(map(ids, split(piece))), entries=MEMO_PIECES)
 
 
 def _tokens(content: bytes) -> dict[int, bytes]:
@@ -169,12 +168,12 @@ class BytePairCodec:
 
         def ids(texts: pa.Array) -> pa.Array:
             memo = kept_in_worker((name, "encode"), lambda: _memo(content.value, pattern))
-            flat, ends = array("i"), array("i", [0])
+            flat, ends = bytearray(), array("i", [0])
             for text in texts:
-                flat.extend(chain.from_iterable(map(memo.__getitem__, pieces(text.as_py() or ""))))
-                ends.append(len(flat))
+                flat += b"".join(map(memo.__getitem__, pieces(text.as_py() or "")))
+                ends.append(len(flat) // 4)
             return pa.ListArray.from_arrays(
-                pa.array(np.array(ends, np.int32)), pa.array(np.array(flat, np.int32)))
+                pa.array(np.frombuffer(ends, np.int32)), pa.array(np.frombuffer(flat, np.int32)))
 
         # Marked so that a plan which uses the ids twice still encodes once.
         return F.arrow_udf(ids, "array<int>").asNondeterministic()(text)
@@ -186,7 +185,10 @@ class BytePairCodec:
         def decoded(batch: pa.Array) -> pa.Array:
             token = kept_in_worker((name, "decode"), lambda: _tokens(content.value)).__getitem__
             values, ends = batch.values.to_numpy(), batch.offsets.to_numpy()
-            return pa.array([b"".join(map(token, values[a:b].tolist()))
-                             for a, b in pairwise(ends)], pa.binary())
+            flat, stops = bytearray(), array("i", [0])
+            for a, b in pairwise(ends):
+                flat += b"".join(map(token, values[a:b].tolist()))
+                stops.append(len(flat))
+            return pa.Array.from_buffers(pa.binary(), len(batch), [None, pa.py_buffer(stops), pa.py_buffer(flat)])
 
         return F.arrow_udf(decoded, "binary")(ids)

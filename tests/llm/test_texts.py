@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from starloom.llm import byte_pairs
 from starloom.llm.byte_pairs import SPLIT_PATTERN, BytePairCodec, read_ranks
 from starloom.llm.exact_duplicates import exact_groups
 from starloom.llm.near_duplicates import link_sets, near_groups
@@ -48,6 +49,17 @@ def test_byte_pairs_match_merging_and_round_trip(spark, odd_docs):
         assert bytes(row.back) == (row.text or "").encode()
 
 
+def test_words_are_encoded_once_whatever_marks_follow(monkeypatch):
+    encoded, plain = [], byte_pairs.BytePairs.encode_split
+    monkeypatch.setattr(byte_pairs.BytePairs, "encode_split",
+                        lambda self, split: encoded.append(split) or plain(self, split))
+    with open(tokenizer_file("byte_bpe_multi_50k.tiktoken"), "rb") as file:
+        memo = byte_pairs._memo(file.read(), SPLIT_PATTERN)
+    for piece in (" word", " word,", " word!", " word,"):
+        assert memo[piece]
+    assert encoded == [" word", ",", "!"]
+
+
 def test_token_counts_match_the_library(spark, odd_docs):
     path = tokenizer_file("word_bpe_49k.json")
     library = Tokenizer.from_file(path)
