@@ -32,7 +32,9 @@ END_OF_DOCUMENT = 2
 #: Fillings that the search tries before it keeps the best packing found so far.
 SEARCH_STEPS = 5_000
 #: Entries of each half of a worker's memo.
-MEMO_PIECES = 400_000
+MEMO_PIECES = 200_000
+#: Bytes of ids after which a task hands on what it has cut.
+BYTES_AT_ONCE = 4_000_000
 
 
 # --- choosing the fillings ------------------------------------------------------------------
@@ -223,10 +225,18 @@ def cut_documents(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY
         content = docs.sparkSession.sparkContext.broadcast(file.read())
     last, name = np.array([end], "<u4").tobytes(), uuid4().hex
 
+    def batch_of(keys: pa.Array, rows: list[int], cuts: list[tuple]) -> pa.RecordBatch:
+        number, start, length, crc, parts = zip(*cuts) if cuts else ((),) * 5
+        columns = [keys.take(pa.array(rows, pa.int64())), pa.array(number, pa.int32()),
+                   *(pa.array(x, pa.int64()) for x in (start, length, crc))]
+        if with_ids:
+            columns.append(pa.array([np.frombuffer(x, "<i4") for x in parts], pa.list_(pa.int32())))
+        return pa.RecordBatch.from_arrays(columns, names=names)
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memo = kept_in_worker(name, lambda: _memo(content.value))
         for batch in batches:
-            rows, cuts = [], []
+            rows, cuts, held = [], [], 0
             for row, value in enumerate(batch.column(1)):
                 ids = b"".join(map(memo.__getitem__, pieces(value.as_py() or ""))) + last
                 size = len(ids) // 4
@@ -236,12 +246,11 @@ def cut_documents(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY
                     part = ids[4 * start:4 * stop]
                     rows.append(row)
                     cuts.append((number, start, stop - start, crc32(part), part if with_ids else None))
-            number, start, length, crc, parts = zip(*cuts) if cuts else ((),) * 5
-            columns = [batch.column(0).take(pa.array(rows, pa.int64())), pa.array(number, pa.int32()),
-                       *(pa.array(x, pa.int64()) for x in (start, length, crc))]
-            if with_ids:
-                columns.append(pa.array([np.frombuffer(x, "<i4") for x in parts], pa.list_(pa.int32())))
-            yield pa.RecordBatch.from_arrays(columns, names=names)
+                held += len(ids)
+                if held >= BYTES_AT_ONCE:
+                    yield batch_of(batch.column(0), rows, cuts)
+                    rows, cuts, held = [], [], 0
+            yield batch_of(batch.column(0), rows, cuts)
 
     kind = docs.schema[key].dataType.simpleString()
     schema = (f"`{key}` {kind}, piece int, start bigint, length bigint, ids_crc32 bigint"

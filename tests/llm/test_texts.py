@@ -8,13 +8,14 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from starloom.llm import byte_pairs
+from starloom.llm import byte_pairs, packing
 from starloom.llm.byte_pairs import SPLIT_PATTERN, BytePairCodec, read_ranks
 from starloom.llm.exact_duplicates import exact_groups
 from starloom.llm.near_duplicates import link_sets, near_groups
@@ -87,6 +88,16 @@ def test_packing_is_gapless_and_whole(spark, odd_docs):
     assert cut_documents(odd_docs, path).filter("doc_id IS NULL").count() == 1
 
 
+def test_cut_documents_are_handed_on_bit_by_bit(odd_docs, monkeypatch):
+    monkeypatch.setattr(packing, "BYTES_AT_ONCE", 400, raising=False)
+    monkeypatch.setattr(type(odd_docs), "mapInArrow", lambda self, function, schema: function)
+    cut = cut_documents(odd_docs, tokenizer_file("byte_bpe_50k.json"), with_ids=True)
+    texts = pa.RecordBatch.from_pydict({"doc_id": list(range(10)), "text": ["some words " * 30] * 10})
+    batches = list(cut(iter([texts])))
+    assert [n for batch in batches for n in batch.column(0).to_pylist()] == list(range(10))
+    assert max(batch.num_rows for batch in batches) < 10
+
+
 def test_last_stage_gives_whole_sequences(spark, odd_docs):
     """The result alone is enough to lay down the tokens of every document again."""
     library = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
