@@ -35,6 +35,8 @@ NEIGHBOURS = 4
 ALIKE = 0.6
 #: Texts of a family that are compared at once (on average), and those that all parts share.
 PART, SHARED = 150, 16
+#: Bits per block of a bitmap; bits for each row that is looked for; blocks of 4 KB at most.
+BLOCK, BITS_PER_ROW, MOST_BLOCKS = 32_768, 16, 4_096
 
 _MIX = np.random.default_rng(7).integers(1, 2**63, (3, TREES * DEPTH), np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -149,6 +151,20 @@ def link_sets(sets: list[np.ndarray], percent: int = PERCENT) -> np.ndarray:
     return label
 
 
+def _some_of(texts: DataFrame, rows: DataFrame) -> DataFrame:
+    """The ``texts`` whose row is in ``rows``, and a few others.
+
+    A bit stands for all rows with one remainder, so what every task gets is small and
+    texts that no other is compared with need not travel.
+    """
+    blocks = min(rows.count() * BITS_PER_ROW // BLOCK + 1, MOST_BLOCKS)
+    bit = F.pmod("row", F.lit(blocks * BLOCK))
+    held = rows.groupBy(F.floor(bit / BLOCK).alias("block")).agg(F.bitmap_construct_agg(bit % BLOCK).alias("bits"))
+    byte = F.conv(F.hex(F.substring("bits", (bit % BLOCK / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return texts.join(F.broadcast(held), (F.floor(bit / BLOCK) == F.col("block"))
+                      & (F.getbit(byte, (bit % 8).cast("int")) == 1), "left_semi")
+
+
 def _compared(docs: DataFrame, key: str, text: str, parts: DataFrame, words: int, percent: int) -> DataFrame:
     """Confirmed links among the texts of each part (row, family, part), on their full sets."""
     def compared(table: pa.Table) -> pa.Table:
@@ -161,7 +177,7 @@ def _compared(docs: DataFrame, key: str, text: str, parts: DataFrame, words: int
         return pa.Table.from_batches([forest.edges()])
 
     texts = docs.select(_row(key, text).alias("row"), F.col(text).alias("text"))
-    return (texts.join(parts, "row").groupBy("family", "part")
+    return (_some_of(texts, parts.select("row")).join(parts, "row").groupBy("family", "part")
             .applyInArrow(compared, "node binary, root binary"))
 
 

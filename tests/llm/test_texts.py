@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from starloom.llm import byte_pairs, packing
+from starloom.llm import byte_pairs, near_duplicates, packing
 from starloom.llm.byte_pairs import SPLIT_PATTERN, BytePairCodec, read_ranks
 from starloom.llm.exact_duplicates import exact_groups
 from starloom.llm.near_duplicates import link_sets, near_groups
@@ -159,6 +159,13 @@ def test_near_groups_match_brute_force(spark):
     assert near_groups(docs.limit(0)).count() == 0
 
 
+def test_only_texts_to_compare_travel(spark):
+    texts = spark.range(20_000).select("id", F.xxhash64("id").alias("row"))
+    wanted = set(range(0, 20_000, 1_000))
+    found = {row.id for row in near_duplicates._some_of(texts, texts.where("id % 1000 = 0").select("row")).collect()}
+    assert wanted <= found and len(found) < 1_000
+
+
 def test_sets_link_through_others():
     sets = [np.arange(n, n + 100, dtype=np.uint64) for n in (0, 10, 20, 500)]
     assert link_sets(sets).tolist() == [0, 0, 0, 3]
