@@ -8,13 +8,17 @@ A token may follow another only if the merges would leave the two side by
 side; that test is remembered per pair. Where no token fits, the last one is
 taken back and a shorter one tried, and a position that failed is never tried
 again. The ids are those of merging in rank order.
+
+Words that a worker has not met lately are encoded together, some thousands at
+a time: each step of the above is one step on arrays for all of them.
 """
 
 from __future__ import annotations
 
 import base64
 from array import array
-from itertools import pairwise
+from collections.abc import Callable, Iterator
+from itertools import chain, pairwise
 from uuid import uuid4
 
 import ahocorasick
@@ -24,15 +28,23 @@ import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm.pieces import Memo, kept_in_worker, pieces
+from starloom.llm.pieces import Memo, kept_in_worker
 
 #: How rank files of this kind split a text before any merge.
 SPLIT_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
 PAIR_ENTRIES = 200_000
-#: Entries of each half of a worker's two memos.
-MEMO_PIECES, MEMO_SPLITS = 100_000, 100_000
+#: Pairs that are remembered when many splits are encoded together, as a power of two.
+PAIR_BITS = 20
+#: Entries of each half of a worker's memo.
+MEMO_SPLITS = 150_000
+#: Texts are encoded together up to about so many characters.
+CHARS_AT_ONCE = 600_000
+#: Arrays of ids that are decoded together.
+ROWS_AT_ONCE = 200
+#: A byte that no UTF-8 text holds.
+BETWEEN = b"\xff"
 
 
 def read_ranks(content: bytes) -> dict[bytes, int]:
@@ -52,19 +64,34 @@ class BytePairs:
         self.halves: dict[int, tuple[int, int]] = {}
         self.merged: dict[tuple[int, int], int] = {}
         self.shorter: dict[int, int | None] = {}
-        self.automaton = ahocorasick.Automaton()
+        self.automaton, self.longer = ahocorasick.Automaton(), ahocorasick.Automaton()
+        self.only_whole: dict[str, bytes] = {}
         for text, rank in sorted(self.ranks.items(), key=lambda item: item[1]):
             if len(text) > 1 and not self._find_halves(text, rank):
-                continue  # no sequence of merges makes it; only a whole split can be this token
-            self.automaton.add_word(text, (rank, len(text)))
+                # No sequence of merges makes it; only a whole split can be this token.
+                self.only_whole[self.bytes_of[rank].decode("utf-8", "surrogateescape")] = array("i", [rank]).tobytes()
+                continue
+            self.automaton.add_word(text, rank)
+            if len(text) > 1 and BETWEEN not in self.bytes_of[rank]:
+                self.longer.add_word(text, rank)
             self.shorter[rank] = None
         self.automaton.make_automaton()
+        self.longer.make_automaton()
+        self.single = np.array([self.ranks[chr(byte)] for byte in range(256)])
         for text, rank in self.ranks.items():
             if rank in self.shorter:
                 prefixes = (self.ranks.get(text[:n]) for n in range(len(text) - 1, 0, -1))
                 self.shorter[rank] = next((p for p in prefixes if p in self.shorter), None)
         self.longest = max(map(len, self.ranks))
         self.pairs: dict[tuple[int, int], bool] = {}
+        ids = max(self.bytes_of) + 1
+        self.sizes, self.shorter_ids = np.zeros(ids, np.int64), np.full(ids, -1)
+        for rank, token in self.bytes_of.items():
+            self.sizes[rank] = len(token)
+        for rank, prefix in self.shorter.items():
+            self.shorter_ids[rank] = -1 if prefix is None else prefix
+        self.known_pairs = np.full(1 << PAIR_BITS, -1)
+        self.known_fits = np.zeros(1 << PAIR_BITS, bool)
 
     def _find_halves(self, text: str, rank: int) -> bool:
         for cut in range(len(text) - 1, 0, -1):
@@ -108,7 +135,7 @@ class BytePairs:
         if (whole := self.ranks.get(split)) is not None:
             return [whole]
         matches, out, at = self.automaton.iter_long, [], 0
-        for last, (token, size) in matches(split):
+        for last, token in matches(split):
             if out and not self.fits(out[-1], token):
                 break
             out.append(token)
@@ -130,23 +157,94 @@ class BytePairs:
                 out.append(token)
                 if end == len(split):
                     return out
-                at, token = end, next(matches(split[end:end + self.longest]))[1][0]
+                at, token = end, next(matches(split[end:end + self.longest]))[1]
 
+    def _all_fit(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """``fits`` for each pair; a pair may take the place of another one in the table of known pairs."""
+        pairs = left << 32 | right
+        slots = (pairs * 0x1E3779B97F4A7C15 >> 64 - PAIR_BITS) & ((1 << PAIR_BITS) - 1)
+        fit, new = self.known_fits[slots], self.known_pairs[slots] != pairs
+        if new.any():
+            unknown, place = np.unique(pairs[new], return_inverse=True)
+            found = [self._stay_apart(pair >> 32, pair & 0xFFFFFFFF) for pair in unknown.tolist()]
+            fit[new] = np.array(found)[place]
+            self.known_pairs[slots[new]], self.known_fits[slots[new]] = pairs[new], fit[new]
+        return fit
 
-def _memo(content: bytes, pattern: str) -> Memo:
-    """32-bit ids by piece.
+    def encode_splits(self, splits: list[str]) -> list[bytes]:
+        """32-bit ids of many splits, as ``encode_split`` finds them one by one."""
+        whole = BETWEEN.join([*map(str.encode, splits), b""])
+        longest = self.single[np.frombuffer(whole, np.uint8)]
+        stops = np.flatnonzero(longest == self.single[BETWEEN[0]])
+        matches = np.fromiter(chain.from_iterable(self.longer.iter(whole.decode("latin-1"))), np.int64)
+        ends, tokens = matches[::2] + 1, matches[1::2]
+        longest[ends - self.sizes[tokens]] = tokens  # of matches from one byte on, the longest comes last
+        laid = np.full(len(whole), -1)  # by the position where a token ends
+        closed = np.zeros(len(whole), bool)
+        at, stop = np.append(0, stops[:-1] + 1)[:len(stops)], stops
+        token = longest[at]
+        going = at < stop
+        while going.any():
+            at, stop, token = at[going], stop[going], token[going]
+            before, end = laid[at], at + self.sizes[token]
+            fit = ~closed[end]
+            joint = np.flatnonzero(fit & (before >= 0))
+            fit[joint] = self._all_fit(before[joint], token[joint])
+            laid[end[fit]] = token[fit]
+            at = np.where(fit, end, at)
+            token = np.where(fit, longest[at], self.shorter_ids[token])
+            while len(stuck := np.flatnonzero(token < 0)):
+                back, last = at[stuck], laid[at[stuck]]
+                if (last < 0).any():
+                    raise ValueError("these ranks are not those of merges learnt one by one")
+                token[stuck], at[stuck] = self.shorter_ids[last], back - self.sizes[last]
+                closed[back], laid[back] = True, -1
+            going = at < stop
+        ends = np.cumsum(laid >= 0)[stops] * 4
+        ids = laid[laid >= 0].astype(np.int32).tobytes()
+        return [self.only_whole.get(split) or ids[a:b]
+                for split, (a, b) in zip(splits, pairwise([0, *ends.tolist()]), strict=True)]
 
-    The splits of a piece have a memo of their own: a word is met with many marks
-    before and after it, each time as a new piece.
-    """
-    codec, split = BytePairs(read_ranks(content)), regex.compile(pattern).findall
-    ids = Memo(lambda part: array("i", codec.encode_split(part.encode("utf-8").decode("latin-1"))).tobytes(),
-               entries=MEMO_SPLITS).__getitem__
-    return Memo(lambda piece: b"".join(map(ids, split(piece))), entries=MEMO_PIECES)
+
+class TextIds:
+    """32-bit ids by text, from a memo of the splits met lately."""
+
+    def __init__(self, codec: BytePairs, split: Callable[[str], list[str]]):
+        self.codec, self.split = codec, split
+        # Not a method of this object: the two would refer to each other and outlive their use.
+        self.splits = Memo(
+            lambda part: array("i", codec.encode_split(part.encode("utf-8").decode("latin-1"))).tobytes(),
+            entries=MEMO_SPLITS)
+
+    def __getitem__(self, text: str) -> bytes:
+        return b"".join(map(self.splits.__getitem__, self.split(text)))
+
+    def of_all(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text, whose new splits are encoded together."""
+        cut = list(map(self.split, texts))
+        self.splits.learn(chain.from_iterable(cut), self.codec.encode_splits)
+        return [b"".join(map(self.splits.__getitem__, splits)) for splits in cut]
+
+
+def _memo(content: bytes, pattern: str) -> TextIds:
+    return TextIds(BytePairs(read_ranks(content)), regex.compile(pattern).findall)
+
+
+def _some_at_once(texts: pa.Array) -> Iterator[list[str]]:
+    some, chars = [], 0
+    for text in texts:
+        some.append(text.as_py() or "")
+        chars += len(some[-1])
+        if chars >= CHARS_AT_ONCE:
+            yield some
+            some, chars = [], 0
+    yield some
 
 
-def _tokens(content: bytes) -> dict[int, bytes]:
-    return {rank: token for token, rank in read_ranks(content).items()}
+def _tokens(content: bytes) -> pa.Array:
+    """Token bytes by rank; NULL where a rank is missing."""
+    bytes_of = {rank: token for token, rank in read_ranks(content).items()}
+    return pa.array(map(bytes_of.get, range(max(bytes_of) + 1)), pa.binary())
 
 
 class BytePairCodec:
@@ -169,8 +267,8 @@ class BytePairCodec:
         def ids(texts: pa.Array) -> pa.Array:
             memo = kept_in_worker((name, "encode"), lambda: _memo(content.value, pattern))
             flat, ends = bytearray(), array("i", [0])
-            for text in texts:
-                flat += b"".join(map(memo.__getitem__, pieces(text.as_py() or "")))
+            for found in chain.from_iterable(map(memo.of_all, _some_at_once(texts))):
+                flat += found
                 ends.append(len(flat) // 4)
             return pa.ListArray.from_arrays(
                 pa.array(np.frombuffer(ends, np.int32)), pa.array(np.frombuffer(flat, np.int32)))
@@ -183,12 +281,16 @@ class BytePairCodec:
         content, name = self.content, self.name
 
         def decoded(batch: pa.Array) -> pa.Array:
-            token = kept_in_worker((name, "decode"), lambda: _tokens(content.value)).__getitem__
-            values, ends = batch.values.to_numpy(), batch.offsets.to_numpy()
-            flat, stops = bytearray(), array("i", [0])
-            for a, b in pairwise(ends):
-                flat += b"".join(map(token, values[a:b].tolist()))
-                stops.append(len(flat))
+            tokens = kept_in_worker((name, "decode"), lambda: _tokens(content.value))
+            ends, flat, stops = batch.offsets.to_numpy(), bytearray(), array("i", [0])
+            for first in range(0, len(batch), ROWS_AT_ONCE):
+                part = ends[first:first + ROWS_AT_ONCE + 1]
+                laid = tokens.take(batch.values[part[0]:part[-1]])
+                if laid.null_count:
+                    raise ValueError("ids without a token")
+                offsets = np.frombuffer(laid.buffers()[1], np.int32)[part - part[0]]
+                stops.extend((len(flat) + offsets[1:].astype(np.int64)).tolist())
+                flat += memoryview(laid.buffers()[2])[:offsets[-1]]
             return pa.Array.from_buffers(pa.binary(), len(batch), [None, pa.py_buffer(stops), pa.py_buffer(flat)])
 
         return F.arrow_udf(decoded, "binary")(ids)

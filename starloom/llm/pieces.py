@@ -9,7 +9,8 @@ word that occurs a million times is encoded once per worker.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from itertools import filterfalse
 
 # \x1c-\x1f count as white space in Python only, so they may not end a piece here.
 _PIECE = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|\s+")
@@ -35,15 +36,29 @@ class Memo(dict):
         self.encode, self.known, self.entries = encode, known or {}, entries
         self.older: dict = {}
 
+    def _make_room(self) -> None:
+        if len(self) >= self.entries:
+            self.older = dict(self)
+            self.clear()
+            self.update(self.known)
+
+    def learn(self, wanted: Iterable, encode_all: Callable[[list], Iterable]) -> None:
+        """Remember all of these pieces but the long ones; ``encode_all`` gets the new ones together.
+
+        The memo may outgrow its half by the pieces of one call.
+        """
+        self._make_room()
+        missing = [piece for piece in filterfalse(self.__contains__, set(wanted)) if len(piece) <= MEMO_PIECE_CHARS]
+        new = [piece for piece in missing if piece not in self.older]
+        self.update((piece, self.older[piece]) for piece in missing if piece in self.older)
+        self.update(zip(new, encode_all(new), strict=True))
+
     def __missing__(self, piece):
         value = self.older.get(piece)
         if value is None:
             value = self.encode(piece)
         if len(piece) <= MEMO_PIECE_CHARS:
-            if len(self) >= self.entries:
-                self.older = dict(self)
-                self.clear()
-                self.update(self.known)
+            self._make_room()
             self[piece] = value
         return value
 

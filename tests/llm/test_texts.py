@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import os
 import random
 import re
@@ -12,6 +13,7 @@ import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
+from tiktoken._educational import bpe_train
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -61,6 +63,23 @@ def test_words_are_encoded_once_whatever_marks_follow(monkeypatch):
     assert encoded == [" word", ",", "!"]
 
 
+def test_new_words_are_encoded_together(monkeypatch):
+    """Over merges learnt from made-up words, and one token that no merge makes."""
+    random.seed(5)
+    words = lambda n: " ".join("".join(random.choices("abé", k=random.randint(1, 12))) for _ in range(n))
+    ranks = bpe_train(words(300), 320, SPLIT_PATTERN, visualise=None) | {b"xyz": 320}
+    merging = tiktoken.Encoding("merging", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    monkeypatch.setattr(byte_pairs, "PAIR_BITS", 6, raising=False)
+    monkeypatch.setattr(byte_pairs, "MEMO_SPLITS", 50)
+    lines = [b"%s %d" % (base64.b64encode(token), rank) for token, rank in ranks.items()]
+    memo = byte_pairs._memo(b"\n".join(lines), SPLIT_PATTERN)
+    monkeypatch.setattr(byte_pairs.BytePairs, "encode_split", None)  # one by one
+    for _ in range(20):
+        texts = ["", words(20), "xyz,xyza", words(20)]
+        assert [np.frombuffer(ids, np.int32).tolist() for ids in memo.of_all(texts)] == [
+            merging.encode_ordinary(text) for text in texts]
+
+
 def test_token_counts_match_the_library(spark, odd_docs):
     path = tokenizer_file("word_bpe_49k.json")
     library = Tokenizer.from_file(path)
