replace_star: build each dimension in one pass over the sales

Symptom: Building a star read the raw sales 16 times, so replace_star, which builds three, read 43 million rows for 1.1 million sales.
Evidence: Each dimension read them twice, once to count its keys for the surrogate keys and once to pick its members.
Fix: The members are picked once and stored, then counted, numbered and written from there; keys are checked on the written rows, before any reader can see them.
Effect: at 1 GB of input CPU 2043 -> 1321 s, shuffle 4.14 -> 4.03 GB, spill 0.00 -> 0.00 GB, read 4.73 -> 4.56 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 671 -> 671 MB; at 6 GB of input CPU 8317 -> 5841 s, shuffle 35.04 -> 34.33 GB, spill 26.20 -> 24.60 GB, read 28.36 -> 27.37 GB, longest task 17 -> 26 s, peak JVM execution memory of a task 1040 -> 1074 MB; with hot keys, at 1 GB of input CPU 2008 -> 1862 s, shuffle 3.96 -> 3.85 GB, spill 0.00 -> 0.00 GB, read 4.65 -> 4.50 GB, longest task 12 -> 18 s, peak JVM execution memory of a task 671 -> 671 MB.

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from starloom.plans import marts as M
 from starloom.plans import star as S
 from starloom.schemas import DATE_COLUMNS, FACT_COLUMNS, MEMBER_DIMS, RAW_NAMES, STAR_COMMENTS, STAR_TABLES
-from starloom.sinks.files import counts_frame, write_counted
+from starloom.sinks.files import counts_frame, stored_once, write_counted
 from starloom.sinks.loads import LOAD_COLUMN, append_to_log, load_folder, new_load, read_loads, read_log
 
 FACT_PARTITIONS = ["year", "month"]
@@ -202,10 +202,13 @@ class StoredStar:
 
 
 def publish_dimension(dim: DataFrame, path: str, table: str, key: str, sk: str) -> int:
-    """Check the keys of a dimension that has its load times, then write it with comments."""
-    dim = dim.checkpoint()
-    assert_unique(dim, table, [key, sk])
-    return write_counted(with_comments(dim, table), path)
+    """Write a dimension that has its load times, with comments, and check its keys as written; its rows.
+
+    No reader sees it before its load is finished, so rows that break a rule are never published.
+    """
+    rows = write_counted(with_comments(dim, table), path)
+    assert_unique(dim.sparkSession.read.parquet(path), table, [key, sk])
+    return rows
 
 
 def _fact_with_written_keys(raw: DataFrame, root: str, load: str, after_sk: int, *extra: str) -> DataFrame:
@@ -264,9 +267,9 @@ def build_star_schema(spark: SparkSession, raw: DataFrame, root: str, batch_id:
                       written: Callable[[str], None] = lambda table: None) -> DataFrame:
     """Build the star from ``raw`` and write it under ``root``; rows written per table.
 
-    Dimensions are materialised once (checkpoint in the shared folder), their
-    keys checked, then written; the fact looks up the surrogate keys in the
-    written dimensions, so the windows that pick members run once. A star
+    The members of each dimension are picked in one pass over ``raw`` and stored in
+    the shared folder, then numbered, written and checked; the fact looks up the
+    surrogate keys in the written dimensions. A star
     already under ``root`` is replaced when all of this is done. ``written`` is
     called with the name of each dimension that is complete; an error that it raises
     stops the build and leaves the former star as it was.
@@ -275,11 +278,11 @@ def build_star_schema(spark: SparkSession, raw: DataFrame, root: str, batch_id:
     counts: list[tuple[str, int]] = []
     for spec in MEMBER_DIMS:
         counts.append((spec.table, publish_dimension(
-            with_audit(S.dimension(raw, spec)), load_folder(root, spec.table, load),
+            with_audit(S.dimension(raw, spec, stored_once)), load_folder(root, spec.table, load),
             spec.table, spec.key, spec.sk)))
         written(spec.table)
     counts.append(("dim_date", publish_dimension(
-        with_audit(S.dim_date(raw)), load_folder(root, "dim_date", load),
+        with_audit(S.dim_date(raw, stored_once)), load_folder(root, "dim_date", load),
         "dim_date", "sale_date", "date_sk")))
     sales, rejects = write_sales(raw, root, load, batch_id, after_sk=0)
     counts += [("fact_sales", sales), ("fact_rejects", rejects)]

@@ -9,7 +9,7 @@ with the first missing key as the reason.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -72,9 +72,15 @@ def distinct_keys(raw: DataFrame, spec: DimSpec) -> DataFrame:
         F.col(spec.source_key).cast(spec.key_type).alias(spec.key)).distinct()
 
 
-def dimension(raw: DataFrame, spec: DimSpec) -> DataFrame:
-    """The type-1 dimension of ``spec`` with surrogate keys 1..N (plus ``attr_date``)."""
-    keyed = with_surrogate_key(members(raw, spec), spec.key, spec.sk, keys=distinct_keys(raw, spec))
+def dimension(raw: DataFrame, spec: DimSpec, keep: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """The type-1 dimension of ``spec`` with surrogate keys 1..N (plus ``attr_date``).
+
+    Members are counted before they are numbered. A job passes ``keep``, which stores a frame
+    and gives the stored one, so that ``raw`` is read once; otherwise its keys are read again.
+    """
+    found = members(raw, spec) if keep is None else keep(members(raw, spec))
+    source = raw if keep is None else found.withColumnRenamed(spec.key, spec.source_key)
+    keyed = with_surrogate_key(found, spec.key, spec.sk, keys=distinct_keys(source, spec))
     return keyed.select(*spec.columns, "attr_date")
 
 
@@ -99,9 +105,9 @@ def date_dimension(dates: DataFrame, offset: Column | int = 0) -> DataFrame:
     return keyed.withColumns(calendar_columns("sale_date")).select(*DATE_COLUMNS)
 
 
-def dim_date(raw: DataFrame) -> DataFrame:
-    """The calendar dimension: one row per distinct sale date."""
-    return date_dimension(sale_dates(raw))
+def dim_date(raw: DataFrame, keep: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """The calendar dimension: one row per distinct sale date; ``keep`` as in :func:`dimension`."""
+    return date_dimension(sale_dates(raw) if keep is None else keep(sale_dates(raw)))
 
 
 def lookup(df: DataFrame, table: DataFrame, on: str, broadcast: bool) -> DataFrame:

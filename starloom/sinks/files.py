@@ -39,6 +39,13 @@ def new_run_folder(spark: SparkSession, label: str) -> str:
     return os.path.join(shared_folder(spark), f"{label}-{uuid.uuid4().hex[:12]}")
 
 
+def stored_once(frame: DataFrame) -> DataFrame:
+    """``frame`` as read back from a fresh folder, so that it is computed once however often it is used."""
+    folder = new_run_folder(frame.sparkSession, "once")
+    frame.write.parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+
+
 def write_counted(df: DataFrame, path: str, partition_by: list[str] | None = None,
                   mode: str = "errorifexists") -> int:
     """Write ``df`` as Parquet to ``path``, a new folder unless ``mode`` is append; the number of rows written."""

@@ -132,6 +132,30 @@ def test_stopped_loads_change_nothing_and_can_run_again(spark, sf0001, scratch,
     assert added["fact_sales"] == S.sales_rows(delta).count() > 0
 
 
+def counted(rows):
+    """``rows``, and a counter of how many of them were read in all."""
+    read = rows.sparkSession.sparkContext.accumulator(0)
+
+    def seen(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    return rows.mapInArrow(seen, rows.schema), read
+
+
+def test_a_star_is_built_in_few_passes_over_the_sales(spark, odd, scratch):
+    rows = raw(spark, odd)
+    seen, read = counted(rows)
+    J.build_star_schema(spark, seen, scratch)
+    # One for each dimension; sales are numbered, joined and counted, and rejects are set apart.
+    assert read.value <= 10 * rows.count()
+    stored, lazy = J.StoredStar(spark, scratch), S.build_star(rows)
+    for table, dim in lazy.dims.items():
+        want = S.public_dimension(dim, table)
+        assert sorted(map(repr, stored.read(table).select(*want.columns).collect())) == sorted(map(repr, want.collect())), table
+
+
 def test_slices_cover_each_row_once(spark, sf0001):
     df = raw(spark, sf0001)
     for n in (1, 3, 8, 50):
